@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField
 
 from keyloom.functions.text import fold
 from keyloom.spec import Field, TableSpec
 
+_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one condition holds."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """The labels whose condition holds, comma-separated in the given order; empty text if none does."""
+    labels = F.array(*[F.when(condition, label) for label, condition in conditions.items()])
+    # With concat_ws, all conditions would be fused into one generated method too large for the JIT compiler.
+    return F.when(any_of(conditions.values()), F.array_join(F.array_compact(labels), ",")).otherwise("")
+
+
 def is_missing(field: StructField) -> Column:
     """Null, or empty text. Spaces and zero count as present."""
     return F.isnull(field.name) | is_empty(field)
@@ -43,12 +52,16 @@ def is_too_long(field: Field, value: Column) -> Column:
     """Text over its declared length, trailing spaces included."""
     if field.length is None:
         return F.lit(False)
-    # The byte count is free and never below the number of code points, so it settles nearly every row.
-    return value.isNotNull() & (F.octet_length(value) > field.length) & (F.length(value) > field.length)
+    return value.isNotNull() & (F.length(value) > field.length)
 
 
-def does_not_fit(field: Field, value: Column) -> Column:
-    """A value that cannot be converted to the declared type, or is too long once converted."""
+def does_not_fit(field: Field, held_type: DataType) -> Column:
+    """A value, now of ``held_type``, that cannot be converted to the declared type or is too long for it."""
+    value = F.col(field.name)
+    if isinstance(held_type, IntegralType) and isinstance(field.type, IntegralType):
+        # A cast that overflows throws internally, which is slow when most rows do.
+        limit = 2 ** (_BITS[field.type.simpleString()] - 1)
+        return value.isNotNull() & ~value.between(-limit, limit - 1)
     converted = value.try_cast(field.type)
     return (value.isNotNull() & converted.isNull()) | is_too_long(field, converted)
 

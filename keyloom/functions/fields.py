@@ -24,18 +24,15 @@ _FORMATS = {
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a double quote stands where none may."""
+    """The contents of the fields of a line; null if a double quote stands where none may.
+
+    An empty field is null, and a quoted empty one is empty text.
+    """
     closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         closed.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
     )
-
-
-def field_text(field: Column, data_type: DataType) -> Column:
-    """The content of a field. An empty field is null, but a quoted empty one in a text column is empty."""
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    nulls = [""] if isinstance(data_type, StringType) else ["", '""']
-    return F.when(field.isin(nulls), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.transform(fields, _content)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
@@ -45,3 +42,8 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     if type(data_type) not in _FORMATS:
         raise ValueError(f"export files cannot hold a column of type {data_type.simpleString()}")
     return F.when(text.rlike(rf"\A{_FORMATS[type(data_type)]}\z"), text.try_cast(data_type))
+
+
+def _content(field: Column) -> Column:
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)

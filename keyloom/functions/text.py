@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +25,3 @@ def words(text: Column | str) -> Column:
 def character_shape(text: Column | str) -> Column:
     """The text with ``A`` for each ASCII letter and ``9`` for each digit: ``ck 0622`` gives ``AA 9999``."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]", "A"), "[0-9]", "9")
-
-
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, comma-separated in the given order; empty text if none does."""
-    return F.concat_ws(",", *[F.when(condition, label) for label, condition in conditions.items()])

@@ -27,7 +27,7 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_type_bounds(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``column_name`` and ``n_rows`` of each column with values that do not fit the type or length in ``spec``."""
-    return count_where(rows, {field.name: does_not_fit(field, F.col(field.name)) for field in spec.fields})
+    return count_where(rows, {f.name: does_not_fit(f, rows.schema[f.name].dataType) for f in spec.fields})
 
 
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

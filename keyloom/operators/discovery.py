@@ -8,8 +8,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
+from keyloom.functions.bits import WORD_BITS, single_bit
+from keyloom.functions.faults import is_missing
 from keyloom.operators.dependencies import Dependency, collect_scores, count_projections, weigh_tuples
 from keyloom.operators.relational import constant, count_by, literal_rows, total, union_all
 from keyloom.operators.sketches import estimate_distinct_tuples
@@ -17,12 +19,8 @@ from keyloom.sources.scratch import materialize, scratch_scope
 
 Candidate = TypeVar("Candidate")
 
-_MASK_BITS = 63
 
-
-def discover_minimal_keys(
-    rows: DataFrame, columns: Sequence[str], min_percent: int, max_columns: int | None = None
-) -> DataFrame:
+def discover_minimal_keys(rows: DataFrame, columns: Sequence[str], min_percent: int) -> DataFrame:
     """The smallest column sets whose distinct tuples number at least ``min_percent`` of the rows.
 
     Returns ``key_columns``, ``n_columns`` and ``n_distinct``. Sketches guess where the border between keys
@@ -30,7 +28,7 @@ def discover_minimal_keys(
     another pass and never changes the result.
     """
     schema = StructType.fromDDL("key_columns string, n_columns int, n_distinct bigint")
-    candidates = subsets(columns, max_columns)
+    candidates = subsets(columns)
     sizes: dict[tuple[str, ...], int] = {}
     with scratch_scope():
         weighted, n_rows = store_weighted(rows, columns)
@@ -84,32 +82,30 @@ def discover_inclusions(tables: Mapping[str, DataFrame], min_share: float) -> Da
     Covers all bigint and text columns; null and empty text are not values. One shuffle gives every value a
     bit mask of the columns that hold it, and all overlaps follow from how many values have each mask.
     """
-    columns = [
-        {"table": table, "column": field.name, "is_text": isinstance(field.dataType, StringType)}
-        for table, rows in tables.items()
-        for field in rows.schema
-        if isinstance(field.dataType, (LongType, StringType))
-    ]
-    cells: dict[str, list] = {}
-    for number, about in enumerate(columns):
-        value = F.col(about["column"]).cast("string")
-        cell = F.struct(F.lit(number).alias("number"), F.lit(about["is_text"]).alias("is_text"), value.alias("value"))
-        cells.setdefault(about["table"], []).append(cell)
-    values = union_all(tables[table].select(F.inline(F.array(*own))) for table, own in cells.items())
+    columns: list[dict[str, str]] = []
+    values_by_type: dict[str, list[DataFrame]] = {}
+    for table, rows in tables.items():
+        for column, data_type in rows.dtypes:
+            if data_type in ("bigint", "string"):
+                values = rows.where(~is_missing(rows.schema[column])).select(column, F.lit(len(columns)))
+                values_by_type.setdefault(data_type, []).append(values.toDF("value", "number"))
+                columns.append({"table": table, "column": column})
 
     number = F.col("number")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % _MASK_BITS)
     words = [
-        F.bit_or(F.when(number.between(first, first + _MASK_BITS - 1), bit).otherwise(0))
-        for first in range(0, len(columns), _MASK_BITS)
+        F.bit_or(F.when(number.between(first, first + WORD_BITS - 1), single_bit(number)).otherwise(0))
+        for first in range(0, len(columns), WORD_BITS)
     ]
-    masks = values.where(F.col("value") != "").groupBy("is_text", "value").agg(F.array(*words).alias("mask"))
+    masks = union_all(
+        union_all(values).groupBy("value").agg(F.array(*words).alias("mask")).drop("value")
+        for values in values_by_type.values()
+    )
     holders = F.filter(
         F.sequence(F.lit(0), F.lit(len(columns) - 1)),
-        lambda n: F.getbit(F.get("mask", (n / _MASK_BITS).cast("int")), n % _MASK_BITS) == 1,
+        lambda n: F.getbit(F.get("mask", (n / WORD_BITS).cast("int")), n % WORD_BITS) == 1,
     )
-    by_mask = count_by(masks, ["mask"], "n").withColumn("holders", holders)
-    pairs = by_mask.withColumn("child", F.explode("holders")).withColumn("parent", F.explode("holders"))
+    by_mask = count_by(masks, ["mask"], "n")
+    pairs = by_mask.withColumn("child", F.explode(holders)).withColumn("parent", F.explode(holders))
     overlaps = materialize(pairs.groupBy("child", "parent").agg(F.sum("n").alias("n_shared")))
 
     sizes = overlaps.where(F.col("child") == F.col("parent")).select("child", "n_shared")
@@ -139,7 +135,7 @@ def subsets(columns: Sequence[str], max_size: int | None = None) -> list[tuple[s
 def store_weighted(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
     """The output of ``weigh_tuples``, stored for a search that makes several passes, and the number of rows."""
     weighted = materialize(weigh_tuples(rows, columns))
-    return weighted, weighted.agg(total("weight")).first()[0]
+    return weighted, weighted.agg(total("_weight")).first()[0]
 
 
 def _find_minimal(

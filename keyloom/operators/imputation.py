@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import words
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import count_by, distinct_rows
+from keyloom.operators.relational import count_by, distinct_rows, most_frequent, without_nulls
 from keyloom.session import run_together
 from keyloom.sources.scratch import materialize
 
@@ -24,16 +25,18 @@ def predict_label(rows: DataFrame, training: DataFrame, evidence: Sequence[str],
     common label in ``training``, as firmly as the lower confidence bound of its hit rate. A clue that all rows
     share makes the most common label the fallback, so the result is null only without training rows.
     """
-    per_column = [F.transform(words(c), _prefixed(c)) for c in evidence]
-    clue = F.explode(F.concat(F.array(F.lit("")), *per_column)).alias("_clue")
 
+    def clues(column: str) -> Column:
+        return F.transform(words(column), lambda word: F.concat(F.lit(f"{column}:"), word))
+
+    clue = F.explode(F.concat(F.array(F.lit("")), *map(clues, evidence))).alias("_clue")
     examples = count_by(training, [*evidence, label], "_n").select(clue, label, "_n")
     votes = examples.groupBy("_clue", label).agg(F.sum("_n").alias("_n"))
     doubt = -_wilson_lower_bound(F.max("_n"), F.sum("_n"))
-    favourite = F.min(F.struct(-F.col("_n"), label))[label]
-    rules = materialize(votes.groupBy("_clue").agg(F.struct(doubt.alias("doubt"), favourite.alias("label")).alias("_rule")))
+    rule = F.struct(doubt.alias("doubt"), most_frequent(F.col(label), "_n").alias("label"))
+    rules = materialize(votes.groupBy("_clue").agg(rule.alias("_rule")))
 
-    cases = distinct_rows(rows, evidence).select(*evidence, clue)
+    cases = materialize(distinct_rows(rows, evidence).select(*evidence, clue))
     verdicts = lookup(cases, rules, ["_clue"], "inner").groupBy(*evidence).agg(F.min("_rule")["label"].alias(name))
     return lookup(rows, materialize(verdicts), evidence, null_safe=True)
 
@@ -56,26 +59,26 @@ def predict_amount(
     """
     amount = F.col(target).cast("double")
     ratio = amount / F.col(base)
-    everything = {"_all": F.lit(True)}
-    levels = [(item, amount, min_examples), *[(f, ratio, min_examples) for f in families], (["_all"], ratio, 1)]
-
-    def fit(number: int) -> DataFrame:
-        keys, value, needed = levels[number]
-        groups = training.withColumns(everything).groupBy(*keys)
-        medians = groups.agg(F.percentile_approx(value, 0.5, 1000).alias(f"_median{number}"), F.count(value).alias("_n"))
-        return materialize(medians.where(F.col("_n") >= needed).drop("_n"))
-
-    tables = run_together(rows.sparkSession, *[lambda number=number: fit(number) for number in range(len(levels))])
-    unjoined = joined = rows.withColumns(everything)
-    for (keys, _, _), medians in zip(levels, tables):
-        joined = lookup(joined, medians, keys, null_safe=True, keys_from=unjoined)
-    by_ratio = F.coalesce(*[f"_median{number}" for number in range(1, len(levels))]) * F.col(base)
-    estimate = F.coalesce("_median0", by_ratio)
+    levels = {"_amount": (item, amount), **{f"_ratio{n}": (family, ratio) for n, family in enumerate(families)}}
+
+    def fit(level: str) -> DataFrame:
+        keys, value = levels[level]
+        median = F.when(F.count(value) >= min_examples, _median(value))
+        return materialize(without_nulls(training.groupBy(*keys).agg(median.alias(level)), [level]))
+
+    (overall_ratio,), *tables = run_together(
+        rows.sparkSession, training.agg(_median(ratio)).first, *[partial(fit, level) for level in levels]
+    )
+    joined = rows
+    for (keys, _), medians in zip(levels.values(), tables):
+        joined = lookup(joined, medians, keys, null_safe=True, keys_from=rows)
+    best_ratio = F.coalesce(*list(levels)[1:], F.lit(overall_ratio).cast("double"))
+    estimate = F.coalesce("_amount", best_ratio * F.col(base))
     return joined.select(*rows.columns, F.when(estimate < 0, 0.0).otherwise(estimate).alias(name))
 
 
-def _prefixed(column: str):
-    return lambda word: F.concat(F.lit(f"{column}:"), word)
+def _median(values: Column) -> Column:
+    return F.percentile_approx(values, 0.5, accuracy=1000)
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:

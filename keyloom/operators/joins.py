@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.relational import count_by, distinct_rows, without_nulls
+from keyloom.operators.relational import constant, count_by, distinct_rows, scatter, without_nulls
 from keyloom.session import shuffle_partitions
 
 # Hot keys are spotted in a sample. It decides only which task joins a row, never whether it is joined.
@@ -32,19 +32,24 @@ def lookup(
     The result has the columns of ``rows``, then the other columns of ``table``. ``how`` is ``left``,
     ``inner``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
 
-    If either side is under the broadcast threshold of the session this is a plain join. Otherwise the
-    keys are probed right away, and the rows of each hot key are dealt out over several tasks that each get
+    A table within the broadcast threshold of the session is broadcast. Otherwise, unless ``rows`` is as small,
+    its keys are probed right away, and the rows of each hot key are dealt out over several tasks that each get
     a copy of its table row. When ``rows`` is costly to compute, pass the stored table that its keys come
     from as ``keys_from``, and that is probed instead.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(on)
-    if not (is_small(table) or is_small(rows if keys_from is None else keys_from)):
+    probed = rows if keys_from is None else keys_from
+    if is_small(table):
+        table = F.broadcast(table)
+    elif not is_small(probed):
         key_hash = _key_hash(rows, table, keys)
-        pieces = _pieces_by_hot_key(rows if keys_from is None else keys_from, key_hash)
+        pieces = _pieces_by_hot_key(probed, key_hash)
         if pieces:
-            rows, table = _salted(rows, table, key_hash, pieces)
+            n_pieces = _n_pieces(key_hash, pieces)
+            rows = rows.withColumn("_salt", F.pmod(scatter(rows, keys), n_pieces))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
             keys.append("_salt")
     aliases = {key: f"_table_{key}" for key in keys}
     equal = [
@@ -112,13 +117,7 @@ def _pieces_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > piece}
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, key_hash: Column, pieces: Mapping[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    by_key = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
-    n_pieces = F.when(key_hash.isin(list(pieces)), by_key[key_hash]).otherwise(1)
-    # The input partition parts even identical rows and, unlike a random salt, is the same on a retry.
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % n_pieces),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1))),
-    )
+def _n_pieces(key_hash: Column, pieces: Mapping[int, int]) -> Column:
+    by_key = F.map_from_arrays(*[constant(list(part), "array<bigint>") for part in (pieces.keys(), pieces.values())])
+    # A map constant is searched entry by entry, so the other rows are first turned away by a set.
+    return F.when(key_hash.isin(list(pieces)), by_key[key_hash]).otherwise(1)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.operators.relational import ascending
+from keyloom.operators.relational import ascending, constant
+from keyloom.session import shuffle_partitions
 from keyloom.sources.scratch import materialize
 
 
@@ -27,6 +28,11 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place the slices for ``with_neighbour``. Left to hashing, several would land in the same task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add the bigint column ``name``: the position of each row in ascending order, null last, without gaps."""
     sliced = sort_into_slices(rows, order)
@@ -36,7 +42,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     for number, first_place, n_rows in sorted(slices):
         shifts[number] = start - first_place
         start += n_rows
-    shift = F.get(F.lit(shifts).cast("array<bigint>"), F.col("_slice"))
+    shift = F.get(constant(shifts, "array<bigint>"), F.col("_slice"))
     return sliced.select(*rows.columns, (F.col("_place") + shift).alias(name))
 
 

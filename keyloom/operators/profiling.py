@@ -1,4 +1,4 @@
-"""Exact profiles of tables and columns. Each scans a table once, however many columns it has."""
+"""Exact profiles of tables and columns. Each reads every column that it needs once."""
 
 from __future__ import annotations
 
@@ -7,9 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.faults import any_of, is_empty, is_missing, is_spaces, is_token
-from keyloom.functions.text import character_shape, labels_where
-from keyloom.operators.relational import count_by, count_rows, named, stack_labelled, total
+from keyloom.functions.faults import any_of, is_empty, is_missing, is_spaces, is_token, labels_where
+from keyloom.functions.text import character_shape
+from keyloom.operators.relational import (
+    count_by,
+    count_rows,
+    group_by_each,
+    most_frequent,
+    named,
+    stack_labelled,
+    total,
+    union_all,
+)
 
 
 def measure_columns(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -18,6 +27,15 @@ def measure_columns(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def stack_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``value`` of every cell in some columns of one type.
+
+    Each column is scanned on its own. In a columnar file that reads no more than ``unpivot`` would, and a task
+    that sees one column only can fold its values far faster.
+    """
+    return stack_labelled({name: rows.select(F.col(name).alias("value")) for name in columns}, "column_name")
+
+
 def count_where(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """``column_name`` and ``n_rows`` for each condition that holds in at least one row."""
     counts = measure_columns(rows, {name: {"n_rows": F.count_if(held)} for name, held in conditions.items()})
@@ -66,20 +84,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Values are ordered in their own type, and a tie for the most frequent goes to the least.
     """
-    frequencies = _value_frequencies(rows, rows.columns, _n=F.count("*"))
-    measures = {}
-    for name in rows.columns:
-        n_with_value = F.when(F.isnotnull(name), F.col("_n"))
-        rank = F.when(F.isnotnull(name), F.struct(-F.col("_n"), F.col(name)))
-        measures[name] = {
-            "n_null": total(F.when((F.col("_column") == name) & F.isnull(name), F.col("_n"))),
-            "n_distinct": F.count(name),
-            "min_value": F.min(name).cast("string"),
-            "max_value": F.max(name).cast("string"),
-            "top_value": F.min(rank)[name].cast("string"),
-            "top_count": F.coalesce(F.max(n_with_value), F.lit(0)),
-        }
-    return measure_columns(frequencies, measures)
+    by_type: dict[str, list[str]] = {}
+    for name, data_type in rows.dtypes:
+        by_type.setdefault(data_type, []).append(name)
+    filled, n = F.isnotnull("value"), F.col("n_rows")
+
+    def profile(columns: Sequence[str]) -> DataFrame:
+        frequencies = count_by(stack_columns(rows, columns), ["column_name", "value"])
+        return group_by_each(frequencies, "column_name", columns).agg(
+            total(F.when(~filled, n)).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+            most_frequent(F.col("value"), "n_rows").cast("string").alias("top_value"),
+            F.coalesce(F.max(F.when(filled, n)), F.lit(0)).alias("top_count"),
+        )
+
+    return union_all(map(profile, by_type.values()))
 
 
 def profile_shapes(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -98,22 +119,19 @@ def profile_drift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -
     The distance is the total variation distance of the two distributions: 0 if they are the same, 1 if they
     share no value. Shares of an empty table are null.
     """
-    both = stack_labelled({"before": before.select(*columns), "after": after.select(*columns)}, "_side")
-    n_before, n_after = before.count(), after.count()
-    is_before = F.col("_side") == "before"
-    frequencies = _value_frequencies(both, columns, _before=F.count_if(is_before), _after=F.count_if(~is_before))
-    gap = F.abs(F.try_divide("_before", F.lit(n_before)) - F.try_divide("_after", F.lit(n_after)))
-    measures = {}
-    for name in columns:
-        own = F.col("_column") == name
-        missing = own & is_missing(both.schema[name])
-        measures[name] = {
-            "missing_share_before": F.try_divide(total(F.when(missing, F.col("_before"))), F.lit(n_before)),
-            "missing_share_after": F.try_divide(total(F.when(missing, F.col("_after"))), F.lit(n_after)),
-            "n_new_values": F.count_if(F.isnotnull(name) & (F.col("_before") == 0)),
-            "distance": F.sum(F.when(own, gap)) / 2,
-        }
-    return measure_columns(frequencies, measures)
+    sides = {"before": before, "after": after}
+    as_text = [F.col(column).cast("string") for column in columns]
+    values = stack_labelled({s: stack_columns(rows.select(as_text), columns) for s, rows in sides.items()}, "side")
+    frequencies = values.groupBy("column_name", "value").agg(*named({s: F.count_if(F.col("side") == s) for s in sides}))
+    sizes = {side: F.lit(rows.count()) for side, rows in sides.items()}
+    missing = is_missing(values.schema["value"])
+    missing_shares = {f"missing_share_{s}": F.try_divide(total(F.when(missing, F.col(s))), sizes[s]) for s in sides}
+    gap = F.abs(F.try_divide("before", sizes["before"]) - F.try_divide("after", sizes["after"]))
+    return group_by_each(frequencies, "column_name", columns).agg(
+        *named(missing_shares),
+        F.count_if(F.isnotnull("value") & (F.col("before") == 0)).alias("n_new_values"),
+        (F.sum(gap) / 2).alias("distance"),
+    )
 
 
 def reconcile_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
@@ -123,9 +141,3 @@ def reconcile_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int
         for name, rows in tables.items()
     }
     return stack_labelled(counts).withColumn("ok", F.col("n_rows") == F.col("n_expected"))
-
-
-def _value_frequencies(rows: DataFrame, columns: Sequence[str], **counts: Column) -> DataFrame:
-    """One row per ``_column`` and value. The value keeps its column and type; the other columns are null."""
-    own_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
-    return rows.groupingSets([[name] for name in columns], *columns).agg(*named({"_column": own_name, **counts}))

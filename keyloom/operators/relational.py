@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -92,11 +92,23 @@ def count_by(rows: DataFrame, columns: Sequence[str], name: str = "n_rows") -> D
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
+def group_by_each(rows: DataFrame, column: str, values: Iterable[Any]) -> GroupedData:
+    """Group on a column so that each of ``values`` has a group, by adding to it one row of nulls."""
+    listed = constant(list(values), f"array<{rows.schema[column].dataType.simpleString()}>")
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias(column))
+    return rows.unionByName(blanks, allowMissingColumns=True).groupBy(column)
+
+
 def total(values: Column | str) -> Column:
     """The sum as an aggregate that gives 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def most_frequent(value: Column, count: str) -> Column:
+    """The aggregate that picks the non-null value with the greatest ``count``; a tie goes to the least value."""
+    return F.min(F.when(value.isNotNull(), F.struct(-F.col(count), value.alias("value"))))["value"]
+
+
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct tuples of ``columns``. Null equals null."""
     return rows.select(*columns).distinct()
@@ -112,9 +124,18 @@ def ascending(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def scatter(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A number for dealing the rows of a hot ``key`` out over tasks.
+
+    It hashes the first other column, usually the row id, and the input partition, which parts even identical
+    rows. Unlike a random number it is the same when a lost task runs again, so a retry drops or doubles no row.
+    """
+    return F.xxhash64(*[column for column in rows.columns if column not in key][:1], F.spark_partition_id())
+
+
 def sort_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in ``ascending`` order."""
-    return rows.orderBy(*ascending(columns))
+    """The rows in ``ascending`` order. Ties are scattered, so that a hot key can span several tasks."""
+    return rows.withColumn("_tie", scatter(rows, columns)).orderBy(*ascending(columns), "_tie").drop("_tie")
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -148,11 +169,12 @@ def conform_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     A value that does not fit its type or length fails the query, whether or not ANSI mode is on.
     """
-    present = {column.lower() for column in rows.columns}
-    columns = {}
+    held_types = {field.name.lower(): field.dataType for field in rows.schema}
+    columns = {field.name: F.lit(None).cast(field.type) for field in spec.fields}
     for field in spec.fields:
-        value = F.col(field.name) if field.name.lower() in present else F.lit(None)
-        refusal = F.concat(F.lit(f"value does not fit {spec.name}.{field.name}: "), value.cast("string"))
-        checked = F.when(does_not_fit(field, value), F.raise_error(refusal))
-        columns[field.name] = checked.otherwise(value.try_cast(field.type))
+        if field.name.lower() in held_types:
+            value = F.col(field.name)
+            refusal = F.concat(F.lit(f"value does not fit {spec.name}.{field.name}: "), value.cast("string"))
+            checked = F.when(does_not_fit(field, held_types[field.name.lower()]), F.raise_error(refusal))
+            columns[field.name] = checked.otherwise(value.try_cast(field.type))
     return rows.select(*named(columns))

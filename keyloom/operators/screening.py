@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.faults import any_of, row_faults
-from keyloom.functions.text import labels_where
+from keyloom.functions.faults import any_of, labels_where, row_faults
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import count_by
+from keyloom.operators.relational import count_by, union_all
 from keyloom.sources.scratch import materialize
 from keyloom.spec import TableSpec
 
@@ -21,15 +20,12 @@ def distinct_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The keys are counted first, on their own. Only the rows whose key is repeated or null, usually few, are
     then compared in full.
     """
-    marked = _with_key_counts(rows, key)
-    alone = marked.where(F.isnull("_n_with_key")).drop("_n_with_key")
-    alone = alone.withColumns({"n_copies": F.lit(1).cast("bigint"), "conflict": F.lit(False)})
-    return alone.unionByName(_fold_copies(marked, key))
+    return union_all(_sort_out(rows, key, F.lit(False)))
 
 
 def records_with_bad_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of ``distinct_records`` whose key is repeated or null."""
-    return _fold_copies(_with_key_counts(rows, key), key)
+    return _sort_out(rows, key, F.lit(False))[1]
 
 
 def screen_records(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -37,9 +33,10 @@ def screen_records(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     The reasons are ``conflict``, ``length:<column>`` and ``null:<column>``, sorted and comma-separated.
     """
-    reasons = labels_where({"conflict": F.col("conflict"), **row_faults(spec)})
-    records = distinct_records(rows.select(*spec.columns), spec.primary_key)
-    return records.withColumn("reasons", reasons).drop("conflict")
+    faults = row_faults(spec)
+    plain, suspects = _sort_out(rows.select(*spec.columns), spec.primary_key, any_of(faults.values()))
+    reasons = labels_where({"conflict": F.col("conflict"), **faults})
+    return plain.withColumn("reasons", F.lit("")).union(suspects.withColumn("reasons", reasons)).drop("conflict")
 
 
 def screen_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -57,13 +54,13 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reasons") != "")
 
 
-def _with_key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    counts = count_by(rows, key, "_n_with_key")
-    bad_keys = counts.where((F.col("_n_with_key") > 1) | any_of(map(F.isnull, key)))
-    return lookup(rows, materialize(bad_keys), key, null_safe=True)
-
-
-def _fold_copies(marked: DataFrame, key: Sequence[str]) -> DataFrame:
-    records = count_by(marked.where(F.isnotnull("_n_with_key")), marked.columns, "n_copies")
-    conflict = (F.col("n_copies") < F.col("_n_with_key")) & ~any_of(map(F.isnull, key))
-    return records.withColumn("conflict", conflict).drop("_n_with_key")
+def _sort_out(rows: DataFrame, key: Sequence[str], is_faulty: Column) -> tuple[DataFrame, DataFrame]:
+    """The sound rows that have their key to themselves, and all others with their copies folded."""
+    null_key = any_of(map(F.isnull, key))
+    bad_keys = count_by(rows, key, "_n_with_key").where((F.col("_n_with_key") > 1) | null_key)
+    marked = lookup(rows, materialize(bad_keys), key, null_safe=True)
+    is_suspect = F.isnotnull("_n_with_key") | is_faulty
+    plain = marked.where(~is_suspect).withColumns({"n_copies": F.lit(1).cast("bigint"), "conflict": F.lit(False)})
+    folded = count_by(marked.where(is_suspect), marked.columns, "n_copies")
+    suspects = folded.withColumn("conflict", ~null_key & (F.col("n_copies") < F.coalesce("_n_with_key", F.lit(1))))
+    return plain.drop("_n_with_key"), suspects.drop("_n_with_key")

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import lookup
-from keyloom.operators.relational import constant, distinct_rows, union_all, without_nulls
+from keyloom.functions.bits import character_bits, count_only_in
+from keyloom.operators.joins import is_small, lookup
+from keyloom.operators.relational import constant, count_by, distinct_rows, named, union_all, without_nulls
 from keyloom.session import shuffle_partitions
 from keyloom.sources.scratch import materialize
 
-BUCKET_PAIRS = 20_000
+BUCKET_TEXTS = 64
 
 
 def near_matches(
@@ -29,104 +30,97 @@ def near_matches(
     block: Sequence[str],
     text: str,
     max_edits: int,
-    bucket_pairs: int = BUCKET_PAIRS,
+    bucket_texts: int = BUCKET_TEXTS,
 ) -> DataFrame:
     """Each distinct text of ``left`` with every different one of ``right`` in its block within ``max_edits``.
 
     Returns the block columns, ``text``, ``match`` and ``distance``. An edit inserts, deletes or replaces one
-    code point. A bucket that would take more than ``bucket_pairs`` comparisons is cut further.
+    code point. A bucket that holds more than ``bucket_texts`` is cut further.
     """
     gaps = range(-max_edits, max_edits + 1)
     seekers, filed = _texts(left, block, text), _texts(right, block, text)
-    found = _search(seekers, filed, block, gaps, max_edits, bucket_pairs)
+    found = _search(seekers, filed, block, gaps, max_edits, bucket_texts)
     return found.withColumnRenamed("_text", text).distinct()
 
 
 def near_duplicates(
-    rows: DataFrame, block: Sequence[str], text: str, max_edits: int, bucket_pairs: int = BUCKET_PAIRS
+    rows: DataFrame, block: Sequence[str], text: str, max_edits: int, bucket_texts: int = BUCKET_TEXTS
 ) -> DataFrame:
     """``near_matches`` of a table with itself: each pair once, with ``text`` before ``match`` in text order."""
     texts = _texts(rows, block, text)
     # Of two texts, only the longer has to look for the other.
-    found = _search(texts, texts, block, range(max_edits + 1), max_edits, bucket_pairs)
+    found = _search(texts, texts, block, range(max_edits + 1), max_edits, bucket_texts)
     ordered = [F.least("_text", "match").alias(text), F.greatest("_text", "match").alias("match")]
     return found.select(*block, *ordered, "distance").distinct()
 
 
 def _texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     texts = distinct_rows(without_nulls(rows, [*block, text]), [*block, text]).withColumnRenamed(text, "_text")
-    return materialize(texts.repartition(shuffle_partitions(rows.sparkSession)))
+    spread = texts.repartition(shuffle_partitions(rows.sparkSession))
+    return materialize(spread.withColumn("_letters", character_bits("_text")))
 
 
 def _search(
-    seekers: DataFrame, filed: DataFrame, block: Sequence[str], gaps: range, max_edits: int, bucket_pairs: int
+    seekers: DataFrame, filed: DataFrame, block: Sequence[str], gaps: range, max_edits: int, bucket_texts: int
 ) -> DataFrame:
-    """Matches, possibly repeated. ``_gap`` is how much shorter a text a seeker looks for; null if filed."""
-    entries = union_all(
-        [seekers.withColumn("_gap", F.explode(F.lit(list(gaps)))), filed.withColumn("_gap", F.lit(None))]
-    ).withColumns({"_bucket": F.xxhash64(*block), "_rest": F.col("_text")})
+    """The matches, some of them repeated. A seeker looks for filed texts that are ``_gap`` code points shorter."""
+    whole = {"_bucket": F.xxhash64(*block), "_rest": F.col("_text")}
+    seekers = seekers.withColumns(whole).withColumn("_gap", F.explode(F.lit(list(gaps))))
+    filed = filed.withColumns({**whole, "_gap": F.lit(0)})
     found = []
     while True:
-        entries = _cut(entries, max_edits)
-        crowded = materialize(_crowded_buckets(entries, max_edits, bucket_pairs))
+        seekers, filed = _cut(seekers, max_edits, shifted=True), materialize(_cut(filed, max_edits, shifted=False))
+        # Texts with next to nothing left all match each other, so cutting them further would gain nothing.
+        sizes = count_by(filed.where(F.length("_rest") > max_edits), ["_bucket"])
+        crowded = materialize(sizes.where(F.col("n_rows") > bucket_texts))
         if crowded.isEmpty():
-            return union_all([*found, _compare(entries, block, max_edits)])
-        found.append(_compare(lookup(entries, crowded, ["_bucket"], "anti"), block, max_edits))
-        entries = materialize(lookup(entries, crowded.where("_pairs > 0"), ["_bucket"], "semi").distinct())
+            return union_all([*found, _compare(seekers, filed, block, max_edits)])
+        found.append(_compare(seekers, lookup(filed, crowded, ["_bucket"], "anti"), block, max_edits))
+        seekers = materialize(lookup(seekers, crowded, ["_bucket"], "semi").distinct())
+        filed = lookup(filed, crowded, ["_bucket"], "semi")
 
 
-def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Move each entry into one narrower bucket per piece, or for a seeker per piece and place it may stand."""
+def _cut(entries: DataFrame, max_edits: int, *, shifted: bool) -> DataFrame:
+    """Move each entry into one narrower bucket per piece and, if ``shifted``, per place the piece may stand in."""
     n_pieces = max_edits + 1
     # The first untouched piece has at most as many edits before it as pieces, and the other edits after it.
-    seeker_cuts = [
+    cuts_by_gap = [
         [
             {"_piece": piece, "_shift": shift}
             for piece in range(n_pieces)
-            for shift in range(-piece, piece + 1)
+            for shift in (range(-piece, piece + 1) if shifted else [0])
             if abs(gap - shift) <= max_edits - piece
         ]
         for gap in range(-max_edits, max_edits + 1)
     ]
-    filed_cuts = [{"_piece": piece, "_shift": 0} for piece in range(n_pieces)]
-    cuts = constant([filed_cuts, *seeker_cuts], "array<array<struct<_piece: int, _shift: int>>>")
-    own_cuts = F.get(cuts, F.coalesce(F.col("_gap") + n_pieces, F.lit(0)))
+    cuts = F.get(constant(cuts_by_gap, "array<array<struct<_piece: int, _shift: int>>>"), F.col("_gap") + max_edits)
 
-    rest, piece = F.col("_rest"), F.col("_piece")
-    length = F.length(rest) - F.coalesce("_gap", F.lit(0))
+    rest, piece, length = F.col("_rest"), F.col("_piece"), F.col("_filed_length")
     start = (piece * length / n_pieces).cast("int") + F.col("_shift")
     end = ((piece + 1) * length / n_pieces).cast("int") + F.col("_shift")
+    narrower = {
+        "_bucket": F.xxhash64("_bucket", length, piece, F.substr(rest, start + 1, end - start)),
+        "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
+    }
     return (
-        entries.select("*", F.inline(own_cuts))
-        .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
-        .withColumns(
-            {
-                "_bucket": F.xxhash64("_bucket", length, piece, F.substr(rest, start + 1, end - start)),
-                "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
-            }
-        )
-        .drop("_piece", "_shift")
+        entries.withColumn("_filed_length", F.length(rest) - F.col("_gap"))
+        .select("*", F.inline(cuts))
+        .where((length >= 0) & (start >= 0) & (end <= length + F.col("_gap")))
+        .withColumns(narrower)
+        .select(*entries.columns)
     )
 
 
-def _crowded_buckets(entries: DataFrame, max_edits: int, bucket_pairs: int) -> DataFrame:
-    """Buckets too large to join. Those whose filed texts are used up stay: they all match each other."""
-    is_filed = F.isnull("_gap")
-    buckets = entries.groupBy("_bucket").agg(
-        (F.count_if(is_filed).cast("double") * F.count("_gap")).alias("_pairs"),
-        F.count("*").alias("_entries"),
-        F.max(F.length("_rest") - F.coalesce("_gap", F.lit(0))).alias("_left_to_cut"),
-    )
-    large = F.greatest("_pairs", "_entries") > bucket_pairs
-    divisible = (F.col("_left_to_cut") > max_edits) | (F.col("_pairs") == 0)
-    return buckets.where(large & divisible).select("_bucket", "_pairs")
-
-
-def _compare(entries: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    keys = ["_bucket", *block]
-    seekers = entries.where(F.isnotnull("_gap")).select(*keys, "_text")
-    filed = entries.where(F.isnull("_gap")).select(*keys, F.col("_text").alias("match"))
-    # Size estimates overlook the fan-out of the cuts, so Spark must not be left to broadcast a side.
-    met = seekers.join(filed.hint("merge"), keys).where(F.col("_text") != F.col("match"))
-    distance = F.levenshtein("_text", "match", max_edits)
+def _compare(seekers: DataFrame, filed: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    described = {"match": F.col("_text"), "_match_letters": F.col("_letters"), "_match_block": F.struct(*block)}
+    candidates = filed.select("_bucket", *named(described))
+    # Size estimates overlook the fan-out of the seekers, so Spark must not be left to broadcast them.
+    candidates = candidates if is_small(candidates) else candidates.hint("merge")
+    met = lookup(seekers.select("_bucket", "_text", "_letters", *block), candidates, ["_bucket"], "inner")
+    # Each character that only one of the texts has costs an edit, which rules most pairs out at once.
+    own, other = F.col("_letters"), F.col("_match_letters")
+    hopeful = F.greatest(count_only_in(own, other), count_only_in(other, own)) <= max_edits
+    # A bucket is a hash, so texts of different blocks could share one by accident.
+    eligible = (F.col("_text") != F.col("match")) & (F.struct(*block) == F.col("_match_block"))
+    distance = F.when(hopeful & eligible, F.levenshtein("_text", "match", max_edits))
     return met.select(*block, "_text", "match", distance.alias("distance")).where(F.col("distance") > 0)

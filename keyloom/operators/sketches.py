@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from keyloom.operators.profiling import measure_columns
-from keyloom.operators.relational import count_by, named, total, without_nulls
+from keyloom.functions.bits import single_bit
+from keyloom.operators.relational import count_by, group_by_each, named, total, without_nulls
 
 _MERGE_GROUPS = 256
 # 2**14 registers: a standard error of 0.8% in at most 16 KB.
@@ -48,20 +49,28 @@ def tuple_hash(columns: Sequence[str]) -> Column:
 
 def approx_distinct_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact ``n_filled`` and an estimate of its distinct non-null values."""
-    summaries = {c: F.struct(F.count(c).alias("n"), distinct_sketch(value_hash(c)).alias("hll")) for c in rows.columns}
-    measures = {
-        column: {"n_filled": total(F.col(column)["n"]), "approx_distinct": _estimate(F.col(column)["hll"])}
+    summaries = [
+        F.struct(*named({"column_name": column, "n": F.count(column), "sketch": distinct_sketch(value_hash(column))}))
         for column in rows.columns
-    }
-    return measure_columns(rows.groupBy(merge_group()).agg(*named(summaries)), measures)
+    ]
+    parts = rows.groupBy(merge_group()).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return group_by_each(parts, "column_name", rows.columns).agg(
+        total("n").alias("n_filled"), _estimate("sketch").alias("approx_distinct")
+    )
 
 
 def estimate_distinct_tuples(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> list[int]:
     """The approximate number of distinct tuples of each column set, null being a value."""
-    hashed = rows.select(*named({c: F.xxhash64(c) for column_set in column_sets for c in column_set}))
-    sketches = {f"_{n}": distinct_sketch(F.xxhash64(*columns)) for n, columns in enumerate(column_sets)}
-    grouped = hashed.groupBy(merge_group()).agg(*named(sketches))
-    return list(grouped.agg(*[_estimate(F.col(name)) for name in sketches]).first())
+    hashes = {column: f"hash{place}" for place, column in enumerate(rows.columns)}
+    hashed = rows.select(*[F.xxhash64(column).alias(name) for column, name in hashes.items()])
+    # As one SQL text, because building hundreds of aggregates call by call takes longer than running them.
+    sketches = ", ".join(
+        f"hll_sketch_agg(xxhash64({', '.join(map(hashes.get, columns))}), {_HLL_BITS})" for columns in column_sets
+    )
+    parts = hashed.groupBy(merge_group()).agg(F.expr(f"array({sketches})").alias("sketches"))
+    by_set = parts.select(F.posexplode("sketches").alias("set_no", "sketch")).groupBy("set_no")
+    estimates = dict(by_set.agg(_estimate("sketch")).collect())
+    return [estimates.get(number, 0) for number in range(len(column_sets))]
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -70,19 +79,22 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     Every non-null value with at least ``min_share`` is reported, and none with less than half of it. The
     columns must be of one type.
     """
+
+    def top_k(step: str, column: str, size: float) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(math.ceil(size)))
+
     # The summary is off by at most 4 / tracked of all rows, an eighth of min_share.
-    tracked = math.ceil(32 / min_share)
-    summaries = {c: F.call_function("approx_top_k_accumulate", F.col(c), F.lit(tracked)) for c in columns}
-    grouped = rows.groupBy(merge_group()).agg(F.count("*").alias("_n"), *named(summaries))
-    stacked = grouped.unpivot("_n", list(columns), "column_name", "summary")
-    merged = stacked.groupBy("column_name").agg(
-        F.sum("_n").alias("_n"), F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary")
-    )
-    heaviest = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(math.ceil(2 / min_share)))
+    tracked = 32 / min_share
+    summaries = {column: top_k("accumulate", column, tracked) for column in columns}
     return (
-        merged.select("column_name", "_n", F.inline(heaviest).alias("key_value", "approx_rows"))
+        rows.groupBy(merge_group())
+        .agg(F.count("*").alias("_n"), *named(summaries))
+        .unpivot("_n", list(columns), "column_name", "summary")
+        .groupBy("column_name")
+        .agg(F.sum("_n").alias("_n"), top_k("combine", "summary", tracked).alias("summary"))
+        .select("*", F.inline(top_k("estimate", "summary", 2 / min_share)).alias("key_value", "approx_rows"))
         .where(F.isnotnull("key_value") & (F.col("approx_rows") >= 0.75 * min_share * F.col("_n")))
-        .drop("_n")
+        .drop("_n", "summary")
     )
 
 
@@ -110,7 +122,10 @@ def amount_quantiles(
 
 
 def running_distinct(sketch: str, period: str) -> Column:
-    """The estimated distinct values of this and all earlier periods, in a table with one row per period."""
+    """The estimated distinct values of this and all earlier periods.
+
+    The window runs in one task, so this is for a table that the calendar bounds: one row per period.
+    """
     so_far = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.hll_sketch_estimate(F.hll_union_agg(sketch).over(so_far))
 
@@ -136,7 +151,7 @@ def absent_from_filter(rows: DataFrame, column: str, key_filter: DataFrame) -> D
     return probed.where(~F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)).select(column, "n_rows")
 
 
-def _estimate(sketches: Column) -> Column:
+def _estimate(sketches: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
@@ -146,8 +161,5 @@ def _filter_word(column: str, n_words: int) -> Column:
 
 def _filter_bits(column: str) -> Column:
     draws = F.xxhash64(F.lit("bits"), F.col(column).cast("bigint"))
-    bits = F.lit(0).cast("bigint")
-    for draw in range(_FILTER_BITS_PER_KEY):
-        place = F.shiftrightunsigned(draws, 6 * draw).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    return bits
+    bits = [single_bit(F.shiftright(draws, 6 * draw)) for draw in range(_FILTER_BITS_PER_KEY)]
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

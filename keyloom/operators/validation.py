@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from keyloom.functions.faults import any_of, row_faults
-from keyloom.operators.relational import named, total, union_all
+from keyloom.operators.relational import constant, named, union_all
 from keyloom.spec import TableSpec
 
 _ROW_RULE_KINDS = {"null": "not_null", "length": "length"}
@@ -48,20 +49,30 @@ def validate_model(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec])
     rules = _rules(specs, registers)
     slots = _key_slots(tables, rules)
     entries = union_all(_entries(tables[name], [r for r in rules if r.table == name], slots) for name in registers)
-    counters = {f"n{rule.counter}": F.count_if(F.col("counter") == rule.counter) for rule in rules}
+    counters = {f"n{n}": F.count_if(F.col("counter") == n) for n in range(1 + max(rule.counter for rule in rules))}
     counts = entries.groupBy("register", *slots).agg(*named(counters))
-    findings = [
-        F.struct(
-            F.lit(rule.kind).alias("kind"),
-            F.lit(rule.table).alias("table_name"),
-            F.lit(",".join(rule.columns)).alias("column_names"),
-            total(F.when(F.col("register") == registers[rule.table], F.col("n0"))).alias("n_rows"),
-            total(F.when(_is_violated(rule, list(slots)), F.col(f"n{rule.counter}"))).alias("n_violations"),
-        )
-        for rule in rules
-    ]
-    report = counts.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-    return report.withColumn("ok", F.col("n_violations") == 0)
+
+    defined, *used = map(F.col, counters)
+    has_null = any_of(map(F.isnull, slots))
+    violating = [F.when(has_null | (defined > 1), defined), *[F.when(~has_null & (defined == 0), n) for n in used]]
+    sums = F.struct(F.sum(defined).alias("n_rows"), F.array(*map(F.sum, violating)).alias("violations"))
+    # One element per register, so never more than there are rules.
+    totals = F.map_from_entries(F.collect_list(F.struct("register", "sums"))).alias("totals")
+    summary = counts.groupBy("register").agg(sums.alias("sums")).agg(totals)
+
+    described = constant(
+        [{**rule._asdict(), "fault": None, "own": registers[rule.table]} for rule in rules],
+        "array<struct<kind: string, table: string, columns: array<string>, register: int, counter: int, own: int>>",
+    )
+    n_violations = F.coalesce(F.get(F.try_element_at("totals", "register")["violations"], "counter"), F.lit(0))
+    return summary.select("totals", F.inline(described)).select(
+        "kind",
+        F.col("table").alias("table_name"),
+        F.array_join("columns", ",").alias("column_names"),
+        F.coalesce(F.try_element_at("totals", "own")["n_rows"], F.lit(0)).alias("n_rows"),
+        n_violations.alias("n_violations"),
+        (n_violations == 0).alias("ok"),
+    )
 
 
 def require_valid(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
@@ -104,23 +115,16 @@ def _key_slots(tables: Mapping[str, DataFrame], rules: Sequence[_Rule]) -> dict[
 
 
 def _entries(rows: DataFrame, rules: Sequence[_Rule], slots: Mapping[str, str]) -> DataFrame:
-    def entry(rule: _Rule) -> Column:
-        key = dict(zip(slots, map(F.col, rule.columns))) if rule.fault is None else {}
-        values = {slot: F.lit(key.get(slot)).cast(slot_type) for slot, slot_type in slots.items()}
-        return F.struct(*named({"register": rule.register, "counter": rule.counter, **values}))
-
-    keys = [entry(rule) for rule in rules if rule.fault is None]
-    row_rules = [rule for rule in rules if rule.fault is not None]
-    with_faults = F.array(*keys, *[F.when(rule.fault, entry(rule)) for rule in row_rules])
-    entries = F.when(any_of(rule.fault for rule in row_rules), with_faults).otherwise(F.array(*keys))
-    return rows.select(F.inline(entries))
-
-
-def _is_violated(rule: _Rule, slots: Sequence[str]) -> Column:
-    own = F.col("register") == rule.register
-    has_null = any_of(map(F.isnull, slots[: len(rule.columns)]))
-    if rule.kind == "primary_key":
-        return own & (has_null | (F.col("n0") > 1))
-    if rule.kind == "foreign_key":
-        return own & ~has_null & (F.col("n0") == 0)
-    return own
+    """A short key is padded with zeros. A fault is entered with a null key, which counts as a violation."""
+    applying = [F.lit(n) if rule.fault is None else F.when(rule.fault, n) for n, rule in enumerate(rules)]
+    entries = rows.withColumn("_rule", F.explode(F.array(*applying))).where(F.isnotnull("_rule"))
+    choices: dict[str, list[Column]] = {slot: [] for slot in slots}
+    for n, rule in enumerate(rules):
+        if rule.fault is None:
+            for slot, value in zip_longest(slots, map(F.col, rule.columns), fillvalue=F.lit(0)):
+                choices[slot].append(F.when(F.col("_rule") == n, value.cast(slots[slot])))
+    return entries.select(
+        F.get(constant([rule.register for rule in rules], "array<int>"), "_rule").alias("register"),
+        F.get(constant([rule.counter for rule in rules], "array<int>"), "_rule").alias("counter"),
+        *[F.coalesce(*values).alias(slot) for slot, values in choices.items()],
+    )

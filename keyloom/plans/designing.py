@@ -126,7 +126,7 @@ def discover_minimal_dependencies(spark: SparkSession, data_dir: str, max_percen
     return discovery.discover_minimal_dependencies(read_sales(spark, data_dir), columns, max_percent)
 
 
-def propose_third_normal_form(spark: SparkSession, data_dir: str, tolerance_percent: int = 5) -> DataFrame:
+def propose_third_normal_form(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Propose a lossless split of both flat tables into third normal form, from the data alone.
 
     One row per proposed table with its key, its other columns, the tables it links to, and the rows it would
@@ -134,6 +134,6 @@ def propose_third_normal_form(spark: SparkSession, data_dir: str, tolerance_perc
     """
 
     def propose(rows: DataFrame, spec: TableSpec) -> DataFrame:
-        return describe_split(rows, propose_split(rows, tolerance_percent), spec.name)
+        return describe_split(rows, propose_split(rows, tolerance), spec.name)
 
     return for_both_tables(spark, data_dir, propose).withColumnRenamed("table_name", "source_table")

@@ -11,6 +11,7 @@ from keyloom.operators.relational import stack_labelled
 from keyloom.sales.model import STAGED, STAGED_CARDS, STAGED_SALES
 from keyloom.session import run_together
 from keyloom.sources.exports import Export, unpack_exports
+from keyloom.sources.files import SharedPath
 from keyloom.sources.scratch import scratch_folder
 from keyloom.sources.tables import read_table
 from keyloom.spec import TableSpec
@@ -35,7 +36,13 @@ def for_both_tables(
 
 
 def land_exports(spark: SparkSession, data_dir: str, exports: Sequence[Export]) -> str:
-    """Unpack exports that were delivered as tables of lines into a scratch folder, one subfolder per kind."""
+    """A folder with one subfolder of text files per kind of export.
+
+    That is ``data_dir`` itself if it has those subfolders. Otherwise it holds the exports as tables of lines,
+    which are laid out as text files in a scratch folder.
+    """
+    if all(SharedPath(spark, f"{data_dir}/{export.name}").exists() for export in exports):
+        return data_dir
     landing = scratch_folder(spark)
     lines = {export.name: read_table(spark, data_dir, export.packed) for export in exports}
     run_together(spark, *[partial(unpack_exports, rows, f"{landing}/{name}") for name, rows in lines.items()])

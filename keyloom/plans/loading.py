@@ -61,8 +61,8 @@ def list_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(faults, "source_table")
 
 
-def reload_cards_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the cards as CSV and read them back typed, with nulls, empty texts and leading zeros intact."""
+def export_cards_as_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the cards as CSV for another system, and load them back typed to show that nothing is lost."""
     path = output or unused_path(spark)
     save_typed(read_cards(spark, data_dir), path, "csv")
     any_length = replace(STAGED_CARDS, fields=tuple(replace(field, length=None) for field in STAGED_CARDS.fields))

@@ -61,7 +61,7 @@ LIST_REJECTED_LINES = union(
     for export in _EXPORTS
 )
 
-RELOAD_CARDS_FROM_CSV = f"SELECT {CARD} FROM customer_orig"
+EXPORT_CARDS_AS_CSV = f"SELECT {CARD} FROM customer_orig"
 
 CREATE_INSERT_SCAN = """
 SELECT transaction_id AS sale_id, customer_id AS buyer_id, transaction_date AS sold_on, list_price AS amount,

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyloom.functions.faults import is_too_long
-from keyloom.functions.fields import field_text, split_fields, typed_value
+from keyloom.functions.fields import split_fields, typed_value
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import named, total
+from keyloom.operators.relational import constant, total
 from keyloom.session import run_together
+from keyloom.sources.files import list_files
 from keyloom.sources.warehouse import Warehouse
 from keyloom.spec import Field, TableSpec
 
@@ -44,7 +45,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]
 
 def is_header(spec: TableSpec) -> Column:
     """Whether ``line`` is the column names joined by commas, in any case."""
-    return F.col("line").rlike(rf"(?i)\A{re.escape(','.join(spec.columns))}\z")
+    header = ",".join(spec.columns)
+    return (F.octet_length("line") == len(header.encode())) & F.col("line").rlike(rf"(?iu)\A{re.escape(header)}\z")
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,26 +55,24 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     ``reason`` is null for a good line, ``shape`` for wrong quoting or a wrong number of fields, and else
     ``length`` or ``type`` for the leftmost offending field, which ``column_name`` names.
     """
-    # As the output of a generator the fields are split once, whatever filter is later put on top.
-    split = lines.where(~is_header(spec)).withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
-    misshapen = F.isnull("_fields") | (F.size("_fields") != len(spec.fields))
-    texts = {f.name: field_text(F.get("_fields", place), f.type) for place, f in enumerate(spec.fields)}
-    as_text = split.select("file_name", "line", misshapen.alias("_misshapen"), *named(texts))
-
-    values = {f.name: typed_value(F.col(f.name), f.type) for f in spec.fields}
-    offender = F.when(F.col("_misshapen"), F.lit(None).cast("string"))
-    for field in spec.fields:
-        text = F.col(field.name)
-        unreadable = text.isNotNull() & values[field.name].isNull()
-        offender = offender.when(unreadable | is_too_long(field, text), field.name)
-    typed = as_text.withColumns({**values, "column_name": offender})
-
-    reason = (
-        F.when(F.col("_misshapen"), "shape")
-        .when(F.col("column_name").isin([f.name for f in spec.fields if f.length is not None]), "length")
-        .when(F.isnotnull("column_name"), "type")
-    )
-    return typed.select("file_name", "line", *spec.columns, reason.alias("reason"), "column_name")
+    split = lines.where(~is_header(spec)).select("file_name", "line", split_fields(F.col("line")).alias("_texts"))
+    texts = [F.get("_texts", place) for place in range(len(spec.fields))]
+    typed = split.withColumns({f.name: typed_value(text, f.type) for f, text in zip(spec.fields, texts)})
+
+    offences = [
+        is_too_long(f, F.col(f.name)) if isinstance(f.type, StringType) else F.isnull(f.name) & (text != "")
+        for f, text in zip(spec.fields, texts)
+    ]
+    misshapen = ~F.array_size("_texts").eqNullSafe(len(spec.fields))
+    verdicts = [
+        {},
+        {"reason": "shape"},
+        *[{"reason": "type" if f.length is None else "length", "column_name": f.name} for f in spec.fields],
+    ]
+    first_offence = F.array_position(F.array(misshapen, *offences), True).cast("int")
+    verdict = F.get(constant(verdicts, "array<struct<reason: string, column_name: string>>"), first_offence)
+    # No filter is pushed below a generator, so a filter on the verdict cannot make Spark parse a line again.
+    return typed.select("file_name", "line", *spec.columns, F.inline(F.array(verdict)))
 
 
 @dataclass(frozen=True)
@@ -111,8 +111,7 @@ class Export:
         imported = warehouse.read(self.log_table).select("file_name")
         paths = [folder]
         if not imported.isEmpty():
-            listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-            files = listing.select("path", _export_name().alias("file_name"))
+            files = list_files(spark, [folder]).select("path", _export_name().alias("file_name"))
             # File names only: never more than the listing that Spark already holds for the scan.
             new_files = lookup(files, imported, ["file_name"], "anti").collect()
             paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in new_files]

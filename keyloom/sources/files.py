@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per data file in or below ``paths``. No file is opened unless its ``content`` is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
 
 
 class SharedPath:

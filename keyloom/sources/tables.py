@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.relational import conform_types
 from keyloom.spec import TableSpec
 
-# A CSV dialect that keeps null, empty text and surrounding spaces apart.
+# A CSV dialect that keeps surrounding spaces. A bare empty field is null and a quoted one is empty text.
 _CSV_DIALECT = {
     "header": "true",
-    "nullValue": r"\N",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark also reads its null marker as null, and the default marker is empty text. So it gets one that no file holds.
+_NO_NULL_MARKER = uuid4().hex
 _TEXT_FORMATS = {"csv": _CSV_DIALECT, "json": {}}
 _TYPED_FORMATS = ("parquet", "orc")
 
@@ -30,10 +33,10 @@ def load_typed(spark: SparkSession, path: str, spec: TableSpec, file_format: str
 
     To set bad lines aside and go on, use ``keyloom.sources.exports``.
     """
-    reader = spark.read.format(file_format).options(**{**_dialect(file_format), **options})
+    reader = spark.read.options(**{"nullValue": _NO_NULL_MARKER, **_dialect(file_format), **options})
     if file_format in _TEXT_FORMATS:
         reader = reader.schema(spec.schema).options(mode="FAILFAST", enforceSchema="false")
-    return conform_types(reader.load(path).select(*spec.columns), spec)
+    return conform_types(reader.load(path, file_format).select(*spec.columns), spec)
 
 
 def save_typed(rows: DataFrame, path: str, file_format: str, **options: str) -> None:

@@ -21,9 +21,11 @@ from pyspark.sql.types import StructType
 from keyloom.operators.joins import lookup
 from keyloom.operators.relational import literal_rows
 from keyloom.session import run_together
-from keyloom.sources.files import SharedPath
+from keyloom.sources.files import SharedPath, list_files
 from keyloom.sources.scratch import unused_path
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 
 class Warehouse:
     """The tables under ``root`` as last committed, plus the changes made through this object.
@@ -46,7 +48,8 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """An empty warehouse, refusing a folder that already exists."""
         warehouse = cls(spark, root)
-        SharedPath(spark, warehouse.root).make_new_folder()
+        if SharedPath(spark, warehouse.root).exists():
+            raise FileExistsError(f"{warehouse.root} already exists")
         return warehouse
 
     @property
@@ -62,6 +65,11 @@ class Warehouse:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         return self._read_paths(name, self._paths(name))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def create_table(self, name: str, schema: StructType, *, exist_ok: bool = False) -> None:
         """Declare an empty table."""
         if not (exist_ok and name in self._tables):
@@ -112,8 +120,19 @@ class Warehouse:
         self._set_paths(name, [*untouched, self._write_files(name, survivors)])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered into files of even size."""
-        self.replace(name, self.read(name).hint("rebalance"))
+        """Merge the small files that many appends leave in a table. Its large files stay as they are."""
+        folders = [f"{self.root}/{path}" for path in self._paths(name)]
+        sizes = dict(list_files(self.spark, folders).select("path", "length").collect()) if folders else {}
+        small = sorted(_relative(file) for file, size in sizes.items() if size < SMALL_FILE_BYTES)
+        if len(small) > 1:
+            merged = self._write_files(name, self._read_paths(name, small).hint("rebalance"))
+            self._set_paths(name, [*sorted(set(map(_relative, sizes)) - set(small)), merged])
+
+    def unused_files(self) -> list[str]:
+        """The data files that no table lists any more. They can be expired while no job uses the folder."""
+        used = {path for name in self._tables for path in self._paths(name)}
+        files = [file for (file,) in list_files(self.spark, [self.root]).select("path").collect()]
+        return sorted(f for f in files if used.isdisjoint([_relative(f), _relative(f).rpartition("/")[0]]))
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes so far in one step, along with ``notes`` for the next run."""

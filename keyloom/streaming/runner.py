@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keyloom.sources.scratch import scratch_scope
 from keyloom.sources.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 25
+
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress in ``output`` and goes on from there the next time.
@@ -41,6 +43,9 @@ def commit_each_batch(
             return
         with scratch_scope():
             apply(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in warehouse.tables:
+                warehouse.compact(table)
         warehouse.commit(last_batch=number)
 
     if "last_batch" not in warehouse.notes:

@@ -2,12 +2,17 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from keyloom.session import build_session
 from tests import datasets
 from tests.support import LIKE_A_CLUSTER, settings
 
+# Every example runs Spark jobs, so there are few of them and no time limit.
+hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, database=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

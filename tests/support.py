@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,12 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(result):
+    """The share of the result that its busiest task produces."""
+    sizes = Counter(row.task for row in result.select("*", F.spark_partition_id().alias("task")).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -58,5 +58,5 @@ def least_covering(
     )
     distinct_points = materialize(without_nulls(points, [*on, "point"]).select(*on, "point").distinct())
     probes = by_size(distinct_points).withColumn("_start", block_start(point))
-    met = lookup(probes, materialize(blocks), [*on, "_size", "_start"], "inner")
+    met = lookup(probes, materialize(blocks), [*on, "_size", "_start"], "inner", exploded=True)
     return met.where(~is_direct | point.between(low, high)).groupBy(*on, "point").agg(F.min("value").alias("value"))

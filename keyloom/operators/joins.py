@@ -26,6 +26,7 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
@@ -34,8 +35,9 @@ def lookup(
 
     A table within the broadcast threshold of the session is broadcast. Otherwise, unless ``rows`` is as small,
     its keys are probed right away, and the rows of each hot key are dealt out over several tasks that each get
-    a copy of its table row. When ``rows`` is costly to compute, pass the stored table that its keys come
-    from as ``keys_from``, and that is probed instead.
+    a copy of its table row. When ``rows`` is costly to compute, pass the stored table that its keys come from
+    as ``keys_from``, and that is probed instead. Say ``exploded`` if ``rows`` comes from a generator: Spark's
+    size estimate overlooks the fan-out, so such rows are never taken to be small.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -43,14 +45,16 @@ def lookup(
     probed = rows if keys_from is None else keys_from
     if is_small(table):
         table = F.broadcast(table)
-    elif not is_small(probed):
-        key_hash = _key_hash(rows, table, keys)
+    elif exploded or not is_small(probed):
+        key_hash = _key_hash(rows, table, on)
         pieces = _pieces_by_hot_key(probed, key_hash)
         if pieces:
             n_pieces = _n_pieces(key_hash, pieces)
-            rows = rows.withColumn("_salt", F.pmod(scatter(rows, keys), n_pieces))
+            rows = rows.withColumn("_salt", F.pmod(scatter(rows, on), n_pieces))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
             keys.append("_salt")
+        if exploded:
+            table = table.hint("merge")
     aliases = {key: f"_table_{key}" for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(alias)) if null_safe else F.col(key) == F.col(alias)
@@ -109,11 +113,11 @@ def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _pieces_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key that would fill over half a task, into how many pieces to cut it."""
+    """For each key that would fill over a quarter of a task, into how many pieces to cut it."""
     sightings = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0).rollup("key").count()
     heaviest = dict(sightings.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
     n_sampled = heaviest.pop(None, 0)
-    piece = max(n_sampled / shuffle_partitions(rows.sparkSession) / 2, _MIN_SIGHTINGS)
+    piece = max(n_sampled / shuffle_partitions(rows.sparkSession) / 4, _MIN_SIGHTINGS)
     return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > piece}
 
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from keyloom.operators.joins import lookup, rows_matching
 from keyloom.operators.ordering import number_rows
 from keyloom.operators.relational import distinct_rows, except_distinct, without_nulls
-from keyloom.session import run_together
 from keyloom.sources.scratch import materialize
 
 
@@ -45,14 +44,20 @@ def assign_ids(rows: DataFrame, columns: Sequence[str], id_column: str) -> DataF
     return attach_ids(rows, row_number_keys(rows, columns, id_column), columns)
 
 
-def extend_ids(known: DataFrame, delivery: DataFrame, columns: Sequence[str], id_column: str) -> ExtendedIds:
-    """Number the delivered tuples that ``known`` lacks on from its highest id; known ones keep theirs."""
-    known = known.select(*columns, id_column)
-    reused, highest = run_together(
-        known.sparkSession,
-        lambda: materialize(rows_matching(known, delivery, columns)),
-        lambda: known.agg(F.greatest(F.max(id_column), F.lit(0))).first()[0],
-    )
+def highest_id(table: DataFrame, id_column: str) -> int:
+    """The highest id handed out so far; 0 if there is none but the negative one of a stand-in row."""
+    return table.agg(F.greatest(F.max(id_column), F.lit(0))).first()[0]
+
+
+def extend_ids(
+    known: DataFrame, delivery: DataFrame, columns: Sequence[str], id_column: str, highest: int | None = None
+) -> ExtendedIds:
+    """Number the delivered tuples that ``known`` lacks on from its highest id; known ones keep theirs.
+
+    Pass ``highest`` if ``known`` has already been narrowed to the rows that the delivery can match.
+    """
+    highest = highest_id(known, id_column) if highest is None else highest
+    reused = materialize(rows_matching(known.select(*columns, id_column), delivery, columns))
     unseen = except_distinct(delivery.select(*columns), reused.select(*columns))
     added = number_rows(unseen, columns, id_column, start=highest + 1)
     return ExtendedIds(reused.unionByName(added), added, highest)

@@ -24,13 +24,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     """
     sides = stack_labelled({"left": left.select(*on), "right": right.select(*on)}, "_side")
     bands = {f"_{side}_bands": F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in ("left", "right")}
-    large = F.col("_left_bands") * F.col("_right_bands") > 1
-    grids = materialize(sides.groupBy(*on).agg(*named(bands)).where(large))
+    grids = materialize(sides.groupBy(*on).agg(*named(bands)).where(F.greatest(*bands) > 1))
     if grids.isEmpty():
         return left.join(right, list(on))
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.coalesce(f"_{side}_bands", F.lit(1)) for side in (own, other))
+        n_own, n_other = (F.greatest(f"_{side}_bands", F.lit(1)) for side in (own, other))
         return (
             lookup(rows.withColumn("_draw", scatter(rows, on)), grids, on)
             .withColumn(f"_{own}_band", F.pmod("_draw", n_own))

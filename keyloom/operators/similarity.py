@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.bits import character_bits, count_only_in
-from keyloom.operators.joins import is_small, lookup
+from keyloom.operators.joins import lookup
 from keyloom.operators.relational import constant, count_by, distinct_rows, named, union_all, without_nulls
 from keyloom.session import shuffle_partitions
 from keyloom.sources.scratch import materialize
@@ -55,7 +55,7 @@ def near_duplicates(
 
 
 def _texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    texts = distinct_rows(without_nulls(rows, [*block, text]), [*block, text]).withColumnRenamed(text, "_text")
+    texts = distinct_rows(without_nulls(rows, [text, *block]), [text, *block]).withColumnRenamed(text, "_text")
     spread = texts.repartition(shuffle_partitions(rows.sparkSession))
     return materialize(spread.withColumn("_letters", character_bits("_text")))
 
@@ -76,7 +76,7 @@ def _search(
         if crowded.isEmpty():
             return union_all([*found, _compare(seekers, filed, block, max_edits)])
         found.append(_compare(seekers, lookup(filed, crowded, ["_bucket"], "anti"), block, max_edits))
-        seekers = materialize(lookup(seekers, crowded, ["_bucket"], "semi").distinct())
+        seekers = materialize(lookup(seekers, crowded, ["_bucket"], "semi", exploded=True).distinct())
         filed = lookup(filed, crowded, ["_bucket"], "semi")
 
 
@@ -113,10 +113,8 @@ def _cut(entries: DataFrame, max_edits: int, *, shifted: bool) -> DataFrame:
 
 def _compare(seekers: DataFrame, filed: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     described = {"match": F.col("_text"), "_match_letters": F.col("_letters"), "_match_block": F.struct(*block)}
-    candidates = filed.select("_bucket", *named(described))
-    # Size estimates overlook the fan-out of the seekers, so Spark must not be left to broadcast them.
-    candidates = candidates if is_small(candidates) else candidates.hint("merge")
-    met = lookup(seekers.select("_bucket", "_text", "_letters", *block), candidates, ["_bucket"], "inner")
+    seekers, filed = seekers.select("_bucket", "_text", "_letters", *block), filed.select("_bucket", *named(described))
+    met = lookup(seekers, filed, ["_bucket"], "inner", exploded=True)
     # Each character that only one of the texts has costs an edit, which rules most pairs out at once.
     own, other = F.col("_letters"), F.col("_match_letters")
     hopeful = F.greatest(count_only_in(own, other), count_only_in(other, own)) <= max_edits

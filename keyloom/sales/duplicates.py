@@ -69,7 +69,7 @@ def linked_ids(cards: DataFrame, min_agreements: int = 3) -> DataFrame:
 
     groups = signed.groupBy(*signature).agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("most"))
     shared = materialize(groups.where(F.col("least") < F.col("most")).drop("most"))
-    links = lookup(signed, shared, signature, "inner").select("customer_id", "least")
+    links = lookup(signed, shared, signature, "inner", exploded=True).select("customer_id", "least")
     return connected_components(links).toDF("customer_id", "person_id", "n_ids")
 
 

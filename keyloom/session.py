@@ -10,10 +10,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster.
+# Results never depend on these settings, and no job changes a setting of the session it is given.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of a stream grows with its feed, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The JVM does not compile larger methods, which the checks of a very wide table could produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that loop or stream plan the same stages many times; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs more than planning the wide audits.

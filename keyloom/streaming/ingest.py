@@ -1,7 +1,7 @@
 """Streams that bring sales and cards into stored tables.
 
 Each function takes streaming DataFrames from any replayable source, an output folder, and the interval
-``every`` of ``keyloom.streaming.runner.start``.
+``every`` of ``keyloom.streaming.runner.commit_each_batch``.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators.relational import literal_rows
@@ -17,7 +18,7 @@ from keyloom.sales.model import ADDRESSES, CROSSWALK, CUSTOMERS, PRODUCTS, SALES
 from keyloom.sources.exports import Export, read_lines
 from keyloom.sources.warehouse import Warehouse
 from keyloom.spec import TableSpec
-from keyloom.streaming.runner import commit_each_batch, start
+from keyloom.streaming.runner import commit_each_batch
 
 MESSAGES = TableSpec("messages", SALES_FEED.pick("changed_at", *STAGED_SALES.columns))
 
@@ -33,13 +34,17 @@ def start_import(
 
 
 def start_deduplication(sales: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct sales message once to the table ``<output>/messages.parquet``.
+    """Append each distinct sales message once to the table ``messages``.
 
-    A message may be sent again after any time, so there is no watermark and the state grows with the
-    messages. Use the RocksDB state store for a large feed.
+    A message may be sent again after any time, so there is no watermark and the state grows with the messages.
     """
-    writer = sales.select(*MESSAGES.columns).dropDuplicates().writeStream
-    return start(writer.format("parquet").option("path", f"{output}/{MESSAGES.name}.parquet"), output, every)
+    warehouse = Warehouse(sales.sparkSession, output)
+    warehouse.create_table(MESSAGES.name, MESSAGES.schema, exist_ok=True)
+    # An aggregate folds copies before the shuffle, where dropDuplicates would send them all to one task.
+    # The timestamp is that of the micro-batch, also on a replay, so it tells whether an earlier one saw the message.
+    sightings = sales.withColumn("batch", F.current_timestamp()).groupBy(*MESSAGES.columns)
+    messages = sightings.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new")
+    return commit_each_batch(messages, warehouse, partial(warehouse.append, MESSAGES.name), every, "update")
 
 
 def start_sales_merge(sales: DataFrame, cards: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

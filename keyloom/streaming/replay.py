@@ -56,8 +56,7 @@ def stream_load_transactions(spark: SparkSession, data_dir: str, output: str | N
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each sales message on once, although the link delivers some several times."""
-    warehouse = _replay(spark, data_dir, [SALES_FEED], ingest.start_deduplication, output)
-    return read_table(spark, warehouse.root, ingest.MESSAGES)
+    return _replay(spark, data_dir, [SALES_FEED], ingest.start_deduplication, output).read(ingest.MESSAGES.name)
 
 
 def stream_missing_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

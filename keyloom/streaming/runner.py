@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.sources.scratch import scratch_scope
 from keyloom.sources.warehouse import Warehouse
@@ -13,16 +13,6 @@ from keyloom.sources.warehouse import Warehouse
 BATCHES_PER_COMPACTION = 25
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress in ``output`` and goes on from there the next time.
-
-    It runs a micro-batch at the interval ``every``, such as ``"1 minute"``. Without one it works through what
-    has arrived and then stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_progress").trigger(**trigger).start()
-
-
 def commit_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -32,6 +22,9 @@ def commit_each_batch(
 ) -> StreamingQuery:
     """Start a stream that lets ``apply`` change ``warehouse`` for each micro-batch, and commits.
 
+    It runs at the interval ``every``, such as ``"1 minute"``. Without one it works through what has arrived and
+    then stops. Its progress is kept in the warehouse folder, and the next start goes on from there.
+
     After a stop Spark delivers the last batch again unless it was acknowledged. The commit records the number
     of the batch along with its changes, so a batch that did take effect is recognized and skipped.
     """
@@ -50,4 +43,10 @@ def commit_each_batch(
 
     if "last_batch" not in warehouse.notes:
         warehouse.commit(last_batch=-1)
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), warehouse.root, every)
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{warehouse.root}/_progress")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )

@@ -1,12 +1,13 @@
 """Every job with a fixed result equals its SQL statement: on sample data, on messy data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from keyloom.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, settings
 
 
 def statement_of(name):
@@ -24,16 +25,19 @@ def test_only_jobs_with_open_results_lack_a_statement():
     assert set(JOBS) - set(STATED) == estimates | heuristics | with_open_ids
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, statement_of(name))
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The comparisons of all selected jobs, run a few at a time because small jobs mostly wait."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_data_without_broadcasts(spark, messy_dir, like_a_cluster, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, statement_of(name))
+    with settings(spark, LIKE_A_CLUSTER if request.param == "messy_dir" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, statement_of(name))
+def test_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from keyloom.operators.validation import require_valid
 from keyloom.sales import merge
 from keyloom.sales.model import ADDRESS_KEY, ADDRESSES, CROSSWALK, CUSTOMERS, PRODUCT_ATTRIBUTES, PRODUCTS, SALES_FEED
-from keyloom.sources.tables import read_table
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming import ingest, monitors, replay, replay_sql, runner
 from tests.datasets import card, message, sale
@@ -19,6 +18,7 @@ from tests.support import assert_matches_sql, bag, by_first, frame
 # Per job: its statement, the function that starts its stream, and any surrogate id with the tuple it stands for.
 STREAMS = {
     replay.stream_load_transactions: (replay_sql.STREAM_LOAD_TRANSACTIONS, ingest.start_import, ()),
+    replay.stream_dedup_transactions: (replay_sql.STREAM_DEDUP_TRANSACTIONS, ingest.start_deduplication, ()),
     replay.stream_missing_audit: (replay_sql.STREAM_MISSING_AUDIT, monitors.start_missing_audit, ()),
     replay.stream_orphan_sales: (replay_sql.STREAM_ORPHAN_SALES, monitors.start_orphan_watch, ()),
     replay.stream_dependency_breaks: (replay_sql.STREAM_DEPENDENCY_BREAKS, monitors.start_dependency_watch, ()),
@@ -93,7 +93,7 @@ def test_deduplication_survives_a_batch_that_was_never_acknowledged(spark, inbox
         acknowledgement.unlink()
     deliver(message(3, sale(1), received=9999), message(4, sale(None)), message(5, sale(1, brand="")))
     ingest.start_deduplication(stream, output).awaitTermination()
-    messages = read_table(spark, output, ingest.MESSAGES).select("transaction_id", "brand")
+    messages = Warehouse(spark, output).read("messages").select("transaction_id", "brand")
     assert bag(messages) == bag([(1, "Velo"), (None, "Velo"), (1, "")])
 
 

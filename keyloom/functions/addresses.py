@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyloom.functions.text import empty_to_null
+from keyloom.functions.text import empty_to_null, single_spaced
 
 MAX_HOUSE_NUMBER = 999_999
 
@@ -18,7 +18,7 @@ def address_parts(address: Column | str) -> dict[str, Column]:
 
     Runs of spaces count as one, ``extra`` is whatever follows the first comma, and an absent part is null.
     """
-    text = F.regexp_replace(address, " {2,}", " ")
+    text = single_spaced(address)
     head = F.trim(F.substring_index(text, ",", 1))
     return {
         "house_number": F.regexp_extract(head, _HOUSE, 1).try_cast("int"),

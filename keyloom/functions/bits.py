@@ -13,6 +13,11 @@ def single_bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(WORD_BITS - 1).cast("int"))
 
 
+def set_places(bits: Column) -> Column:
+    """The places of the bits that are set, in ascending order."""
+    return F.filter(F.sequence(F.lit(0), F.lit(WORD_BITS - 1)), lambda place: F.getbit(bits, place) == 1)
+
+
 def character_bits(text: Column | str) -> Column:
     """One bit for each character in the text. An edit sets at most one bit and clears at most one."""
     nothing = F.lit(0).cast("bigint")

@@ -45,7 +45,12 @@ def is_spaces(field: StructField) -> Column:
 
 def is_token(field: StructField, tokens: Sequence[str]) -> Column:
     """Text that stands for a gap, such as ``n/a``, in any case and with any spaces around it."""
-    return _only_for_text(field, fold(field.name).isin([token.lower() for token in tokens]))
+    if not isinstance(field.dataType, StringType):
+        return F.lit(False)
+    lowered = [token.lower() for token in tokens]
+    # Lower-casing is slow and never shortens a text, so longer texts are turned away first.
+    is_short = F.length(F.trim(field.name)) <= max(map(len, lowered), default=0)
+    return F.isnotnull(field.name) & is_short & fold(field.name).isin(lowered)
 
 
 def is_too_long(field: Field, value: Column) -> Column:

@@ -11,6 +11,11 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text with each run of spaces reduced to one."""
+    return F.regexp_replace(text, " {2,}", " ")
+
+
 def empty_to_null(text: Column) -> Column:
     """Null in place of empty text."""
     return F.when(text != "", text)

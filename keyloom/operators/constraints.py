@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.faults import any_of, does_not_fit, row_faults
+from keyloom.functions.faults import any_of, does_not_fit, labels_where, row_faults
 from keyloom.operators.profiling import count_where
-from keyloom.operators.relational import total, union_all, without_nulls
+from keyloom.operators.relational import named, total, union_all, without_nulls
 from keyloom.operators.screening import records_with_bad_key
 from keyloom.spec import TableSpec
 
@@ -36,6 +36,16 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return records.groupBy(*key).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
 
 
+def explain_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each non-null key with several distinct rows: ``n_versions``, and the ``differing_columns`` among them."""
+    others = [column for column in rows.columns if column not in key]
+    # Inside a struct a null is compared like any value.
+    differs = {column: F.min(F.struct(column)) != F.max(F.struct(column)) for column in others}
+    versions = records_with_bad_key(rows, key).where("conflict")
+    compared = versions.groupBy(*key).agg(F.count("*").alias("n_versions"), *named(differs))
+    return compared.select(*key, "n_versions", labels_where({c: F.col(c) for c in others}).alias("differing_columns"))
+
+
 def duplicate_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each row that occurs more than once in full, with ``n_copies``.
 

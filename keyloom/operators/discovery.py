@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions.bits import WORD_BITS, single_bit
 from keyloom.functions.faults import is_missing
-from keyloom.operators.dependencies import Dependency, collect_scores, count_projections, weigh_tuples
+from keyloom.operators.dependencies import Dependency, collect_scores, count_projections, weigh_equally, weigh_tuples
 from keyloom.operators.relational import constant, count_by, literal_rows, total, union_all
 from keyloom.operators.sketches import estimate_distinct_tuples
 from keyloom.sources.scratch import materialize, scratch_scope
@@ -31,7 +31,8 @@ def discover_minimal_keys(rows: DataFrame, columns: Sequence[str], min_percent:
     candidates = subsets(columns)
     sizes: dict[tuple[str, ...], int] = {}
     with scratch_scope():
-        weighted, n_rows = store_weighted(rows, columns)
+        weighted = materialize(weigh_equally(rows, columns))
+        n_rows = weighted.count()
 
         def is_key(n_distinct: int) -> bool:
             return n_rows > 0 and n_distinct * 100 >= min_percent * n_rows
@@ -57,7 +58,8 @@ def discover_minimal_dependencies(rows: DataFrame, columns: Sequence[str], max_p
     candidates = [Dependency(left, right) for left in subsets(columns) for right in columns if right not in left]
     excess: dict[Dependency, int] = {}
     with scratch_scope():
-        weighted, n_rows = store_weighted(rows, columns)
+        weighted = materialize(weigh_tuples(rows, columns))
+        (n_rows,) = weighted.agg(total("_weight")).first()
 
         def test(batch: Sequence[Dependency]) -> list[bool]:
             excess.update({claim: row.n_excess_rows for claim, row in collect_scores(weighted, batch).items()})
@@ -132,12 +134,6 @@ def subsets(columns: Sequence[str], max_size: int | None = None) -> list[tuple[s
     return [subset for size in range(1, (max_size or len(columns)) + 1) for subset in combinations(columns, size)]
 
 
-def store_weighted(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """The output of ``weigh_tuples``, stored for a search that makes several passes, and the number of rows."""
-    weighted = materialize(weigh_tuples(rows, columns))
-    return weighted, weighted.agg(total("_weight")).first()[0]
-
-
 def _find_minimal(
     candidates: Iterable[Candidate],
     as_set: Callable[[Candidate], frozenset],

@@ -1,17 +1,26 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass merges every node into the neighbour with the least hash. That removes a fixed share of the nodes
-on average, so a chain of any length takes a logarithmic number of passes, each cheaper than the last.
+Each pass merges every node into the one with the least hash that it can reach within a block of edges. That
+removes at least a fixed share of the nodes on average, so a chain of any length takes a logarithmic number of
+passes, each cheaper than the last. Looking beyond direct neighbours saves the many last passes on tiny graphs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import lookup
 from keyloom.sources.scratch import materialize
 
+# With Spark's default of 10,000 rows per Arrow batch, a task holds a million edges at a time.
+_BATCHES_PER_BLOCK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another: ``component``, the least node it is connected to, and ``size``.
@@ -45,6 +54,27 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    ranked = edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
+    return _best_in_block(ranked).groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+
+
+def _best_in_block(ranked: DataFrame) -> DataFrame:
+    """Per block of edges, each ``node`` in it with an ``offer``: the best-ranked node connected to it there."""
+
+    # Nested, so that it travels to the executors by value and they need not import this package.
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(batches, _BATCHES_PER_BLOCK):
+            a, b, rank_a, rank_b = (column.combine_chunks() for column in pa.Table.from_batches(block).columns)
+            by_rank = np.argsort(np.concatenate([rank_a, rank_b]))
+            ends = pa.concat_arrays([a, b]).take(by_rank).dictionary_encode()
+            links = ends.indices.to_numpy()[np.argsort(by_rank)].reshape(2, -1)
+            best = np.arange(len(ends.dictionary))
+            while (links[0] != links[1]).any():
+                np.minimum.at(best, links.max(axis=0), links.min(axis=0))
+                while (best[best] != best).any():
+                    best = best[best]
+                links = best[links]
+            yield pa.record_batch({"node": ends.dictionary, "offer": ends.dictionary.take(best)})
+
+    node_type = ranked.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(offer, f"node {node_type}, offer {node_type}")

@@ -64,12 +64,17 @@ def lookup(
 
 
 def rows_matching(stored: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the delivery. Null matches null.
+    """The stored rows whose key occurs in the delivery. Null matches null."""
+    return lookup(stored, distinct_rows(delivery, on), on, "semi", null_safe=True)
+
+
+def narrowed_to(stored: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the ``rows_matching`` a delivery that is about to be looked up: a small table is left whole.
 
     Spark cannot broadcast the preserved side of an outer or anti join, so looking a small delivery up in a
-    huge table would shuffle the table. Narrowing the table with this first only scans it.
+    huge table would shuffle the table. Narrowing the table first only scans it.
     """
-    return lookup(stored, distinct_rows(delivery, on), on, "semi", null_safe=True)
+    return stored if is_small(stored) else rows_matching(stored, delivery, on)
 
 
 def update_from_join(

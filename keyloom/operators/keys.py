@@ -6,16 +6,17 @@ In a natural key null equals null and differs from empty text, so every tuple ge
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyloom.operators.joins import lookup, rows_matching
+from keyloom.operators.joins import lookup, narrowed_to
 from keyloom.operators.ordering import number_rows
 from keyloom.operators.relational import distinct_rows, except_distinct, without_nulls
-from keyloom.sources.scratch import materialize
+from keyloom.session import run_together
 
 
 class ExtendedIds(NamedTuple):
@@ -50,17 +51,28 @@ def highest_id(table: DataFrame, id_column: str) -> int:
 
 
 def extend_ids(
-    known: DataFrame, delivery: DataFrame, columns: Sequence[str], id_column: str, highest: int | None = None
+    known: DataFrame, delivery: DataFrame, columns: Sequence[str], id_column: str, in_use: DataFrame | None = None
 ) -> ExtendedIds:
     """Number the delivered tuples that ``known`` lacks on from its highest id; known ones keep theirs.
 
-    Pass ``highest`` if ``known`` has already been narrowed to the rows that the delivery can match.
+    If ``known`` has already been narrowed to what the delivery can match, pass all ids as ``in_use``.
     """
-    highest = highest_id(known, id_column) if highest is None else highest
-    reused = materialize(rows_matching(known.select(*columns, id_column), delivery, columns))
-    unseen = except_distinct(delivery.select(*columns), reused.select(*columns))
-    added = number_rows(unseen, columns, id_column, start=highest + 1)
-    return ExtendedIds(reused.unionByName(added), added, highest)
+    stored = narrowed_to(known.select(*columns, id_column), delivery, columns)
+    tuples = (
+        stored.unionByName(delivery.select(*columns), allowMissingColumns=True)
+        .groupBy(*columns)
+        .agg(F.min(id_column).alias(id_column), F.bool_or(F.isnull(id_column)).alias("_delivered"))
+        .where("_delivered")
+        .withColumn("_known", F.isnotnull(id_column))
+    )
+    numbered, highest = run_together(
+        known.sparkSession,
+        # The unseen tuples sort first, so their positions run from 1 without gaps.
+        partial(number_rows, tuples, ["_known", *columns], "_position"),
+        partial(highest_id, known if in_use is None else in_use, id_column),
+    )
+    ids = [*columns, F.coalesce(id_column, F.col("_position") + highest).alias(id_column)]
+    return ExtendedIds(numbered.select(*ids), numbered.where(~F.col("_known")).select(*ids), highest)
 
 
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:

@@ -29,7 +29,7 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Place the slices for ``with_neighbour``. Left to hashing, several would land in the same task."""
+    """Place the slices for a window over each. Left to hashing, several would land in the same task."""
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
 
 
@@ -73,3 +73,15 @@ def with_neighbour(sliced: DataFrame, key: str, order: str, value: Column, name:
         .withColumn(name, F.when(inside.isNull(), F.col("_outside._value")).otherwise(inside["_value"]))
         .select(*sliced.columns, name)
     )
+
+
+def fill_forward(sliced: DataFrame, column: str) -> DataFrame:
+    """Replace each null in a column of ``sort_into_slices`` with the last value before it, in whichever slice."""
+    last = F.last(column, ignorenulls=True)
+    ends = sliced.groupBy("_slice").agg(F.max_by(column, F.when(F.isnotnull(column), F.col("_place"))).alias(column))
+    # This window and the broadcast hold one row per slice, however large the table is.
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.broadcast(ends.select("_slice", last.over(earlier_slices).alias("_carried")))
+    so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = one_task_per_slice(sliced).withColumn(column, last.over(so_far)).join(carried, "_slice")
+    return filled.withColumn(column, F.coalesce(column, "_carried")).select(*sliced.columns)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from keyloom.functions.faults import any_of, is_empty, is_missing, is_spaces, is_token, labels_where
 from keyloom.functions.text import character_shape
 from keyloom.operators.relational import (
+    constant,
     count_by,
-    count_rows,
+    count_each,
     group_by_each,
     most_frequent,
     named,
@@ -136,8 +137,5 @@ def profile_drift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -
 
 def reconcile_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
     """Per table, ``n_rows`` against ``n_expected``, and ``ok`` if they agree."""
-    counts = {
-        name: count_rows(rows).withColumn("n_expected", F.lit(expected[name]).cast("bigint"))
-        for name, rows in tables.items()
-    }
-    return stack_labelled(counts).withColumn("ok", F.col("n_rows") == F.col("n_expected"))
+    n_expected = constant(dict(expected), "map<string, bigint>")[F.col("table_name")]
+    return count_each(tables).withColumns({"n_expected": n_expected, "ok": F.col("n_rows") == n_expected})

@@ -82,6 +82,12 @@ def count_rows(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"))
 
 
+def count_each(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``n_rows`` of every frame, all counted in one stage."""
+    marks = stack_labelled({name: rows.select(F.lit(1).alias("_one")) for name, rows in frames.items()})
+    return group_by_each(marks, "table_name", frames).agg(F.count("_one").alias("n_rows"))
+
+
 def count_distinct(rows: DataFrame, column: str) -> DataFrame:
     """One row with ``n_distinct``, the exact number of distinct non-null values."""
     return rows.agg(F.count_distinct(column).alias("n_distinct"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.faults import any_of, is_missing
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import count_by, without_nulls
+from keyloom.operators.relational import count_by, most_frequent, named, without_nulls
 from keyloom.sources.scratch import materialize
 
 
@@ -31,6 +31,24 @@ def majority_tuples(rows: DataFrame, key: Sequence[str], columns: Sequence[str])
     )
 
 
+def consensus(rows: DataFrame, key: Sequence[str], parts: Sequence[Sequence[str]]) -> DataFrame:
+    """One row per key, put together from the most common complete tuple of each part; ties go to the least.
+
+    The columns of a part win together, and are null if no row has all of them. ``n_rows`` counts the voters.
+    """
+    columns = [column for part in parts for column in part]
+    votes = rows.groupingSets([[*key, *part] for part in parts], *key, *columns).agg(F.count("*").alias("_n"))
+
+    def winner(part: Sequence[str]) -> Column:
+        # The votes on other parts hold null in these columns, and so are passed over like incomplete ones.
+        complete = ~any_of(is_missing(rows.schema[column]) for column in part)
+        return most_frequent(F.when(complete, F.struct(*part)), "_n")
+
+    winners = {f"_part{number}": winner(part) for number, part in enumerate(parts)}
+    n_rows = (F.sum("_n") / len(parts)).cast("bigint").alias("n_rows")
+    return votes.groupBy(*key).agg(n_rows, *named(winners)).select(*key, "n_rows", *[f"{w}.*" for w in winners])
+
+
 def apply_corrections(
     rows: DataFrame, corrections: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

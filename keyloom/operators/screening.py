@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.faults import any_of, labels_where, row_faults
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import count_by, union_all
+from keyloom.operators.relational import count_by, union_all, without_nulls
 from keyloom.sources.scratch import materialize
 from keyloom.spec import TableSpec
 
@@ -23,6 +23,11 @@ def distinct_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return union_all(_sort_out(rows, key, F.lit(False)))
 
 
+def unambiguous_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each non-null key that has exactly one distinct row."""
+    return distinct_records(without_nulls(rows, key), key).where(~F.col("conflict")).select(*rows.columns)
+
+
 def records_with_bad_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of ``distinct_records`` whose key is repeated or null."""
     return _sort_out(rows, key, F.lit(False))[1]
@@ -39,9 +44,15 @@ def screen_records(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return plain.withColumn("reasons", F.lit("")).union(suspects.withColumn("reasons", reasons)).drop("conflict")
 
 
-def screen_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every row with ``reasons``, judged on its own. For feeds, in which a key may rightly come again."""
-    return rows.withColumn("reasons", labels_where(row_faults(spec)))
+def sound_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows without a fault of their own. For feeds, in which a key may rightly come again."""
+    return rows.where(~any_of(row_faults(spec).values()))
+
+
+def rejected_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """All but the ``sound_rows``, each with its ``reasons``."""
+    faults = row_faults(spec)
+    return rows.where(any_of(faults.values())).withColumn("reasons", labels_where(faults))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

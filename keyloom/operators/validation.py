@@ -116,8 +116,12 @@ def _key_slots(tables: Mapping[str, DataFrame], rules: Sequence[_Rule]) -> dict[
 
 def _entries(rows: DataFrame, rules: Sequence[_Rule], slots: Mapping[str, str]) -> DataFrame:
     """A short key is padded with zeros. A fault is entered with a null key, which counts as a violation."""
-    applying = [F.lit(n) if rule.fault is None else F.when(rule.fault, n) for n, rule in enumerate(rules)]
-    entries = rows.withColumn("_rule", F.explode(F.array(*applying))).where(F.isnotnull("_rule"))
+    applying = constant([n for n, rule in enumerate(rules) if rule.fault is None], "array<int>")
+    faults = {n: rule.fault for n, rule in enumerate(rules) if rule.fault is not None}
+    if faults:
+        with_broken = F.concat(applying, F.array(*[F.when(fault, n) for n, fault in faults.items()]))
+        applying = F.when(any_of(faults.values()), with_broken).otherwise(applying)
+    entries = rows.withColumn("_rule", F.explode_outer(applying)).where(F.isnotnull("_rule"))
     choices: dict[str, list[Column]] = {slot: [] for slot in slots}
     for n, rule in enumerate(rules):
         if rule.fault is None:

@@ -3,27 +3,37 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from keyloom.operators import constraints, profiling
+from keyloom.operators.gaps import find_gaps
+from keyloom.operators.joins import lookup
+from keyloom.operators.oddities import implausible_amounts, spelling_variants
 from keyloom.operators.relational import count_by, except_distinct, named, project_literal, recode_boolean
-from keyloom.operators.screening import rejected, screen_records
+from keyloom.operators.screening import rejected, screen_records, sound_rows
 from keyloom.operators.validation import validate_model
+from keyloom.operators.versions import latest_versions
 from keyloom.plans.inputs import for_both_tables, read_cards, read_sales
 from keyloom.sales.model import (
+    FEED_OF,
     GAP_TOKENS,
     ID,
+    PRODUCT_KEY,
     REJECTED_CARDS,
     REJECTED_SALES,
     STAGED,
     STAGED_CARDS,
     STAGED_SALES,
+    TEXT,
     TRUE_FLAGS,
+    VERSION_ORDER,
 )
-from keyloom.sources.scratch import scratch_scope
+from keyloom.session import run_together
+from keyloom.sources.scratch import materialize, scratch_scope
 from keyloom.sources.tables import read_table
 from keyloom.sources.warehouse import Warehouse
 from keyloom.spec import ForeignKey, TableSpec
@@ -96,6 +106,20 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_tables(spark, data_dir, check)
 
 
+def explain_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say in which columns the rows that share an id differ, to tell a corrected record from a reused id."""
+
+    def explain(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        return constraints.explain_conflicts(rows, spec.primary_key).withColumnRenamed(*spec.primary_key, "key_value")
+
+    return for_both_tables(spark, data_dir, explain)
+
+
+def find_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of sale ids that were skipped, which point to sales that never arrived."""
+    return find_gaps(read_sales(spark, data_dir), "transaction_id")
+
+
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the buyers that would break the link from sales to customers, with their number of sales."""
     sales, cards = read_sales(spark, data_dir), read_cards(spark, data_dir)
@@ -123,6 +147,21 @@ def find_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.duplicate_rows(read_sales(spark, data_dir), STAGED_SALES.primary_key)
 
 
+def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find texts that differ from a more common one only in case and spaces, and so would get ids of their own."""
+
+    def find(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        return spelling_variants(rows, [field.name for field in spec.fields if field.type == TEXT])
+
+    return for_both_tables(spark, data_dir, find)
+
+
+def find_implausible_prices(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """List the sales whose price is not positive, or many times above or below the usual one of their variant."""
+    found = implausible_amounts(read_sales(spark, data_dir), PRODUCT_KEY, "list_price", factor)
+    return found.select("transaction_id", *PRODUCT_KEY, "list_price", F.col("usual").alias("usual_price"), "finding")
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the staged rows that the model would refuse, and list them with every reason."""
     warehouse = Warehouse.create(spark, output)
@@ -139,6 +178,23 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output: str | None = Non
     return listing
 
 
+def follow_up_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each refused staged row whether a sound version of it has since been delivered.
+
+    ``corrected_by`` and ``corrected_at`` name the latest one. Where they are null, the source has yet to act.
+    """
+
+    def follow_up(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        key = spec.primary_key
+        refused = materialize(rejected(screen_records(rows, spec)).select(*key, "reasons"))
+        sound = sound_rows(read_table(spark, data_dir, FEED_OF[spec]), spec).select(*key, *VERSION_ORDER)
+        followed = lookup(refused, latest_versions(sound, key, VERSION_ORDER), key)
+        return followed.toDF("record_id", "reasons", "corrected_at", "corrected_by")
+
+    return for_both_tables(spark, data_dir, follow_up)
+
+
 def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all primary and foreign keys of an existing model of orders and line items in one run."""
-    return validate_model({spec.name: read_table(spark, data_dir, spec) for spec in ORDER_MODEL}, ORDER_MODEL)
+    tables = run_together(spark, *[partial(read_table, spark, data_dir, spec) for spec in ORDER_MODEL])
+    return validate_model({spec.name: rows for spec, rows in zip(ORDER_MODEL, tables)}, ORDER_MODEL)

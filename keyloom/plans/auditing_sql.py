@@ -1,16 +1,21 @@
 """The audits and constraint checks in DuckDB SQL."""
 
 from keyloom.plans.inputs_sql import (
+    FEEDS,
     LENGTHS,
     OPTIONAL,
     STAGED,
+    VARIANT,
     faults,
+    faulty,
     missing,
     names,
     per_column,
     per_table,
+    same,
     screened,
     union,
+    winners,
 )
 
 
@@ -75,6 +80,20 @@ CHECK_PRIMARY_KEY = per_table(
     FROM {table} GROUP BY {key} HAVING count(*) > 1 OR {key} IS NULL"""
 )
 
+EXPLAIN_ID_CONFLICTS = per_table(
+    lambda table, key: f"""
+    SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS n_versions,
+           array_to_string({_labels({c: f"count(DISTINCT [{c}]) > 1" for c in names(STAGED[table])})}, ',')
+           AS differing_columns
+    FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
+)
+
+FIND_ID_GAPS = """
+SELECT (id + 1)::BIGINT AS first_missing, (next_id - 1)::BIGINT AS last_missing,
+       try_cast(next_id - id - 1 AS BIGINT) AS n_missing
+FROM (SELECT transaction_id::HUGEINT AS id, lead(id) OVER (ORDER BY id) AS next_id FROM transaction_orig)
+WHERE next_id > id + 1"""
+
 CHECK_FOREIGN_KEY = """
 SELECT customer_id, count(*) AS n_rows FROM transaction_orig ANTI JOIN customer_orig USING (customer_id)
 WHERE customer_id IS NOT NULL GROUP BY customer_id"""
@@ -85,6 +104,29 @@ ANTI JOIN customer_orig c ON s.customer_id IS NOT DISTINCT FROM c.customer_id GR
 
 FIND_DUPLICATE_ROWS = "SELECT *, count(*) AS n_copies FROM transaction_orig GROUP BY ALL HAVING count(*) > 1"
 
+FIND_SPELLING_VARIANTS = union(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, spelling, n_rows,
+               first(spelling) OVER (PARTITION BY lower(trim(regexp_replace(spelling, ' +', ' ', 'g'), ' '))
+                                     ORDER BY n_rows DESC, spelling) AS usual_spelling
+        FROM (SELECT {column} AS spelling, count(*) AS n_rows FROM {table} GROUP BY ALL)
+        QUALIFY spelling <> usual_spelling"""
+    for table, columns in STAGED.items()
+    for column in names(columns)
+    if column in LENGTHS
+)
+
+FIND_IMPLAUSIBLE_PRICES = f"""
+WITH usual AS (
+    SELECT {VARIANT}, list_price AS usual_price FROM transaction_orig WHERE list_price > 0
+    GROUP BY {VARIANT}, list_price
+    QUALIFY row_number() OVER (PARTITION BY {VARIANT} ORDER BY count(*) DESC, list_price) = 1)
+SELECT s.*, usual_price,
+       CASE WHEN list_price <= 0 THEN 'not_positive' WHEN list_price >= usual_price * 10 THEN 'too_high'
+            WHEN list_price * 10 <= usual_price THEN 'too_low' END AS finding
+FROM (SELECT transaction_id, {VARIANT}, list_price FROM transaction_orig) s
+LEFT JOIN usual u ON {same("s", "u", VARIANT)}
+WHERE finding IS NOT NULL"""
+
 QUARANTINE_ROWS = per_table(
     lambda table, key: f"""
     SELECT '{table}' AS table_name, {key} AS record_id, n_copies,
@@ -92,6 +134,14 @@ QUARANTINE_ROWS = per_table(
     FROM {screened(table, STAGED[table])} WHERE refused"""
 )
 
+FOLLOW_UP_QUARANTINE = per_table(
+    lambda table, key: f"""
+    SELECT table_name, record_id, reasons, changed_at AS corrected_at, feed_id AS corrected_by
+    FROM ({QUARANTINE_ROWS})
+    LEFT JOIN {winners(FEEDS[table], key, f"NOT {faulty(STAGED[table])}")} ON {key} = record_id
+    WHERE table_name = '{table}'"""
+)
+
 _PRIMARY_KEYS = {
     "region": "r_regionkey",
     "nation": "n_nationkey",

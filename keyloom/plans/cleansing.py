@@ -57,6 +57,12 @@ def cluster_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicates.person_clusters(read_cards(spark, data_dir))
 
 
+def consolidate_duplicate_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write one best card for each person with several ids, taking every value from the majority of their cards."""
+    with scratch_scope():
+        return store_table("consolidated_cards", duplicates.consolidated_cards(read_cards(spark, data_dir)), output)
+
+
 def merge_duplicate_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Point the sales of duplicate cards to one surviving customer, keeping a crosswalk of retired ids."""
     with scratch_scope():

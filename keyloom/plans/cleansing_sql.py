@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from keyloom.plans.inputs_sql import ADDRESS, ATTRIBUTES, names, rank, union
+from keyloom.plans.inputs_sql import ADDRESS, ATTRIBUTES, CARD, names, rank, union
 
 _ASCII = "array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '')"
 
@@ -14,6 +14,14 @@ def _distance(a: str, b: str) -> str:
     return f"if(strlen({a} || {b}) = length({a} || {b}), levenshtein({a}, {b}), levenshtein({one_byte_each}))::INTEGER"
 
 
+def _vote(part: str) -> str:
+    stated = " AND ".join(f"lower(trim({column}::VARCHAR, ' ')) NOT IN ('', 'n/a')" for column in names(part))
+    return f"""
+    LEFT JOIN (SELECT person_id, {part} FROM voters WHERE {stated} GROUP BY person_id, {part}
+               QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY count(*) DESC, {part}) = 1)
+    USING (person_id)"""
+
+
 SPLIT_ADDRESS_FIELD = """
 WITH pieces AS (
     SELECT address, string_split(regexp_replace(address, ' +', ' ', 'g'), ',') AS piece, trim(piece[1], ' ') AS head,
@@ -74,6 +82,13 @@ reach AS (SELECT id, id AS reached FROM traits UNION SELECT id, there FROM reach
 SELECT *, count(*) OVER (PARTITION BY person_id) AS n_ids
 FROM (SELECT id AS customer_id, min(reached) AS person_id FROM reach GROUP BY id)"""
 
+CONSOLIDATE_DUPLICATE_CUSTOMERS = f"""
+WITH voters AS MATERIALIZED (
+    SELECT DISTINCT * FROM customer_orig JOIN ({CLUSTER_DUPLICATE_CUSTOMERS}) USING (customer_id) WHERE n_ids > 1)
+SELECT person_id, n_cards, {", ".join(names(CARD)[1:])}
+FROM (SELECT person_id, count(*) AS n_cards FROM voters GROUP BY person_id)
+{"".join(_vote(column) for column in names(CARD)[1:] if column not in names(ADDRESS))} {_vote(ADDRESS)}"""
+
 MERGE_DUPLICATE_CUSTOMERS = f"""
 SELECT transaction_id, s.customer_id AS customer_id_old, coalesce(person_id, s.customer_id) AS customer_id, list_price
 FROM transaction_orig s LEFT JOIN ({CLUSTER_DUPLICATE_CUSTOMERS}) USING (customer_id)"""

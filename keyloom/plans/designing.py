@@ -84,7 +84,7 @@ def score_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every ordered pair of card columns for how nearly the first determines the second."""
     columns = [column for column in STAGED_CARDS.columns if column not in STAGED_CARDS.primary_key]
     claims = [dependencies.Dependency((left,), right) for left, right in permutations(columns, 2)]
-    weighted = dependencies.weigh_tuples(read_cards(spark, data_dir).distinct(), columns)
+    weighted = dependencies.weigh_equally(read_cards(spark, data_dir).distinct(), columns)
     return dependencies.score_dependencies(weighted, claims)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.operators.relational import stack_labelled
 from keyloom.sales.model import STAGED, STAGED_CARDS, STAGED_SALES
 from keyloom.session import run_together
-from keyloom.sources.exports import Export, unpack_exports
+from keyloom.sources.exports import Export, read_lines, unpack_exports
 from keyloom.sources.files import SharedPath
 from keyloom.sources.scratch import scratch_folder
 from keyloom.sources.tables import read_table
@@ -35,6 +35,14 @@ def for_both_tables(
     return stack_labelled({spec.name: found for spec, found in zip(STAGED, findings)})
 
 
+def read_export_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+    """``file_name`` and ``line`` of one kind of export, from its subfolder of text files or its table of lines."""
+    folder = f"{data_dir}/{export.name}"
+    if SharedPath(spark, folder).exists():
+        return read_lines(spark.read, folder, export.line_end)
+    return read_table(spark, data_dir, export.packed)
+
+
 def land_exports(spark: SparkSession, data_dir: str, exports: Sequence[Export]) -> str:
     """A folder with one subfolder of text files per kind of export.
 

@@ -19,6 +19,7 @@ CARD = (
     f"deceased_indicator, owns_car, {ADDRESS}, property_valuation"
 )
 STAGED = {"transaction_orig": SALE, "customer_orig": CARD}
+FEEDS = {"transaction_orig": "transaction_feed", "customer_orig": "customer_feed"}
 
 OPTIONAL = f"{ATTRIBUTES}, standard_cost, last_name, dob, job_title, job_industry_category".split(", ")
 # Every text column with its declared length.

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from keyloom.operators.declarations import suggest_types
 from keyloom.operators.relational import stack_labelled
-from keyloom.plans.inputs import land_exports, read_cards, read_sales
+from keyloom.plans.inputs import land_exports, read_cards, read_export_lines, read_sales
 from keyloom.sales import publish
 from keyloom.sales.model import CARDS_EXPORT, EXPORTS, ID, MONEY, SALES_EXPORT, SALES_FEED, STAGED_CARDS, TEXT
 from keyloom.sources import catalog
-from keyloom.sources.exports import Export, parse_lines
+from keyloom.sources.exports import Export, parse_lines, raw_fields
 from keyloom.sources.scratch import scratch_scope, unused_path
 from keyloom.sources.tables import load_typed, read_table, save_typed
 from keyloom.sources.warehouse import Warehouse
@@ -53,7 +54,7 @@ def load_staging(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def list_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender which export lines cannot be read, why, and in which column."""
-    parsed = {export.name: parse_lines(read_table(spark, data_dir, export.packed), export.spec) for export in EXPORTS}
+    parsed = {export.name: parse_lines(read_export_lines(spark, data_dir, export), export.spec) for export in EXPORTS}
     faults = {
         name: lines.where(F.isnotnull("reason")).select("file_name", "line", "reason", "column_name")
         for name, lines in parsed.items()
@@ -61,6 +62,12 @@ def list_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(faults, "source_table")
 
 
+def suggest_column_types(spark: SparkSession, data_dir: str, min_percent: int = 99) -> DataFrame:
+    """Suggest a type for each column of the exports from their raw text, as a start for declaring the tables."""
+    fields = {export.name: raw_fields(read_export_lines(spark, data_dir, export), export.spec) for export in EXPORTS}
+    return stack_labelled({name: suggest_types(cells, min_percent) for name, cells in fields.items()}, "source_table")
+
+
 def export_cards_as_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cards as CSV for another system, and load them back typed to show that nothing is lost."""
     path = output or unused_path(spark)

@@ -61,6 +61,30 @@ LIST_REJECTED_LINES = union(
     for export in _EXPORTS
 )
 
+_NUMERAL = "-?(0|[1-9][0-9]*)"
+_FITS = {
+    "boolean": "regexp_full_match(v, '[tT][rR][uU][eE]|[fF][aA][lL][sS][eE]')",
+    "date": f"regexp_full_match(v, '{_DAY}') AND v >= '0001' AND try_cast(v AS DATE) IS NOT NULL",
+    "int": f"regexp_full_match(v, '{_NUMERAL}') AND try_cast(v AS INTEGER) IS NOT NULL",
+    "bigint": f"regexp_full_match(v, '{_NUMERAL}') AND try_cast(v AS BIGINT) IS NOT NULL",
+    "decimal(16,2)": rf"regexp_full_match(v, '{_NUMERAL}(\.[0-9]+)?') AND try_cast(v AS DECIMAL(16, 2)) IS NOT NULL",
+    **{f"varchar({4 << power})": f"length(v) <= {4 << power}" for power in range(11)},
+}
+_OPTIONS = ", ".join(f"{{'name': '{name}', 'n': count(*) FILTER ({fits})}}" for name, fits in _FITS.items())
+SUGGEST_COLUMN_TYPES = union(
+    f"""WITH cells AS (
+            SELECT unnest({names(columns)}) AS column_name, unnest([nullif(text, '') FOR text IN texts]) AS v
+            FROM {parsed(export)} WHERE shapely AND NOT header),
+        counted AS (
+            SELECT column_name, count(v) AS n_values, count(*) - count(v) AS n_missing,
+                   max(length(v))::INTEGER AS longest, [{_OPTIONS}] AS options
+            FROM cells GROUP BY column_name)
+        SELECT '{export}' AS source_table, column_name, n_values, n_missing, longest,
+               coalesce(best.name, 'string') AS suggested_type, coalesce(n_values - best.n, 0) AS n_misfits
+        FROM (SELECT *, [o FOR o IN options IF o.n > 0 AND o.n * 100 >= n_values * 99][1] AS best FROM counted)"""
+    for export, columns in _EXPORTS.items()
+)
+
 EXPORT_CARDS_AS_CSV = f"SELECT {CARD} FROM customer_orig"
 
 CREATE_INSERT_SCAN = """

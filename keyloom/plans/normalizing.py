@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.relational import count_rows, named, stack_labelled, total, union_all
+from keyloom.operators.relational import count_each, named, total, union_all
 from keyloom.operators.screening import screen_records
 from keyloom.plans.inputs import land_exports, read_cards, read_sales
 from keyloom.sales import publish, split
@@ -33,7 +33,7 @@ def normalize_from_files(spark: SparkSession, data_dir: str, output: str | None
         warehouse = publish.normalize_files(spark, land_exports(spark, data_dir, EXPORTS), output)
     imported = [table for export in EXPORTS for table in (export.staged_table, export.rejected_table)]
     tables = [*imported, REJECTED_SALES, REJECTED_CARDS, *[spec.name for spec in MODEL]]
-    return stack_labelled({table: count_rows(warehouse.read(table)) for table in tables})
+    return count_each({table: warehouse.read(table) for table in tables})
 
 
 def normalize_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Jobs that apply later deliveries to stored tables.
+"""Jobs that look into later deliveries and apply them to stored tables.
 
-Each stores its starting tables from the staged ones unless ``output`` already has them. So a job can be run on
-the same ``output`` again and again; a delivery that was applied before changes nothing.
+A job that applies one first stores its starting tables from the staged ones, unless ``output`` already has them.
+So it can be run on the same ``output`` again and again; a delivery that was applied before changes nothing.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators.joins import narrowed_to
 from keyloom.operators.keys import attach_ids
-from keyloom.operators.relational import recode_boolean, union_all
-from keyloom.operators.versions import value_periods
-from keyloom.plans.inputs import read_cards, read_sales
+from keyloom.operators.relational import recode_boolean, stack_labelled, union_all
+from keyloom.operators.screening import unambiguous_records
+from keyloom.operators.versions import changed_values, join_as_of, latest_versions, value_periods
+from keyloom.plans.inputs import for_both_tables, read_cards, read_sales
 from keyloom.sales import flat_updates, merge, publish, split
 from keyloom.sales.model import (
     ADDRESS_KEY,
     ADDRESSES,
     CARDS_FEED,
     CROSSWALK,
+    FEED_OF,
     PRODUCT_ATTRIBUTES,
     PRODUCT_KEY,
     PRODUCTS,
@@ -28,15 +31,32 @@ from keyloom.sales.model import (
     STAGED_CARDS,
     STAGED_SALES,
     TRUE_FLAGS,
+    VERSION_ORDER,
 )
 from keyloom.sources.scratch import scratch_scope
 from keyloom.sources.tables import read_table
 from keyloom.sources.warehouse import Warehouse, store_table
+from keyloom.spec import TableSpec
 
 FLAT_SALES = "sales"
 FLAT_CARDS = "cards"
 
 
+def preview_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every staged value that the latest delivered version of its record would overwrite, before merging.
+
+    An id with conflicting staged rows has no single old value and is left to ``explain_id_conflicts``.
+    """
+
+    def preview(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        key, feed = spec.primary_key, read_table(spark, data_dir, FEED_OF[spec])
+        staged = unambiguous_records(narrowed_to(rows, feed, key), key)
+        changes = changed_values(staged, latest_versions(feed, key, VERSION_ORDER), key)
+        return changes.withColumnRenamed(*key, "record_id")
+
+    return for_both_tables(spark, data_dir, preview)
+
+
 def normalize_increment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge later sales and cards into the published model, keeping every id and all keys valid."""
     warehouse = Warehouse(spark, output)
@@ -112,6 +132,21 @@ def customer_address_history(spark: SparkSession, data_dir: str, output: str | N
         return store_table("address_history", periods, output)
 
 
+def address_at_time_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each delivered sale the address that its buyer had when it was made; the model keeps only the latest.
+
+    That is the last card version up to the ``changed_at`` of the sale, or before any, the one staged card of the
+    buyer. ``address_source`` names the table that it comes from, and is null if there is neither.
+    """
+    buyer = ["customer_id"]
+    sales = read_table(spark, data_dir, SALES_FEED).select("feed_id", "transaction_id", *buyer, "changed_at")
+    ever_since = {"changed_at": F.lit("0001-01-01").cast("timestamp_ntz"), "feed_id": F.lit(0)}
+    staged = unambiguous_records(narrowed_to(read_cards(spark, data_dir), sales, buyer), buyer).withColumns(ever_since)
+    sources = {STAGED_CARDS.name: staged, CARDS_FEED.name: read_table(spark, data_dir, CARDS_FEED)}
+    versions = {name: cards.select(*buyer, *VERSION_ORDER, *ADDRESS_KEY) for name, cards in sources.items()}
+    return join_as_of(sales, stack_labelled(versions, "address_source"), *buyer, *VERSION_ORDER)
+
+
 def _started(
     spark: SparkSession, output: str | None, table: str, first_tables: Callable[[], Mapping[str, DataFrame]]
 ) -> Warehouse:

@@ -1,6 +1,21 @@
 """The first run of each updating job in DuckDB SQL."""
 
-from keyloom.plans.inputs_sql import ACCEPTED, ADDRESS, ATTRIBUTES, CARD, SALE, VARIANT, faulty, rank, same, winners
+from keyloom.plans.inputs_sql import (
+    ACCEPTED,
+    ADDRESS,
+    ATTRIBUTES,
+    CARD,
+    FEEDS,
+    SALE,
+    STAGED,
+    VARIANT,
+    faulty,
+    names,
+    per_column,
+    rank,
+    same,
+    winners,
+)
 
 
 def _extended_ids(staged: str, feed: str, columns: str) -> str:
@@ -16,6 +31,17 @@ def _unambiguous(table: str, key: str) -> str:
         FROM (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL) QUALIFY count(*) OVER (PARTITION BY {key}) = 1)"""
 
 
+def _changes(table: str, column: str) -> str:
+    key = names(STAGED[table])[0]
+    return f"""
+    SELECT '{table}' AS table_name, {key} AS record_id, '{column}' AS column_name,
+           s.{column}::VARCHAR AS old_value, f.{column}::VARCHAR AS new_value
+    FROM {_unambiguous(table, key)} s JOIN {winners(FEEDS[table], key)} f USING ({key})
+    WHERE s.{column} IS DISTINCT FROM f.{column}"""
+
+
+PREVIEW_FEED_CHANGES = per_column(_changes)
+
 NORMALIZE_INCREMENT = f"""
 WITH {ACCEPTED},
 new_sales AS {winners("transaction_feed", "transaction_id", f"NOT {faulty(SALE)}")},
@@ -92,3 +118,12 @@ moves AS (
 SELECT customer_id, changed_at AS valid_from,
        lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS valid_to, {ADDRESS}
 FROM moves"""
+
+ADDRESS_AT_TIME_OF_SALE = f"""
+WITH versions AS (
+    SELECT *, 'customer_feed' AS address_source FROM customer_feed
+    UNION ALL BY NAME SELECT *, 'customer_orig' AS address_source FROM {_unambiguous("customer_orig", "customer_id")})
+SELECT s.feed_id, transaction_id, s.customer_id, s.changed_at, address_source, {ADDRESS}
+FROM transaction_feed s
+LEFT JOIN versions v ON v.customer_id = s.customer_id AND coalesce(v.changed_at, '-infinity') <= s.changed_at
+QUALIFY row_number() OVER (PARTITION BY s.feed_id ORDER BY v.changed_at DESC NULLS LAST, v.feed_id DESC) = 1"""

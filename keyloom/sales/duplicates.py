@@ -7,12 +7,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.faults import is_spaces, is_token
 from keyloom.functions.text import empty_to_null, fold
 from keyloom.operators.graph import connected_components
 from keyloom.operators.joins import lookup
 from keyloom.operators.pairs import tiled_join
 from keyloom.operators.relational import count_by, named, without_nulls
+from keyloom.operators.repair import consensus
 from keyloom.operators.similarity import near_duplicates
+from keyloom.sales.model import ADDRESS_KEY, GAP_TOKENS
 from keyloom.sources.scratch import materialize
 
 RETIRED_IDS = "customers_id_corr"
@@ -81,6 +84,20 @@ def person_clusters(cards: DataFrame) -> DataFrame:
     )
 
 
+def consolidated_cards(cards: DataFrame) -> DataFrame:
+    """One card for each ``person_id`` that has several ids, voted on by their ``n_cards`` distinct cards.
+
+    Each value is the one that most cards give, where blanks and ``n/a`` do not count. The four parts of an
+    address win together, so that no street is joined to the postcode of another.
+    """
+    fields = [field for field in cards.schema if field.name != "customer_id"]
+    stated = {f.name: F.when(~is_spaces(f) & ~is_token(f, GAP_TOKENS), F.col(f.name)) for f in fields}
+    persons = materialize(linked_ids(cards).select("customer_id", "person_id"))
+    voters = lookup(cards, persons, ["customer_id"], "inner").distinct().withColumns(stated)
+    parts = [*[[column] for column in stated if column not in ADDRESS_KEY], ADDRESS_KEY]
+    return consensus(voters, ["person_id"], parts).select("person_id", F.col("n_rows").alias("n_cards"), *stated)
+
+
 def merge_duplicates(cards: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
     """Keep the least id of each person: the crosswalk of retired ids, the surviving cards, and all sales.
 

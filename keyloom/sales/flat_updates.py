@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.faults import any_of, row_faults
-from keyloom.operators.joins import lookup, rows_matching
+from keyloom.operators.joins import lookup, narrowed_to
 from keyloom.operators.keys import add_placeholder_members
-from keyloom.operators.relational import recode_boolean, without_nulls
-from keyloom.operators.screening import distinct_records
+from keyloom.operators.relational import recode_boolean
+from keyloom.operators.screening import unambiguous_records
 from keyloom.operators.versions import newer_versions
 from keyloom.sales.model import PLACEHOLDER_CUSTOMER, SALES_FEED, TRUE_FLAGS, UNKNOWN_ADDRESS, VERSION_ORDER
 from keyloom.session import run_together
@@ -46,10 +46,9 @@ def upsert_records(warehouse: Warehouse, table: str, delivery: DataFrame, key: s
     """
     with scratch_scope():
         stored = warehouse.read(table).select(key, *VERSION_ORDER, "origin")
-        current = materialize(rows_matching(stored, delivery, [key]))
-        winners = newer_versions(delivery, current, [key], VERSION_ORDER)
-        origins = current.select(key, "origin").replace(_ORIGIN_AFTER_UPDATE, subset=["origin"])
-        warehouse.upsert(table, materialize(winners.join(origins, key, "left").fillna({"origin": "inserted"})), [key])
+        winners = newer_versions(delivery, stored, [key], VERSION_ORDER)
+        winners = winners.replace(_ORIGIN_AFTER_UPDATE, subset=["origin"]).fillna({"origin": "inserted"})
+        warehouse.upsert(table, materialize(winners), [key])
     warehouse.commit()
 
 
@@ -63,7 +62,7 @@ def append_sales(warehouse: Warehouse, table: str, delivery: DataFrame, customer
     outcome_columns = ["feed_id", "transaction_id", "outcome"]
     warehouse.create_table(OUTCOMES, warehouse.read(REFUSED).select(*outcome_columns).schema, exist_ok=True)
     with scratch_scope():
-        seen = rows_matching(warehouse.read(OUTCOMES).select("feed_id"), delivery, ["feed_id"])
+        seen = narrowed_to(warehouse.read(OUTCOMES).select("feed_id"), delivery, ["feed_id"])
         decided = materialize(_decide(delivery.join(seen, "feed_id", "anti"), warehouse.read(table), customers))
         inserted = F.col("outcome") == "inserted"
         parts = {table: decided.where(inserted), REFUSED: decided.where(~inserted), OUTCOMES: decided}
@@ -73,14 +72,13 @@ def append_sales(warehouse: Warehouse, table: str, delivery: DataFrame, customer
 
 
 def _unambiguous(rows: DataFrame, key: str) -> DataFrame:
-    records = distinct_records(without_nulls(rows, [key]), [key]).where(~F.col("conflict"))
     no_version = {field.name: F.lit(None).cast(field.type) for field in SALES_FEED.pick(*VERSION_ORDER)}
-    return records.select(*rows.columns).withColumns({**no_version, "origin": F.lit("kept")})
+    return unambiguous_records(rows, [key]).withColumns({**no_version, "origin": F.lit("kept")})
 
 
 def _decide(delivery: DataFrame, stored: DataFrame, customers: DataFrame) -> DataFrame:
     def present(table: DataFrame, column: str) -> DataFrame:
-        return rows_matching(table.select(column), delivery, [column]).distinct()
+        return narrowed_to(table.select(column), delivery, [column]).distinct()
 
     buyers = present(customers, "customer_id").withColumn("_has_card", F.lit(True))
     fault = F.when(any_of(row_faults(SALES_FEED).values()), "invalid").when(F.isnull("_has_card"), "unknown_customer")

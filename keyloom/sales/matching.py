@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.text import empty_to_null, fold
 from keyloom.operators.joins import lookup
 from keyloom.operators.relational import count_by, insert_values, named, without_nulls
-from keyloom.operators.screening import distinct_records
+from keyloom.operators.screening import unambiguous_records
 from keyloom.sources.scratch import materialize
 
 # Typed by hand, so a near miss or a blank means something else than a different value.
@@ -33,7 +33,7 @@ COMPARISONS = [
 
 def compare_cards(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     """The pairs whose two ids each have exactly one distinct card, with the 0-or-1 ``COMPARISONS``."""
-    records = distinct_records(without_nulls(cards, ["customer_id"]), ["customer_id"]).where(~F.col("conflict"))
+    records = unambiguous_records(cards, ["customer_id"])
     content = F.struct(*named({c: empty_to_null(fold(F.col(c).cast("string"))) for c in (*_TYPED, *_CHOSEN)}))
     clear = materialize(records.select("customer_id", content.alias("card")))
     joined = pairs

@@ -97,6 +97,7 @@ EXPORTS = (SALES_EXPORT, CARDS_EXPORT)
 _ENVELOPE = (Field("feed_id", ID), Field("received_at", TimestampNTZType()), Field("changed_at", TimestampNTZType()))
 SALES_FEED = TableSpec("transaction_feed", _ENVELOPE + STAGED_SALES.fields)
 CARDS_FEED = TableSpec("customer_feed", _ENVELOPE + STAGED_CARDS.fields)
+FEED_OF = {STAGED_SALES: SALES_FEED, STAGED_CARDS: CARDS_FEED}
 
 DIRECTORY = TableSpec(
     "address_directory",

@@ -22,17 +22,29 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The JVM does not compile larger methods, which the checks of a very wide table could produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+# These can only be given when Spark starts.
+STARTUP_SETTINGS = {
     # Jobs that loop or stream plan the same stages many times; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs more than planning the wide audits.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A scheduled job needs no open web port.
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("keyloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with those recommended settings that neither ``settings`` nor the cluster decides otherwise.
+
+    Leave ``master`` out under ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName("keyloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from keyloom.functions.faults import is_too_long
 from keyloom.functions.fields import split_fields, typed_value
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import constant, total
+from keyloom.operators.relational import constant, sort_rows, total
 from keyloom.session import run_together
 from keyloom.sources.files import list_files
 from keyloom.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ def unpack_exports(lines: DataFrame, folder: str) -> None:
     encoded = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
     column, prefix = _PARTS_PREFIX.split("=")
     parts = lines.select(F.concat(F.lit(prefix), encoded).alias(column), "line")
-    parts.write.mode("append").partitionBy(column).text(folder)
+    # Unsorted, every task might start a part file in every subfolder.
+    sort_rows(parts, [column]).write.mode("append").partitionBy(column).text(folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], line_end: str) -> DataFrame:
@@ -49,6 +50,14 @@ def is_header(spec: TableSpec) -> Column:
     return (F.octet_length("line") == len(header.encode())) & F.col("line").rlike(rf"(?iu)\A{re.escape(header)}\z")
 
 
+def raw_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """``column_name`` and the untyped ``value`` of every field, from all lines of the right shape but headers."""
+    split = lines.where(~is_header(spec)).select(split_fields(F.col("line")).alias("_texts"))
+    texts = F.when(F.array_size("_texts") == len(spec.fields), F.col("_texts"))
+    column_name = F.get(constant(spec.columns, "array<string>"), "_place").alias("column_name")
+    return split.select(F.posexplode(texts).alias("_place", "value")).select(column_name, "value")
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Every line but the headers, with its typed columns, ``reason`` and ``column_name``.
 

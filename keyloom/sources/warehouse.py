@@ -107,17 +107,19 @@ class Warehouse:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that share a key with ``rows`` and insert the others.
 
-        Keys are unique on both sides. Only files that hold a replaced row are rewritten. ``rows`` is read
-        more than once, so it should be cheap to compute.
+        Keys are unique on both sides. ``rows`` is read more than once, so it should be cheap to compute.
         """
-        untouched, survivors = self._without_keys(name, rows.select(*key))
-        merged = survivors.unionByName(self._fitted(name, rows))
-        self._set_paths(name, [*untouched, self._write_files(name, merged)])
-
-    def remove_rows(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows that match ``keys`` in all its columns, rewriting only their files."""
-        untouched, survivors = self._without_keys(name, keys)
-        self._set_paths(name, [*untouched, self._write_files(name, survivors)])
+        self.remove_rows(name, rows.select(*key), adding=rows)
+
+    def remove_rows(self, name: str, keys: DataFrame, adding: DataFrame | None = None) -> None:
+        """Take out the rows that match ``keys`` in all its columns, rewriting only the files that hold one.
+
+        The rows of ``adding`` are stored in the same write.
+        """
+        untouched, rows = self._without_keys(name, keys)
+        if adding is not None:
+            rows = rows.unionByName(self._fitted(name, adding))
+        self._set_paths(name, [*untouched, self._write_files(name, rows)])
 
     def compact(self, name: str) -> None:
         """Merge the small files that many appends leave in a table. Its large files stay as they are."""

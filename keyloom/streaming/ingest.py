@@ -58,7 +58,7 @@ def start_sales_merge(sales: DataFrame, cards: DataFrame, output: str, every: st
         warehouse.create_table(spec.name, spec.schema, exist_ok=True)
     if ADDRESSES.name not in warehouse.tables:
         warehouse.write({ADDRESSES.name: literal_rows(warehouse.spark, [UNKNOWN_ADDRESS], ADDRESSES.schema)})
-    store_buyers = partial(merge.add_placeholders, warehouse, cards=cards)
+    store_buyers = partial(merge.add_placeholders, cards=cards)
     return commit_each_batch(sales, warehouse, partial(merge.merge_sales, warehouse, store_buyers=store_buyers), every)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.faults import is_missing
-from keyloom.operators.joins import lookup, rows_matching
-from keyloom.operators.relational import count_by, named, without_nulls
+from keyloom.operators.joins import lookup, narrowed_to, rows_matching
+from keyloom.operators.relational import count_by, distinct_rows, named, without_nulls
 from keyloom.sales.model import PRODUCT_KEY, STAGED_SALES
 from keyloom.session import run_together
 from keyloom.sources.scratch import materialize
@@ -53,7 +53,7 @@ def start_dependency_watch(sales: DataFrame, output: str, every: str | None = No
         seen = materialize(batch, warehouse.spark)
         warehouse.upsert(VARIANTS, seen, PRODUCT_KEY)
         affected = rows_matching(warehouse.read(VARIANTS), seen, ["product_id"])
-        warehouse.upsert(BROKEN_IDS, materialize(_broken_ids(affected)), ["product_id"])
+        warehouse.remove_rows(BROKEN_IDS, distinct_rows(seen, ["product_id"]), adding=_broken_ids(affected))
 
     return commit_each_batch(sightings, warehouse, apply, every, "update")
 
@@ -81,18 +81,18 @@ def start_orphan_watch(
     in_time = F.isnotnull("card_at") & (F.col("card_at") <= F.col("received_at") + grace)
 
     def apply(batch: DataFrame) -> None:
-        known = rows_matching(known_cards.select(*buyer), batch, buyer).distinct()
+        known = narrowed_to(known_cards.select(*buyer), batch, buyer).distinct()
         news = materialize(lookup(batch, known, buyer, "anti"), warehouse.spark)
-        cards = without_nulls(news, ["card_at"]).select(*buyer, "card_at")
-        earlier = rows_matching(warehouse.read(FIRST_CARDS), news, buyer)
-        first_cards = materialize(earlier.union(cards).groupBy(*buyer).agg(F.min("card_at").alias("card_at")))
-        updated = rows_matching(first_cards, cards, buyer)
+        cards = without_nulls(news, ["card_at"]).select(*buyer, "card_at", F.lit(True).alias("is_new"))
+        earlier = rows_matching(warehouse.read(FIRST_CARDS), news, buyer).withColumn("is_new", F.lit(False))
+        by_buyer = earlier.union(cards).groupBy(*buyer)
+        first_cards = materialize(by_buyer.agg(F.min("card_at").alias("card_at"), F.bool_or("is_new").alias("is_new")))
+        updated = first_cards.where("is_new")
 
         def update_list() -> None:
-            listed = lookup(warehouse.read(UNCOVERED_SALES), updated, buyer, "inner")
-            warehouse.remove_rows(UNCOVERED_SALES, materialize(listed.where(in_time).select("feed_id")))
-            fresh = without_nulls(news, ["feed_id"]).select(*sale_columns)
-            warehouse.append(UNCOVERED_SALES, lookup(fresh, first_cards, buyer).where(~in_time))
+            covered = lookup(warehouse.read(UNCOVERED_SALES), updated, buyer, "inner").where(in_time)
+            fresh = lookup(without_nulls(news, ["feed_id"]).select(*sale_columns), first_cards, buyer)
+            warehouse.remove_rows(UNCOVERED_SALES, materialize(covered.select("feed_id")), adding=fresh.where(~in_time))
 
         run_together(warehouse.spark, update_list, partial(warehouse.upsert, FIRST_CARDS, updated, buyer))
 

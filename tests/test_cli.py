@@ -4,9 +4,10 @@ import pytest
 
 from keyloom import cli
 from keyloom.jobs import JOBS
+from keyloom.session import build_session
 from keyloom.sources.warehouse import Warehouse
 from tests.datasets import card, sale
-from tests.support import by_first
+from tests.support import by_first, settings
 
 
 def test_help_says_what_each_job_does(capsys):
@@ -26,3 +27,10 @@ def test_a_job_writes_its_tables_and_prints_its_result(spark, data_dir_of, outpu
     cli.main(["build_addresses", data_dir_of(customer_orig=[card(1)]), "--output", output])
     assert "1 Mill Lane" in capsys.readouterr().out
     assert Warehouse(spark, output).read("addresses").count() == 2
+
+
+def test_a_setting_of_the_cluster_wins_over_the_recommended_one(spark):
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert spark.conf.get(key) == "true"
+    with settings(spark, {key: "false"}):
+        assert build_session().conf.get(key) == "false"

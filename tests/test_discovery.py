@@ -4,10 +4,11 @@ import random
 from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.operators import discovery
-from keyloom.operators.decomposition import ProposedTable, apply_split, decompose, propose_split
-from keyloom.operators.dependencies import Dependency
+from keyloom.operators.decomposition import ProposedTable, apply_split, decompose, describe_split, propose_split
+from keyloom.operators.dependencies import Dependency, bound_excess, collect_scores, weigh_tuples
 from keyloom.operators.joins import lookup
 from keyloom.plans import designing, designing_sql
 from tests.support import assert_matches_sql, bag, frame, run_sql
@@ -50,6 +51,30 @@ def test_the_split_is_lossless_and_its_keys_hold(orders, proposal):
     rejoined = reduce(lambda rows, step: lookup(rows, step[1], step[0].key, null_safe=True), steps, contents[0])
     assert bag(rejoined.select(*orders.columns)) + bag(exceptions) == bag(orders.distinct())
     assert exceptions.count() == 9
+    described = [row.n_rows for row in describe_split(orders, proposal, "orders").collect()]
+    assert described == [table.count() for table in [*contents, exceptions]]
+
+
+def test_the_bound_never_exceeds_the_excess_and_finds_much_of_it(orders):
+    determinants = discovery.subsets(["town", "item", "size"], 2)
+    claims = [Dependency(left, right) for left in determinants for right in orders.columns if right not in left]
+    exact = collect_scores(weigh_tuples(orders, orders.columns), claims)
+    hashed = orders.select(*[F.xxhash64(column).alias(column) for column in orders.columns])
+    grouped_by = bound_excess(hashed, determinants, orders.columns)
+    bounds = {claim: grouped_by[claim.determinant].least_excess[claim.dependent] for claim in claims}
+    assert all(grouped_by[claim.determinant].n_groups == exact[claim].n_groups for claim in claims)
+    assert all(bounds[claim] <= exact[claim].n_excess_rows for claim in claims)
+    assert sum(bounds.values()) > 0.4 * sum(score.n_excess_rows for score in exact.values())
+
+
+def test_a_composite_key_and_a_dependency_that_no_single_column_hints_at(spark):
+    rng = random.Random(2)
+    draws = [(order, line, rng.randrange(6), rng.randrange(5)) for order in range(300) for line in range(4)]
+    rows = [(order, line, a, b, (a + b) % 2) for order, line, a, b in draws]
+    assert propose_split(frame(spark, "order int, line int, a int, b int, parity int", rows)) == [
+        ProposedTable(("order", "line"), ("a", "b")),
+        ProposedTable(("a", "b"), ("parity",)),
+    ]
 
 
 def test_a_partial_dependency_on_a_composite_key_is_moved_out():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.graph import connected_components
 from keyloom.operators.intervals import least_covering
 from keyloom.operators.similarity import near_duplicates, near_matches
-from tests.support import bag, by_first, frame
+from tests.support import bag, by_first, frame, settings
 
 
 def edit_distance(a, b):
@@ -97,3 +97,9 @@ def test_a_long_chain_and_a_large_star_need_few_passes(spark):
     star = spark.range(10_000, 15_000).select("id", F.lit(20_000))
     components = connected_components(chain.union(star))
     assert bag(components.select("component", "size")) == {(0, 5001): 5001, (10_000, 5001): 5001}
+
+
+def test_components_do_not_depend_on_how_few_edges_a_block_holds(spark, like_a_cluster):
+    chain = spark.range(2000).select(F.format_string("n%04d", "id"), F.format_string("n%04d", F.col("id") + 1))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert bag(connected_components(chain).select("component", "size")) == {("n0000", 2001): 2001}

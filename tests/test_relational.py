@@ -44,6 +44,10 @@ def test_counts(texts):
     assert relational.distinct_rows(texts, ["text"]).count() == 7
 
 
+def test_counting_several_frames_includes_the_empty_ones(texts):
+    assert bag(relational.count_each({"all": texts, "none": texts.where("false")})) == bag([("all", 8), ("none", 0)])
+
+
 def test_sorting_is_by_code_point_with_null_last(texts):
     in_order = [row.text for row in relational.sort_rows(texts.repartition(5), ["text"]).collect()]
     assert in_order == ["", " ", "B", "b", "b", "￮", "🚲", None]

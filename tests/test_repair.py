@@ -86,3 +86,15 @@ def test_merging_duplicates_writes_the_crosswalk_and_the_surviving_cards(spark,
     warehouse = Warehouse(spark, output)
     assert by_first(warehouse.read(duplicates.RETIRED_IDS)) == {5: 2, 7: 2}
     assert set(by_first(warehouse.read(duplicates.SURVIVING_CARDS))) == {2, 8, None}
+
+
+def test_a_consolidated_card_takes_each_value_from_the_majority_and_the_address_whole(spark, data_dir_of):
+    cards = [
+        card(4, job_title="Cook", job_industry_category="n/a", address="1 Quay", postcode="7", gender=None),
+        card(5, job_title="Cook", job_industry_category=" N/A", address="2 Quay", postcode="7", gender=""),
+        *[card(6, job_title="Baker", job_industry_category="Food", address="0 Quay", postcode="9", gender=" ")] * 3,
+        card(7, first_name="Boris", last_name="Lind"),
+    ]
+    merged = cleansing.consolidate_duplicate_customers(spark, data_dir_of(customer_orig=cards))
+    shown = merged.select("person_id", "n_cards", "job_title", "job_industry_category", "address", "postcode", "gender")
+    assert by_first(shown) == {4: (3, "Cook", "Food", "0 Quay", "9", None)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from keyloom.sources.scratch import materialize
 
 # Standard deviations by which the hit rate of a clue is discounted for its small sample.
 _CAUTION = 2.0
+# Significant digits of a median: at most 9,000 distinct values per power of ten.
+_MEDIAN_DIGITS = 4
 
 
 def predict_label(rows: DataFrame, training: DataFrame, evidence: Sequence[str], label: str, name: str) -> DataFrame:
@@ -57,17 +60,19 @@ def predict_amount(
     its ``base`` amount cannot disturb. Any other row gets its positive ``base`` times the median ratio in the
     first of the ``families`` that has enough examples, or else in all training rows.
     """
+    grouping = list(dict.fromkeys(chain(item, *families, [base, target])))
+    examples = materialize(count_by(without_nulls(training, [base, target]), grouping, "_n"))
     amount = F.col(target).cast("double")
     ratio = amount / F.col(base)
     levels = {"_amount": (item, amount), **{f"_ratio{n}": (family, ratio) for n, family in enumerate(families)}}
 
     def fit(level: str) -> DataFrame:
         keys, value = levels[level]
-        median = F.when(F.count(value) >= min_examples, _median(value))
-        return materialize(without_nulls(training.groupBy(*keys).agg(median.alias(level)), [level]))
+        median = F.when(F.sum("_n") >= min_examples, _median(value, "_n"))
+        return materialize(without_nulls(examples.groupBy(*keys).agg(median.alias(level)), [level]))
 
     (overall_ratio,), *tables = run_together(
-        rows.sparkSession, training.agg(_median(ratio)).first, *[partial(fit, level) for level in levels]
+        rows.sparkSession, examples.agg(_median(ratio, "_n")).first, *[partial(fit, level) for level in levels]
     )
     joined = rows
     for (keys, _), medians in zip(levels.values(), tables):
@@ -77,8 +82,10 @@ def predict_amount(
     return joined.select(*rows.columns, F.when(estimate < 0, 0.0).otherwise(estimate).alias(name))
 
 
-def _median(values: Column) -> Column:
-    return F.percentile_approx(values, 0.5, accuracy=1000)
+def _median(values: Column, count: str) -> Column:
+    """The median of weighted values. They are rounded first, which bounds the table of counts that it keeps."""
+    scale = F.pow(10.0, _MEDIAN_DIGITS - 1 - F.floor(F.log10(F.abs(values))))
+    return F.percentile(F.when(values == 0, 0.0).otherwise(F.rint(values * scale) / scale), 0.5, F.col(count))
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:

@@ -16,6 +16,8 @@ _PROBE_FRACTION = 0.01
 _MIN_SIGHTINGS = 5
 # A key outside the heaviest 512 holds under 0.2% of the rows and is joined unsalted.
 _MAX_SALTED_KEYS = 512
+# Pieces are dealt to tasks by a hash, which evens out only if each task gets many.
+_PIECES_PER_TASK = 16
 
 
 def lookup(
@@ -121,9 +123,9 @@ def _pieces_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key that would fill over a quarter of a task, into how many pieces to cut it."""
     sightings = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0).rollup("key").count()
     heaviest = dict(sightings.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
-    n_sampled = heaviest.pop(None, 0)
-    piece = max(n_sampled / shuffle_partitions(rows.sparkSession) / 4, _MIN_SIGHTINGS)
-    return {key: math.ceil(count / piece) for key, count in heaviest.items() if count > piece}
+    per_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = {key: count for key, count in heaviest.items() if count > max(per_task / 4, _MIN_SIGHTINGS)}
+    return {key: min(count, math.ceil(_PIECES_PER_TASK * count / per_task)) for key, count in hot.items()}
 
 
 def _n_pieces(key_hash: Column, pieces: Mapping[int, int]) -> Column:

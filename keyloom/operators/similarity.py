@@ -1,11 +1,12 @@
-"""An exact join on edit distance that never compares all texts of a block with each other.
+"""An exact join on edit distance in which a text meets a bounded number of others, however large its block.
 
 It rests on the pigeonhole argument of Pass-Join (Li, Deng, Wang and Feng, VLDB 2012): cut a text into k + 1
 pieces, and any text within k edits contains one of them unchanged, near the same place. So texts are filed
 in buckets by their pieces, and only texts that meet in a bucket are compared.
 
 A piece can be common, such as a popular first name. What is left of two matching texts without their shared
-piece is again within k edits, so a crowded bucket is cut in the same way, as often as needed.
+piece is again within k edits, so a crowded bucket is cut in the same way, as often as needed. The first
+bucket is the block itself.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from keyloom.operators.relational import constant, count_by, distinct_rows, name
 from keyloom.session import shuffle_partitions
 from keyloom.sources.scratch import materialize
 
-BUCKET_TEXTS = 64
+# Up to this size, screening a bucket by bit masks costs less than shuffling the pieces of another cut.
+BUCKET_TEXTS = 256
 
 
 def near_matches(
@@ -65,19 +67,24 @@ def _search(
 ) -> DataFrame:
     """The matches, some of them repeated. A seeker looks for filed texts that are ``_gap`` code points shorter."""
     whole = {"_bucket": F.xxhash64(*block), "_rest": F.col("_text")}
-    seekers = seekers.withColumns(whole).withColumn("_gap", F.explode(F.lit(list(gaps))))
-    filed = filed.withColumns({**whole, "_gap": F.lit(0)})
+    seekers, filed = seekers.withColumns(whole), filed.withColumns({**whole, "_gap": F.lit(0)})
     found = []
-    while True:
-        seekers, filed = _cut(seekers, max_edits, shifted=True), materialize(_cut(filed, max_edits, shifted=False))
-        # Texts with next to nothing left all match each other, so cutting them further would gain nothing.
-        sizes = count_by(filed.where(F.length("_rest") > max_edits), ["_bucket"])
-        crowded = materialize(sizes.where(F.col("n_rows") > bucket_texts))
-        if crowded.isEmpty():
-            return union_all([*found, _compare(seekers, filed, block, max_edits)])
+    while not (crowded := _crowded_buckets(filed, max_edits, bucket_texts)).isEmpty():
         found.append(_compare(seekers, lookup(filed, crowded, ["_bucket"], "anti"), block, max_edits))
-        seekers = materialize(lookup(seekers, crowded, ["_bucket"], "semi", exploded=True).distinct())
-        filed = lookup(filed, crowded, ["_bucket"], "semi")
+        seekers = lookup(seekers, crowded, ["_bucket"], "semi", exploded=True)
+        if "_gap" in seekers.columns:
+            seekers = materialize(seekers.distinct())
+        else:
+            seekers = seekers.withColumn("_gap", F.explode(F.lit(list(gaps))))
+        seekers = _cut(seekers, max_edits, shifted=True)
+        filed = materialize(_cut(lookup(filed, crowded, ["_bucket"], "semi"), max_edits, shifted=False))
+    return union_all([*found, _compare(seekers, filed, block, max_edits)])
+
+
+def _crowded_buckets(filed: DataFrame, max_edits: int, bucket_texts: int) -> DataFrame:
+    # Texts with next to nothing left all match each other, so cutting them further would gain nothing.
+    sizes = count_by(filed.where(F.length("_rest") > max_edits), ["_bucket"])
+    return materialize(sizes.where(F.col("n_rows") > bucket_texts))
 
 
 def _cut(entries: DataFrame, max_edits: int, *, shifted: bool) -> DataFrame:

@@ -188,7 +188,7 @@ class Warehouse:
         return fitted
 
     def _without_keys(self, name: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """The files that hold none of the keys, and the remaining rows of the files that do."""
+        """The paths that hold none of the keys, and the remaining rows of the files that do."""
         stored = self.read(name)
         if not self._paths(name):
             return [], stored
@@ -197,7 +197,11 @@ class Warehouse:
         # File names only: never more than the listing that Spark already holds for the scan.
         touched = {_relative(file) for (file,) in hits.collect()}
         survivors = lookup(self._read_paths(name, sorted(touched)), keys, keys.columns, "anti", null_safe=True)
-        return sorted({_relative(file) for file in stored.inputFiles()} - touched), survivors
+        # A folder that loses a file is listed file by file from now on.
+        paths = set(self._paths(name))
+        opened = paths & {file.rpartition("/")[0] for file in touched}
+        files = self._read_paths(name, sorted(opened)).inputFiles() if opened else []
+        return sorted((paths - opened).union(map(_relative, files)) - touched), survivors
 
 
 def store(frames: Mapping[str, DataFrame], output: str | None = None) -> Warehouse:

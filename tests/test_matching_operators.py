@@ -99,7 +99,7 @@ def test_a_long_chain_and_a_large_star_need_few_passes(spark):
     assert bag(components.select("component", "size")) == {(0, 5001): 5001, (10_000, 5001): 5001}
 
 
-def test_components_do_not_depend_on_how_few_edges_a_block_holds(spark, like_a_cluster):
+def test_components_do_not_depend_on_how_few_edges_a_block_holds(spark):
     chain = spark.range(2000).select(F.format_string("n%04d", "id"), F.format_string("n%04d", F.col("id") + 1))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         assert bag(connected_components(chain).select("component", "size")) == {("n0000", 2001): 2001}

@@ -87,6 +87,18 @@ def test_a_failed_increment_leaves_the_previous_model(spark, data_dir, output, m
     assert Warehouse(spark, output).complete and stored_tables(spark, output) == before
 
 
+def test_an_increment_that_loses_a_row_is_not_published(spark, data_dir, output, monkeypatch):
+    store = merge.Feed.store
+
+    def lose_a_sale(feed, warehouse, winners, rows):
+        store(feed, warehouse, winners, rows.where("transaction_id <> 3") if feed is merge.SALES else rows)
+
+    monkeypatch.setattr(merge.Feed, "store", lose_a_sale)
+    with pytest.raises(ConstraintViolation, match="rows of transactions do not add up"):
+        updating.normalize_increment(spark, data_dir, output)
+    assert set(by_first(Warehouse(spark, output).read("transactions"))) == {1, 2}
+
+
 def test_appending_stores_inserted_and_refused_rows_apart(spark, data_dir, output):
     updating.append_new_transactions(spark, data_dir, output)
     read = Warehouse(spark, output).read

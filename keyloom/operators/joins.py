@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.relational import constant, count_by, distinct_rows, scatter, without_nulls
+from keyloom.operators.sizing import is_small
 from keyloom.session import shuffle_partitions
 
 # Hot keys are spotted in a sample. It decides only which task joins a row, never whether it is joined.
@@ -107,12 +108,6 @@ def update_from_join(
     return joined.withColumns(updates).drop("_new")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that is equal on both sides for equal keys, also where one side has a narrower type."""
     common = rows.select(*keys).union(table.select(*keys)).schema

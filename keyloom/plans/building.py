@@ -87,7 +87,8 @@ def sales_by_old_product_id(spark: SparkSession, data_dir: str, output: str | No
     """Report normalized sales under the old product ids, for systems that still use them."""
     sales = read_sales(spark, data_dir)
     ids = split.number_products(sales)
-    warehouse = store({**split.product_tables(ids), TRANSACTIONS.name: split.transactions_table(sales, ids)}, output)
+    tables = {**split.product_tables(ids), TRANSACTIONS.name: split.transactions_table(sales, ids)}
+    warehouse = store({spec.name: tables[spec.name] for spec in (CROSSWALK, TRANSACTIONS)}, output)
     crosswalk = warehouse.read(CROSSWALK.name)
     # Joined on the new id, which is unique in the crosswalk; the old id would multiply the sales.
     with_old_ids = joins.lookup(warehouse.read(TRANSACTIONS.name), crosswalk, ["product_id"])

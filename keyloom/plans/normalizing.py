@@ -75,14 +75,14 @@ def reconcile_totals(spark: SparkSession, data_dir: str, output: str | None = No
         warehouse.read(table).select(F.lit(fate).alias("own_fate"), *STAGED_SALES.columns, "n_copies")
         for table, fate in fates.items()
     )
-    shares = F.create_map("own_fate", F.lit(1), F.lit("copy"), F.col("n_copies") - 1)
-    counted = records.select("*", F.explode(shares).alias("fate", "n")).where(F.col("n") > 0)
-    sums = {
-        "n_rows": F.sum("n"),
-        "total_price": total(F.col("list_price") * F.col("n")).cast(MONEY_TOTAL),
-        "total_cost": total(F.col("standard_cost") * F.col("n")).cast(MONEY_TOTAL),
-    }
-    return counted.groupBy(F.trunc("transaction_date", "month").alias("sale_month"), "fate").agg(*named(sums))
+    month = F.trunc("transaction_date", "month").alias("sale_month")
+    figures = {"n_rows": F.count("*"), "total_price": total("list_price"), "total_cost": total("standard_cost")}
+    once = records.groupBy(month, "own_fate", "n_copies").agg(*named(figures))
+    # Of the rows behind a record, one has its fate and the others are copies.
+    shares = F.explode(F.create_map("own_fate", F.lit(1), F.lit("copy"), F.col("n_copies") - 1))
+    by_fate = once.select("*", shares.alias("fate", "n")).where(F.col("n") > 0).groupBy("sale_month", "fate")
+    sums = by_fate.agg(*[F.sum(F.col(figure) * F.col("n")).alias(figure) for figure in figures])
+    return sums.withColumns({money: F.col(money).cast(MONEY_TOTAL) for money in ("total_price", "total_cost")})
 
 
 def _publish(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:

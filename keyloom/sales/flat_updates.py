@@ -35,7 +35,7 @@ def starting_cards(cards: DataFrame, sales: DataFrame) -> DataFrame:
     clear = recode_boolean(_unambiguous(cards, "customer_id"), TRUE_FLAGS)
     ids = cards.select("customer_id").union(sales.select("customer_id"))
     defaults = {**UNKNOWN_ADDRESS, **PLACEHOLDER_CUSTOMER, "origin": "placeholder"}
-    return add_placeholder_members(materialize(clear), "customer_id", ids, "customer_id", defaults)
+    return add_placeholder_members(clear, "customer_id", ids, "customer_id", defaults)
 
 
 def upsert_records(warehouse: Warehouse, table: str, delivery: DataFrame, key: str) -> None:
@@ -46,7 +46,7 @@ def upsert_records(warehouse: Warehouse, table: str, delivery: DataFrame, key: s
     """
     with scratch_scope():
         stored = warehouse.read(table).select(key, *VERSION_ORDER, "origin")
-        winners = newer_versions(delivery, stored, [key], VERSION_ORDER)
+        winners = newer_versions(delivery, narrowed_to(stored, delivery, [key]), [key], VERSION_ORDER)
         winners = winners.replace(_ORIGIN_AFTER_UPDATE, subset=["origin"]).fillna({"origin": "inserted"})
         warehouse.upsert(table, materialize(winners), [key])
     warehouse.commit()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import empty_to_null, fold
-from keyloom.operators.joins import lookup
+from keyloom.operators.joins import lookup, rows_matching
 from keyloom.operators.relational import count_by, insert_values, named, without_nulls
 from keyloom.operators.screening import unambiguous_records
 from keyloom.sources.scratch import materialize
@@ -33,7 +33,8 @@ COMPARISONS = [
 
 def compare_cards(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     """The pairs whose two ids each have exactly one distinct card, with the 0-or-1 ``COMPARISONS``."""
-    records = unambiguous_records(cards, ["customer_id"])
+    paired = pairs.select(F.explode(F.array("customer_id_a", "customer_id_b")).alias("customer_id"))
+    records = unambiguous_records(rows_matching(cards, paired, ["customer_id"]), ["customer_id"])
     content = F.struct(*named({c: empty_to_null(fold(F.col(c).cast("string"))) for c in (*_TYPED, *_CHOSEN)}))
     clear = materialize(records.select("customer_id", content.alias("card")))
     joined = pairs

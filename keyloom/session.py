@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the smaller side turns out to fit, a join need not sort the larger side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The state of a stream grows with its feed, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +29,8 @@ RECOMMENDED_SETTINGS = {
 STARTUP_SETTINGS = {
     # Jobs that loop or stream plan the same stages many times; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own and compiles all of that again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression costs more than planning the wide audits.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A scheduled job needs no open web port.

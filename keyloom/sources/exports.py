@@ -52,10 +52,9 @@ def is_header(spec: TableSpec) -> Column:
 
 def raw_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """``column_name`` and the untyped ``value`` of every field, from all lines of the right shape but headers."""
-    split = lines.where(~is_header(spec)).select(split_fields(F.col("line")).alias("_texts"))
     texts = F.when(F.array_size("_texts") == len(spec.fields), F.col("_texts"))
     column_name = F.get(constant(spec.columns, "array<string>"), "_place").alias("column_name")
-    return split.select(F.posexplode(texts).alias("_place", "value")).select(column_name, "value")
+    return _split_lines(lines, spec).select(F.posexplode(texts).alias("_place", "value")).select(column_name, "value")
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -64,7 +63,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     ``reason`` is null for a good line, ``shape`` for wrong quoting or a wrong number of fields, and else
     ``length`` or ``type`` for the leftmost offending field, which ``column_name`` names.
     """
-    split = lines.where(~is_header(spec)).select("file_name", "line", split_fields(F.col("line")).alias("_texts"))
+    split = _split_lines(lines, spec)
     texts = [F.get("_texts", place) for place in range(len(spec.fields))]
     typed = split.withColumns({f.name: typed_value(text, f.type) for f, text in zip(spec.fields, texts)})
 
@@ -155,6 +154,10 @@ class Export:
         return report.withColumn("complete", F.col("n_loaded") == F.col("n_lines") - F.col("n_headers"))
 
 
+def _split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    return lines.where(~is_header(spec)).select("file_name", "line", split_fields(F.col("line")).alias("_texts"))
+
+
 def _export_name() -> Column:
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     of_parts = F.replace(F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1)), F.lit("~"), F.lit("%"))

@@ -44,18 +44,18 @@ def start_missing_audit(sales: DataFrame, output: str, every: str | None = None)
 
 def start_dependency_watch(sales: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep a list of the product ids that name several products, with the moment each began to."""
-    sightings = without_nulls(sales, ["product_id"]).groupBy(*PRODUCT_KEY).agg(F.min("received_at").alias("seen_at"))
+    sightings = without_nulls(sales, ["product_id"]).select(*PRODUCT_KEY, F.col("received_at").alias("seen_at"))
     warehouse = Warehouse(sales.sparkSession, output)
     warehouse.create_table(VARIANTS, sightings.schema, exist_ok=True)
     warehouse.create_table(BROKEN_IDS, _broken_ids(warehouse.read(VARIANTS)).schema, exist_ok=True)
 
     def apply(batch: DataFrame) -> None:
-        seen = materialize(batch, warehouse.spark)
-        warehouse.upsert(VARIANTS, seen, PRODUCT_KEY)
-        affected = rows_matching(warehouse.read(VARIANTS), seen, ["product_id"])
-        warehouse.remove_rows(BROKEN_IDS, distinct_rows(seen, ["product_id"]), adding=_broken_ids(affected))
+        news = materialize(_earlier_sightings(batch, warehouse.read(VARIANTS)), warehouse.spark)
+        warehouse.upsert(VARIANTS, news, PRODUCT_KEY)
+        affected = rows_matching(warehouse.read(VARIANTS), news, ["product_id"])
+        warehouse.remove_rows(BROKEN_IDS, distinct_rows(news, ["product_id"]), adding=_broken_ids(affected))
 
-    return commit_each_batch(sightings, warehouse, apply, every, "update")
+    return commit_each_batch(sightings, warehouse, apply, every)
 
 
 def start_orphan_watch(
@@ -99,6 +99,14 @@ def start_orphan_watch(
     return commit_each_batch(without_nulls(arrivals, buyer), warehouse, apply, every)
 
 
+def _earlier_sightings(sightings: DataFrame, variants: DataFrame) -> DataFrame:
+    """The first sighting of each variant that is new, or that was seen earlier than ``variants`` says."""
+    known = narrowed_to(variants, sightings, ["product_id"]).withColumnRenamed("seen_at", "known_at")
+    both = sightings.unionByName(known, allowMissingColumns=True)
+    first = both.groupBy(*PRODUCT_KEY).agg(F.min("seen_at").alias("seen_at"), F.min("known_at").alias("known_at"))
+    return first.where(F.isnull("known_at") | (F.col("seen_at") < F.col("known_at"))).drop("known_at")
+
+
 def _broken_ids(variants: DataFrame) -> DataFrame:
     # Spark applies a filter on a row number before the shuffle too, so each task sends two rows per id at most.
     place = F.row_number().over(Window.partitionBy("product_id").orderBy("seen_at"))

@@ -91,7 +91,8 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str, output: str | No
     """Keep customers and addresses current from incoming card versions, and read each card back."""
     warehouse = _replay(spark, data_dir, [CARDS_FEED], ingest.start_card_merge, output)
     cards = lookup(warehouse.read(CUSTOMERS.name), warehouse.read(ADDRESSES.name), ["address_id"])
-    dated = cards.join(warehouse.read(merge.CARDS.versions_table), "customer_id")
+    versions = warehouse.read(merge.CARDS.versions_table)
+    dated = cards.join(versions.groupBy("customer_id").agg(F.max("changed_at").alias("changed_at")), "customer_id")
     return dated.select(*STAGED_CARDS.columns, "address_id", "changed_at")
 
 

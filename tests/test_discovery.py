@@ -77,6 +77,12 @@ def test_a_composite_key_and_a_dependency_that_no_single_column_hints_at(spark):
     ]
 
 
+def test_a_second_key_of_a_split_off_table_gets_no_table_of_its_own(spark):
+    rows = [(n, n % 40, f"code{n % 40}", n % 40 % 7) for n in range(600)]
+    main, parent = propose_split(frame(spark, "id int, item int, code string, shelf int", rows))
+    assert main == ProposedTable(("id",), parent.key) and set(parent.columns) == {"item", "code", "shelf"}
+
+
 def test_a_partial_dependency_on_a_composite_key_is_moved_out():
     lines = ProposedTable(("order", "line"), ("day", "quantity"))
     assert decompose(lines, {Dependency(("order",), "day"): 10}) == [

@@ -116,6 +116,20 @@ def test_the_sales_stream_never_changes_an_id_and_keeps_its_links_valid(spark, i
     require_valid({spec.name: read(spec.name) for spec in parents}, parents)
 
 
+def test_only_news_about_a_variant_rewrite_what_the_watch_has_stored(spark, inbox, output):
+    stream, deliver = inbox
+
+    def catch_up(*rows):
+        deliver(*rows)
+        monitors.start_dependency_watch(stream, output).awaitTermination()
+        return Warehouse(spark, output).read(monitors.BROKEN_IDS).select("*", "_metadata.file_path").first()
+
+    first = catch_up(message(5, sale(1)), message(6, sale(2, brand=None)))
+    assert catch_up(message(7, sale(3)), message(8, sale(4, brand=None))) == first
+    late = message(9, sale(5, brand=None), received=2)
+    assert catch_up(late)[:4] == (67, 2, late["received_at"], first.first_seen_at)
+
+
 def test_a_card_covers_a_sale_up_to_exactly_one_day_later(spark, data_dir_of):
     sales = [message(n, sale(n, customer_id=n), received=100) for n in range(1, 6)]
     cards = [message(1, card(1), received=0), message(2, card(2), received=124), message(3, card(3), received=124.001)]

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.relational import constant, count_by, distinct_rows, scatter, without_nulls
+from keyloom.operators.relational import count_by, distinct_rows, with_turn, without_nulls
 from keyloom.operators.sizing import is_small
 from keyloom.session import shuffle_partitions
 
 # Hot keys are spotted in a sample. It decides only which task joins a row, never whether it is joined.
 _PROBE_FRACTION = 0.01
+_PROBE_SEED = 0
 _MIN_SIGHTINGS = 5
-# A key outside the heaviest 512 holds under 0.2% of the rows and is joined unsalted.
-_MAX_SALTED_KEYS = 512
+# A key is hot if fewer than this many of its size would fill a task.
+_KEYS_PER_TASK = 4
 # Pieces are dealt to tasks by a hash, which evens out only if each task gets many.
-_PIECES_PER_TASK = 16
+_PIECES_PER_TASK = 32
 
 
 def lookup(
@@ -49,11 +51,9 @@ def lookup(
     if is_small(table):
         table = F.broadcast(table)
     elif exploded or not is_small(probed):
-        key_hash = _key_hash(rows, table, on)
-        pieces = _pieces_by_hot_key(probed, key_hash)
-        if pieces:
-            n_pieces = _n_pieces(key_hash, pieces)
-            rows = rows.withColumn("_salt", F.pmod(scatter(rows, on), n_pieces))
+        n_pieces = pieces_per_key(probed, _key_hash(rows, table, on))
+        if n_pieces is not None:
+            rows = with_turn(rows, "_salt").withColumn("_salt", F.pmod("_salt", n_pieces))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
             keys.append("_salt")
         if exploded:
@@ -66,6 +66,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop("_salt", *aliases.values())
 
 
+def pieces_per_key(rows: DataFrame, key: Column) -> Column | None:
+    """Into how many pieces to cut the rows of each value of the bigint ``key``. None if no value is hot."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    sightings = rows.select(key.alias("key")).sample(fraction=_PROBE_FRACTION, seed=_PROBE_SEED).rollup("key").count()
+    # No more keys than these can be hot. The extra row is the total.
+    heaviest = dict(sightings.orderBy(F.desc("count")).take(_KEYS_PER_TASK * n_tasks + 1))
+    per_task = heaviest.pop(None, 0) / n_tasks
+    # Rounding up to powers of two leaves a few sets of keys, each tested by one hash lookup.
+    tiers = defaultdict(list)
+    for value, count in heaviest.items():
+        if count > max(per_task / _KEYS_PER_TASK, _MIN_SIGHTINGS):
+            tiers[2 ** math.ceil(math.log2(min(count, _PIECES_PER_TASK * count / per_task)))].append(value)
+    if not tiers:
+        return None
+    return F.coalesce(*[F.when(key.isin(values), pieces) for pieces, values in tiers.items()], F.lit(1))
+
+
 def rows_matching(stored: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the delivery. Null matches null."""
     return lookup(stored, distinct_rows(delivery, on), on, "semi", null_safe=True)
@@ -112,18 +129,3 @@ def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that is equal on both sides for equal keys, also where one side has a narrower type."""
     common = rows.select(*keys).union(table.select(*keys)).schema
     return F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
-
-
-def _pieces_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key that would fill over a quarter of a task, into how many pieces to cut it."""
-    sightings = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0).rollup("key").count()
-    heaviest = dict(sightings.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
-    per_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    hot = {key: count for key, count in heaviest.items() if count > max(per_task / 4, _MIN_SIGHTINGS)}
-    return {key: min(count, math.ceil(_PIECES_PER_TASK * count / per_task)) for key, count in hot.items()}
-
-
-def _n_pieces(key_hash: Column, pieces: Mapping[int, int]) -> Column:
-    by_key = F.map_from_arrays(*[constant(list(part), "array<bigint>") for part in (pieces.keys(), pieces.values())])
-    # A map constant is searched entry by entry, so the other rows are first turned away by a set.
-    return F.when(key_hash.isin(list(pieces)), by_key[key_hash]).otherwise(1)

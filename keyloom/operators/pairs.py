@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import count_by, named, scatter, stack_labelled, without_nulls
+from keyloom.operators.relational import count_by, named, stack_labelled, with_turn, without_nulls
 from keyloom.session import shuffle_partitions
 from keyloom.sources.scratch import materialize
 
@@ -19,8 +19,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     """An inner join in which a key may have many rows on both sides.
 
     The matches of such a key form a grid. It is cut into tiles of about ``tile_rows`` by ``tile_rows`` rows,
-    which go to different tasks. Both inputs are read twice, so they should be cheap to compute, and in each the
-    first column after the key should tell its rows apart.
+    which go to different tasks. Both inputs are read twice, so they should be cheap to compute.
     """
     sides = stack_labelled({"left": left.select(*on), "right": right.select(*on)}, "_side")
     bands = {f"_{side}_bands": F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in ("left", "right")}
@@ -31,7 +30,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(f"_{side}_bands", F.lit(1)) for side in (own, other))
         return (
-            lookup(rows.withColumn("_draw", scatter(rows, on)), grids, on)
+            lookup(with_turn(rows, "_draw"), grids, on, keys_from=rows)
             .withColumn(f"_{own}_band", F.pmod("_draw", n_own))
             .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), n_other - 1)))
             .drop("_draw", *bands)

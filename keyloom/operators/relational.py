@@ -122,7 +122,7 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def exists_flag(rows: DataFrame, predicate: Column, **labels: Any) -> DataFrame:
     """One row of ``labels`` if any row satisfies ``predicate``, and none otherwise."""
-    return rows.where(predicate).select(*named(labels)).distinct()
+    return rows.where(predicate).select(*named(labels)).limit(1)
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -130,18 +130,22 @@ def ascending(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def scatter(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A number for dealing the rows of a hot ``key`` out over tasks.
+def with_turn(rows: DataFrame, name: str) -> DataFrame:
+    """Add an evenly spread number that differs from row to row, for dealing a hot key out over tasks.
 
-    It hashes the first other column, usually the row id, and the input partition, which parts even identical
-    rows. Unlike a random number it is the same when a lost task runs again, so a retry drops or doubles no row.
+    It hashes the place of the row in its partition, so it parts even identical rows. The partition is sorted
+    first, as for Spark's own round robin: a task that runs again then deals alike, and drops or doubles no row.
     """
-    return F.xxhash64(*[column for column in rows.columns if column not in key][:1], F.spark_partition_id())
+    values = [
+        F.col(f"`{column}`").cast("string") if "map<" in kind else F.col(f"`{column}`") for column, kind in rows.dtypes
+    ]
+    in_order = rows.sortWithinPartitions(F.xxhash64(*values), *values)
+    return in_order.withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def sort_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in ``ascending`` order. Ties are scattered, so that a hot key can span several tasks."""
-    return rows.withColumn("_tie", scatter(rows, columns)).orderBy(*ascending(columns), "_tie").drop("_tie")
+    return with_turn(rows, "_tie").orderBy(*ascending(columns), "_tie").drop("_tie")
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:

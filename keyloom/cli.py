@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from keyloom.jobs import JOBS
 from keyloom.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="keyloom", description="Profile, normalize and validate sales tables.")
+    parser = argparse.ArgumentParser(prog="keyloom", description="Run a ready-made job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, source, *options = inspect.signature(job).parameters.values()
@@ -29,11 +31,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show, master = (options.pop(name) for name in ("job", "save", "show", "master"))
-    result = JOBS[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -69,7 +69,7 @@ def text_function(
             [pa.record_batch(answer).to_struct_array() if isinstance(answer, Mapping) else answer for answer in answers]
         )
 
-    return F.arrow_udf(apply, result, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, result)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import personal_data
 from keyloom.llm.decontamination import find_leaks
+from keyloom.llm.fingerprints import fingerprint_documents
 from keyloom.llm.language_id import fit_language_model, identify_languages
 from keyloom.llm.line_dedup import dedup_lines
 from keyloom.llm.lm_scoring import fit_language_models, score_texts
 from keyloom.llm.near_duplicates import find_near_duplicates
 from keyloom.llm.packing import cut_into_pieces, pack_pieces
+from keyloom.llm.secret_scan import fit_secret_model, scan_secrets
 from keyloom.llm.spans import span_report
 from keyloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from keyloom.llm.training import in_fold
@@ -23,6 +25,15 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+def find_secrets(spark: SparkSession, data_dir: str, findings: str | None = None) -> DataFrame:
+    """List the credentials in every document: by fixed rules, and by a network if there are findings to learn from.
+
+    ``findings`` is a Parquet table of reviewed findings, as ``fit_secret_model`` takes them.
+    """
+    model = fit_secret_model(spark.read.parquet(findings)) if findings else None
+    return scan_secrets(read_table(spark, data_dir, DOCUMENTS), model)
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from three quarters of them and holding out the rest."""
     docs, held_out = read_table(spark, data_dir, DOCUMENTS), in_fold(4, 2)
@@ -52,6 +63,11 @@ def plan_sequences(
     return pack_pieces(cut_into_pieces(docs, capacity, END_OF_DOCUMENT, vocabulary_file, with_ids=False), capacity)
 
 
+def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint of 128 bytes, from which its likeness to any other can be estimated."""
+    return fingerprint_documents(read_table(spark, data_dir, DOCUMENTS))
+
+
 def remove_repeated_lines(spark: SparkSession, data_dir: str, similarity: float = 0.8) -> DataFrame:
     """Keep only the first of all equal or nearly equal lines in the corpus."""
     return dedup_lines(read_table(spark, data_dir, DOCUMENTS), similarity)
@@ -85,3 +101,20 @@ def tag_toxic_spans(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     predicted = (F.col("score") >= threshold).cast("int")
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        find_secrets,
+        predict_languages,
+        group_near_duplicates,
+        audit_personal_data,
+        plan_sequences,
+        fingerprint_texts,
+        remove_repeated_lines,
+        score_likelihood,
+        find_benchmark_leaks,
+        tag_toxic_spans,
+    )
+}

@@ -35,7 +35,7 @@ _TEMPERATURES = np.geomspace(0.02, 20, 121)
 class Ftrl:
     """The settings of the learner: the rate is ``alpha / (beta + root of the summed squared gradients)``."""
 
-    alpha: float = 2.0
+    alpha: float = 0.5
     beta: float = 0.05
     l1: float = 0.01
     l2: float = 0.01

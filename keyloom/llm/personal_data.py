@@ -40,7 +40,7 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 _DOUBTFUL_DIGITS = {"un", "oh"}
 _REPEATS = {"double": 2, "triple": 3}
 _AT_NAMES = ("at", "arroba", "arobase")
-_DOT_NAMES = ("dot", "punkt", "point", "punto")
+_DOT_NAMES = ("dot", "punkt", "punto")
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,8 @@ def _bracketed(names: tuple[str, ...], sign: str) -> str:
     return rf" ?[\[({{<] ?(?:{'|'.join(names)}|{sign}) ?[\])}}>] ?|_(?:{'|'.join(names)})_"
 
 
-_DOT = rf"{_bracketed(_DOT_NAMES, '[.]')}| (?:{'|'.join(_DOT_NAMES)}|[.]) "
+# Outside brackets, "point" is too common a word.
+_DOT = rf"{_bracketed((*_DOT_NAMES, 'point'), '[.]')}| (?:{'|'.join(_DOT_NAMES)}|[.]) "
 # A bare "at" is ordinary prose, unless the domain behind it is disguised too or it stands out in capitals.
 _AT = (
     rf"{_bracketed(_AT_NAMES, '@')}| @ | (?:{'|'.join(_AT_NAMES)}) (?=[a-z0-9.-]++(?:{_DOT})[a-z])"

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import stored
@@ -38,13 +38,13 @@ class LinkRule:
 
 
 def group_similar(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame], rule: LinkRule) -> DataFrame:
-    """``node`` and ``group``, the least node it is connected to, for every node that has a link.
+    """The rows of ``nodes`` that have a link, with ``group``, the least node that each is connected to.
 
     ``nodes`` is a stored table with a unique bigint ``node``, its array of ``buckets`` and its ``sketch``.
     ``with_text`` turns some of its rows into ``node`` and ``text``; it is called once.
     """
     members = stored(_bucket_mates(nodes))
-    candidates = stored(nodes.join(members.select("node").distinct(), "node", "semi"))
+    candidates = stored(nodes.join(members.select("node").distinct().hint("shuffle_hash"), "node", "semi"))
     texts = stored(with_text(candidates))
     sketches = candidates.select("node", "sketch")
 
@@ -55,7 +55,9 @@ def group_similar(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame],
     groups = union_find(_confirmed(stored(close.select("a", "b")), texts, rule))
 
     across = stored(_close_across_groups(members, groups, candidates, rule))
-    return groups if across.isEmpty() else union_find(groups.union(_confirmed(across, texts, rule)))
+    if not across.isEmpty():
+        groups = union_find(groups.union(_confirmed(across, texts, rule)))
+    return stored(candidates.drop("buckets", "sketch").join(groups, "node"))
 
 
 def union_find(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -71,16 +73,19 @@ def union_find(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     return stored(forests)
 
 
+def in_pieces(rows: DataFrame, key: str, *further_keys: str) -> tuple[DataFrame, WindowSpec]:
+    """A window over the rows with equal keys, in which a hot bigint ``key`` is ``split`` by a ``salt`` on ``node``."""
+    n_pieces = pieces_per_key(rows, F.col(key))
+    if n_pieces is None:
+        return rows.withColumn("split", F.lit(False)), Window.partitionBy(key, *further_keys)
+    salted = rows.withColumns({"split": n_pieces > 1, "salt": F.pmod(F.xxhash64("node", key), n_pieces)})
+    return salted, Window.partitionBy(key, *further_keys, "salt")
+
+
 def _bucket_mates(nodes: DataFrame) -> DataFrame:
     """The nodes that are not alone in a bucket. A hot bucket is ``split`` into pieces with a ``pivot`` each."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    n_pieces = pieces_per_key(members, F.col("bucket"))
-    if n_pieces is None:
-        piece, split = Window.partitionBy("bucket"), F.lit(False)
-    else:
-        members = members.withColumn("salt", F.pmod(F.xxhash64("node", "bucket"), n_pieces))
-        piece, split = Window.partitionBy("bucket", "salt"), n_pieces > 1
-    placed = members.withColumns({"pivot": F.min("node").over(piece), "n": F.count("*").over(piece), "split": split})
+    members, piece = in_pieces(nodes.select("node", F.explode("buckets").alias("bucket")), "bucket")
+    placed = members.withColumns({"pivot": F.min("node").over(piece), "n": F.count("*").over(piece)})
     return placed.where("n > 1 OR split").select("node", "bucket", "pivot", "split")
 
 

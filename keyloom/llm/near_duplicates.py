@@ -129,7 +129,7 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
 
     similar = text_function(partial(_sets_similar, shingle_words=shingle_words, share=share), "boolean")
     rule = LinkRule(SIGNATURE_SLOTS // band_rows, partial(_may_be_similar, share=share), similar)
-    groups = group_similar(nodes, with_text, rule)
+    groups = group_similar(nodes, with_text, rule).select("node", "group")
 
     placed = stored(
         nodes.join(groups, "node", "left")

@@ -61,8 +61,7 @@ class Ragged:
         return Ragged(values, self.bounds)
 
     def where(self, keep: np.ndarray) -> Ragged:
-        kept = np.flatnonzero(keep)
-        return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
+        return Ragged(self.values[keep], self.bounds - np.searchsorted(np.flatnonzero(~keep), self.bounds))
 
     def reduce(self, function: np.ufunc = np.add, dtype: type | None = None) -> np.ndarray:
         """The sum, or another reduction, of each row. An empty row gives 0."""
@@ -124,8 +123,9 @@ def code_points(texts: pa.Array, after: str = "") -> Ragged:
 def folded(texts: pa.Array) -> Ragged:
     """One symbol per code point and a last 0: letters and digits in lower case, and 0 for all else."""
     points = code_points(texts, after=" ")
-    known = points.values < len(_FOLDED)
-    return points.holding(np.where(known, _FOLDED.take(points.values, mode="clip"), points.values))
+    symbols, beyond = _FOLDED.take(points.values, mode="clip"), np.flatnonzero(points.values >= len(_FOLDED))
+    symbols[beyond] = points.values[beyond]
+    return points.holding(symbols)
 
 
 def squeezed(symbols: Ragged) -> Ragged:

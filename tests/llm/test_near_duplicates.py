@@ -88,7 +88,7 @@ def test_a_hot_bucket_is_split_and_loses_no_link(spark, like_a_cluster):
     assert linking._bucket_mates(nodes).select("pivot").distinct().count() > 4
     rule = linking.LinkRule(1, lambda a, b: a == b, lambda a, b: F.abs(a - b) == 3)
     groups = linking.group_similar(nodes, lambda some: some.select("node", F.col("node").alias("text")), rule)
-    assert by_first(groups) == dict.fromkeys(range(0, 4500, 3), 0)
+    assert by_first(groups.select("node", "group")) == dict.fromkeys(range(0, 4500, 3), 0)
 
 
 @pytest.mark.parametrize("block_links", [25, 1000])

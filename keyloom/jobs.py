@@ -15,6 +15,7 @@ from keyloom.plans import (
     inspecting,
     learning,
     loading,
+    maintaining,
     normalizing,
     profiling,
     updating,
@@ -33,6 +34,7 @@ _MODULES = (
     cleansing,
     learning,
     updating,
+    maintaining,
     replay,
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyloom.operators.joins import lookup, narrowed_to
+from keyloom.operators.joins import lookup, rows_matching
 from keyloom.operators.ordering import number_rows
 from keyloom.operators.relational import distinct_rows, except_distinct, without_nulls
 from keyloom.session import run_together
@@ -57,7 +57,7 @@ def extend_ids(
 
     If ``known`` has already been narrowed to what the delivery can match, pass all ids as ``in_use``.
     """
-    stored = narrowed_to(known.select(*columns, id_column), delivery, columns)
+    stored = rows_matching(known.select(*columns, id_column), delivery, columns)
     tuples = (
         stored.unionByName(delivery.select(*columns), allowMissingColumns=True)
         .groupBy(*columns)

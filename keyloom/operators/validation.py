@@ -7,8 +7,9 @@ so a parent with a third of all children costs no more than any other.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from keyloom.functions.faults import any_of, row_faults
-from keyloom.operators.relational import constant, named, union_all
+from keyloom.operators.joins import rows_matching
+from keyloom.operators.relational import constant, count_each, named, union_all
+from keyloom.session import run_together
+from keyloom.sources.scratch import materialize
 from keyloom.spec import TableSpec
 
 _ROW_RULE_KINDS = {"null": "not_null", "length": "length"}
@@ -84,6 +88,41 @@ def require_valid(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -
         )
 
 
+def require_valid_change(
+    tables: Mapping[str, DataFrame],
+    specs: Sequence[TableSpec],
+    written: Mapping[str, DataFrame],
+    removed: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """``require_valid`` for a model that was valid before a change, looking only at what the change can have broken.
+
+    ``written`` and ``removed`` hold, by table, the primary keys that it wrote and removed. Those rows, the rows that
+    point to a removed one, and all their parents are picked out by scans, and only they are shuffled and checked.
+    Every written key must be there. ``specs`` lists parents before their children.
+    """
+    keys = {spec.name: list(spec.primary_key) for spec in specs}
+    wanted = defaultdict(list, {name: [rows.select(*keys[name])] for name, rows in written.items()})
+    concerned, removed = {}, removed or {}
+    for spec in reversed(specs):
+        table, key = tables[spec.name], keys[spec.name]
+        for link in spec.foreign_keys:
+            if link.parent in removed:
+                gone = removed[link.parent].select(*keys[link.parent]).toDF(*link.columns)
+                wanted[spec.name].append(materialize(rows_matching(table, gone, link.columns).select(*key)))
+        if not wanted[spec.name]:
+            concerned[spec.name] = table.where(F.lit(False))
+            continue
+        concerned[spec.name] = materialize(rows_matching(table, union_all(wanted[spec.name]), key))
+        for link in spec.foreign_keys:
+            wanted[link.parent].append(concerned[spec.name].select(*link.columns).toDF(*keys[link.parent]))
+    lost = {name: rows.select(*keys[name]).join(concerned[name], keys[name], "anti") for name, rows in written.items()}
+    spark = tables[specs[0].name].sparkSession
+    _, counts = run_together(spark, partial(require_valid, concerned, specs), count_each(lost).collect)
+    for name, n_lost in counts:
+        if n_lost:
+            raise ConstraintViolation(f"the rows of {name} do not add up: {n_lost} that were written are missing")
+
+
 def _rules(specs: Sequence[TableSpec], registers: Mapping[str, int]) -> list[_Rule]:
     rules = []
     children: Counter[str] = Counter()

@@ -7,12 +7,13 @@ So it can be run on the same ``output`` again and again; a delivery that was app
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import narrowed_to
-from keyloom.operators.keys import attach_ids
+from keyloom.operators.keys import ExtendedIds, attach_ids
 from keyloom.operators.relational import recode_boolean, stack_labelled, union_all
 from keyloom.operators.screening import unambiguous_records
 from keyloom.operators.versions import changed_values, join_as_of, latest_versions, value_periods
@@ -25,7 +26,6 @@ from keyloom.sales.model import (
     CROSSWALK,
     FEED_OF,
     PRODUCT_ATTRIBUTES,
-    PRODUCT_KEY,
     PRODUCTS,
     SALES_FEED,
     STAGED_CARDS,
@@ -95,17 +95,13 @@ def extend_product_ids(spark: SparkSession, data_dir: str, output: str | None =
     sales = read_sales(spark, data_dir)
     warehouse = _started(spark, output, PRODUCTS.name, lambda: split.product_tables(split.number_products(sales)))
 
-    def stored_ids() -> DataFrame:
-        return split.product_ids_of(warehouse.read(PRODUCTS.name), warehouse.read(CROSSWALK.name))
-
-    before = stored_ids().withColumnRenamed("product_id_new", "id_before")
-    merge.extend_products(warehouse, read_table(spark, data_dir, SALES_FEED))
-    warehouse.commit()
-    return attach_ids(stored_ids(), before, PRODUCT_KEY).select(
+    ids = merge.extend_products(warehouse, read_table(spark, data_dir, SALES_FEED))
+    is_new = F.col("product_id_new") > _commit_first_highest(warehouse, "product", ids)
+    return split.product_ids_of(warehouse.read(PRODUCTS.name), warehouse.read(CROSSWALK.name)).select(
         F.col("product_id").alias("product_id_old"),
         *PRODUCT_ATTRIBUTES,
-        F.isnull("id_before").alias("is_new"),
-        "id_before",
+        is_new.alias("is_new"),
+        F.when(~is_new, F.col("product_id_new")).alias("id_before"),
         F.col("product_id_new").alias("product_id"),
     )
 
@@ -119,8 +115,7 @@ def extend_address_ids(spark: SparkSession, data_dir: str, output: str | None =
     warehouse = _started(spark, output, ADDRESSES.name, first_addresses)
     delivery = read_table(spark, data_dir, CARDS_FEED).select("feed_id", *ADDRESS_KEY)
     ids = merge.extend_addresses(warehouse, delivery)
-    warehouse.commit()
-    is_new = (F.col("address_id") > ids.highest_known).alias("is_new")
+    is_new = (F.col("address_id") > _commit_first_highest(warehouse, "address", ids)).alias("is_new")
     return attach_ids(delivery, ids.delivered, ADDRESS_KEY).select(*delivery.columns, is_new, "address_id")
 
 
@@ -135,16 +130,26 @@ def customer_address_history(spark: SparkSession, data_dir: str, output: str | N
 def address_at_time_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each delivered sale the address that its buyer had when it was made; the model keeps only the latest.
 
-    That is the last card version up to the ``changed_at`` of the sale, or before any, the one staged card of the
-    buyer. ``address_source`` names the table that it comes from, and is null if there is neither.
+    A sale has only a ``transaction_date``, and counts as made at the end of that day, whenever its record was edited.
+    It gets the last card version up to then, or before any, the one staged card of the buyer. ``address_source``
+    names the table that the address comes from, and is null if there is neither or the sale has no date.
     """
     buyer = ["customer_id"]
-    sales = read_table(spark, data_dir, SALES_FEED).select("feed_id", "transaction_id", *buyer, "changed_at")
+    sales = read_table(spark, data_dir, SALES_FEED).select("feed_id", "transaction_id", *buyer, "transaction_date")
+    end_of_day = F.col("transaction_date").cast("timestamp_ntz") + timedelta(days=1, microseconds=-1)
     ever_since = {"changed_at": F.lit("0001-01-01").cast("timestamp_ntz"), "feed_id": F.lit(0)}
     staged = unambiguous_records(narrowed_to(read_cards(spark, data_dir), sales, buyer), buyer).withColumns(ever_since)
     sources = {STAGED_CARDS.name: staged, CARDS_FEED.name: read_table(spark, data_dir, CARDS_FEED)}
     versions = {name: cards.select(*buyer, *VERSION_ORDER, *ADDRESS_KEY) for name, cards in sources.items()}
-    return join_as_of(sales, stack_labelled(versions, "address_source"), *buyer, *VERSION_ORDER)
+    timed = sales.withColumn("changed_at", end_of_day)
+    return join_as_of(timed, stack_labelled(versions, "address_source"), *buyer, *VERSION_ORDER).drop("changed_at")
+
+
+def _commit_first_highest(warehouse: Warehouse, entity: str, ids: ExtendedIds) -> int:
+    """Commit, and return the highest id that the first stored table had, however many runs have followed."""
+    note = f"first_highest_{entity}_id"
+    warehouse.commit(**{note: warehouse.notes.get(note, ids.highest_known)})
+    return warehouse.notes[note]
 
 
 def _started(

@@ -123,7 +123,7 @@ ADDRESS_AT_TIME_OF_SALE = f"""
 WITH versions AS (
     SELECT *, 'customer_feed' AS address_source FROM customer_feed
     UNION ALL BY NAME SELECT *, 'customer_orig' AS address_source FROM {_unambiguous("customer_orig", "customer_id")})
-SELECT s.feed_id, transaction_id, s.customer_id, s.changed_at, address_source, {ADDRESS}
+SELECT s.feed_id, transaction_id, s.customer_id, transaction_date, address_source, {ADDRESS}
 FROM transaction_feed s
-LEFT JOIN versions v ON v.customer_id = s.customer_id AND coalesce(v.changed_at, '-infinity') <= s.changed_at
+LEFT JOIN versions v ON v.customer_id = s.customer_id AND coalesce(v.changed_at::DATE, '-infinity') <= transaction_date
 QUALIFY row_number() OVER (PARTITION BY s.feed_id ORDER BY v.changed_at DESC NULLS LAST, v.feed_id DESC) = 1"""

@@ -98,6 +98,19 @@ _ENVELOPE = (Field("feed_id", ID), Field("received_at", TimestampNTZType()), Fie
 SALES_FEED = TableSpec("transaction_feed", _ENVELOPE + STAGED_SALES.fields)
 CARDS_FEED = TableSpec("customer_feed", _ENVELOPE + STAGED_CARDS.fields)
 FEED_OF = {STAGED_SALES: SALES_FEED, STAGED_CARDS: CARDS_FEED}
+SALE_DELETIONS = TableSpec("transaction_deletions", _ENVELOPE + STAGED_SALES.pick("transaction_id"))
+CARD_DELETIONS = TableSpec("customer_deletions", _ENVELOPE + STAGED_CARDS.pick("customer_id"))
+
+
+def _corrections(name: str, staged: TableSpec) -> TableSpec:
+    """A correction names a staged row by all its ``old_`` values, since its id may be null or shared."""
+    old = tuple(Field(f"old_{field.name}", field.type) for field in staged.fields)
+    envelope = (Field("correction_id", ID), Field("corrected_at", TimestampNTZType()))
+    return TableSpec(name, envelope + old + staged.fields)
+
+
+SALE_CORRECTIONS = _corrections("transaction_corrections", STAGED_SALES)
+CARD_CORRECTIONS = _corrections("customer_corrections", STAGED_CARDS)
 
 DIRECTORY = TableSpec(
     "address_directory",

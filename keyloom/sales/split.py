@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import lookup
@@ -61,6 +61,11 @@ def placeholder_customers(sales: DataFrame, known: DataFrame) -> DataFrame:
     return placeholder_rows(orphans, CUSTOMERS.schema, PLACEHOLDER_CUSTOMER)
 
 
+def is_placeholder() -> Column:
+    """Whether a stored customer or address is a stand-in. No card gets the id of the unknown address."""
+    return F.col("address_id") == UNKNOWN_ADDRESS["address_id"]
+
+
 def customers_table(cards: DataFrame, address_ids: DataFrame, sales: DataFrame) -> DataFrame:
     """Every card, plus a placeholder for every buyer without one, so that no sale has to be dropped."""
     return customer_rows(cards, address_ids).unionByName(placeholder_customers(sales, cards))
@@ -79,7 +84,7 @@ def product_ids_of(products: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def address_ids_of(addresses: DataFrame) -> DataFrame:
     """What ``number_addresses`` gave. A card whose address reads UNKNOWN must not match the stand-in."""
-    return addresses.where(F.col("address_id") != UNKNOWN_ADDRESS["address_id"])
+    return addresses.where(~is_placeholder())
 
 
 def flatten(model: Mapping[str, DataFrame]) -> DataFrame:

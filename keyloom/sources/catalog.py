@@ -1,14 +1,17 @@
-"""Typed tables in the Spark catalog, which refuse values that break their declaration."""
+"""Tables in the Spark catalog: typed ones that refuse what breaks their declaration, and published copies."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from keyloom.operators.relational import conform_types
+from keyloom.operators.relational import conform_types, count_each
+from keyloom.operators.validation import ConstraintViolation
+from keyloom.session import run_together
 from keyloom.sources.files import SharedPath
 from keyloom.spec import Field, TableSpec
 
@@ -46,6 +49,33 @@ def insert_select(name: str, columns: Sequence[str], rows: DataFrame) -> None:
     conform_types(rows.toDF(*columns), spec).withColumns(not_null).write.insertInto(name)
 
 
+def publish_tables(tables: Mapping[str, DataFrame], folder: str, prefix: str = "") -> str:
+    """Make each DataFrame the whole content of the catalog table ``<prefix><name>``, which any tool can read.
+
+    The rows go to plain Parquet folders in a new numbered subfolder of ``folder``, which is returned. Only when all
+    are written and their counts agree are the tables pointed there, and a ``_SUCCESS`` file is written last.
+    Earlier publications are left as they are, so a query that is reading one is not disturbed.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    number = 1 + max((int(name) for name in SharedPath(spark, folder).names() if name.isdecimal()), default=0)
+    edition = f"{folder}/{number:06d}"
+    SharedPath(spark, edition).make_new_folder()
+    paths = {name: SharedPath(spark, f"{edition}/{name}").qualified() for name in tables}
+    writes = [partial(rows.write.parquet, paths[name]) for name, rows in tables.items()]
+    expected, *_ = run_together(spark, count_each(tables).collect, *writes)
+    written = count_each({name: spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()})
+    if off := set(written.collect()) - set(expected):
+        raise ConstraintViolation(f"published tables do not have the size of their source: {sorted(off)}")
+    for name, path in paths.items():
+        if spark.catalog.tableExists(prefix + name):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", {"name": prefix + name})
+        else:
+            spark.catalog.createTable(prefix + name, path, "parquet", tables[name].schema)
+    SharedPath(spark, f"{edition}/_SUCCESS").write_new_text("")
+    return edition
+
+
 def _with_limits(field: Field) -> StructField:
     limits = {"required": field.required} | ({} if field.length is None else {"length": field.length})
     return StructField(field.name, field.type, metadata={"limits": limits})

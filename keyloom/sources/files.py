@@ -23,6 +23,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same to every reader."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def make_new_folder(self) -> None:
         """Create the folder, refusing a path that is taken."""
         if self.exists():

@@ -3,6 +3,8 @@
 Spark writes every change to a new subfolder, and a small numbered manifest says which paths make up each
 table. Writing the next manifest is the only step that readers see. So a job that stops leaves the previous
 state readable, a half-written table is simply never listed, and no file is ever overwritten or deleted.
+
+An update is appended like any other rows, along with the keys that it supersedes; reading anti-joins those.
 """
 
 from __future__ import annotations
@@ -18,29 +20,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyloom.operators.joins import lookup
-from keyloom.operators.relational import literal_rows
+from keyloom.operators.relational import literal_rows, union_all
+from keyloom.operators.sizing import estimated_bytes
 from keyloom.session import run_together
 from keyloom.sources.files import SharedPath, list_files
 from keyloom.sources.scratch import unused_path
 
-SMALL_FILE_BYTES = 16 * 2**20
+# The path of some rows, and the path of the keys that they supersede in all earlier parts. Either may be None.
+Part = Sequence[str | None]
 
 
 class Warehouse:
     """The tables under ``root`` as last committed, plus the changes made through this object.
 
     One job at a time may write to a folder; a commit that would overtake another is refused. Without
-    ``root`` a new folder under ``spark.checkpoint.dir`` is used.
+    ``root`` a new folder under ``spark.checkpoint.dir`` is used. An earlier ``version`` can be opened to read.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = str(root or unused_path(spark))
-        self._lock = Lock()
+        self._lock, self._staged = Lock(), {}
         names = SharedPath(spark, f"{self.root}/_manifests").names()
-        self._version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
-        manifest = json.loads(self._manifest(self._version).read_text()) if self._version else {}
+        self.version = version or max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
@@ -63,7 +66,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
-        return self._read_paths(name, self._paths(name))
+        return self._read_parts(name, self._entry(name)["parts"])
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -81,15 +84,21 @@ class Warehouse:
         for name in frames:
             self._refuse_existing(name)
         paths = run_together(self.spark, *[partial(self._write_files, *table) for table in frames.items()])
-        self._record({name: (rows.schema, [path]) for (name, rows), path in zip(frames.items(), paths)})
+        self._record({name: (rows.schema, [(path, None)]) for (name, rows), path in zip(frames.items(), paths)})
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, with their columns, the whole content of a table."""
-        self._record({name: (rows.schema, [self._write_files(name, rows)])})
+        self._record({name: (rows.schema, [(self._write_files(name, rows), None)])})
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that no table lists yet. If the returned DataFrame is written as ``name``, its files are kept."""
+        path = self._write_files(name, rows)
+        self._staged[name] = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}"), path
+        return self._staged[name][0]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without touching the stored ones. Other columns of ``rows`` are ignored."""
-        self._set_paths(name, [*self._paths(name), self._write_files(name, self._fitted(name, rows))])
+        self._add(name, (self._write_files(name, self._fitted(name, rows)), None))
 
     def append_routed(self, rows: DataFrame, destination: Column) -> None:
         """Add each row to the table that ``destination`` names, computing and writing ``rows`` only once.
@@ -102,46 +111,44 @@ class Warehouse:
             if entry.startswith("to="):
                 name = entry.removeprefix("to=")
                 self._fitted(name, rows)
-                self._set_paths(name, [*self._paths(name), f"{folder}/{entry}"])
+                self._add(name, (f"{folder}/{entry}", None))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the stored rows that share a key with ``rows`` and insert the others.
-
-        Keys are unique on both sides. ``rows`` is read more than once, so it should be cheap to compute.
-        """
-        self.remove_rows(name, rows.select(*key), adding=rows)
+        """Let ``rows``, whose keys are unique, supersede the stored rows with those keys. No stored file is read."""
+        self._add(name, (self._write_files(name, self._fitted(name, rows)),) * 2, key)
 
     def remove_rows(self, name: str, keys: DataFrame, adding: DataFrame | None = None) -> None:
-        """Take out the rows that match ``keys`` in all its columns, rewriting only the files that hold one.
-
-        The rows of ``adding`` are stored in the same write.
-        """
-        untouched, rows = self._without_keys(name, keys)
-        if adding is not None:
-            rows = rows.unionByName(self._fitted(name, adding))
-        self._set_paths(name, [*untouched, self._write_files(name, rows)])
+        """Take out the rows that match ``keys`` in all its columns, and then add those of ``adding``."""
+        added = None if adding is None else self._write_files(name, self._fitted(name, adding))
+        self._add(name, (added, self._write_files(name, self._fitted(name, keys, keys.columns))), keys.columns)
 
     def compact(self, name: str) -> None:
-        """Merge the small files that many appends leave in a table. Its large files stay as they are."""
-        folders = [f"{self.root}/{path}" for path in self._paths(name)]
-        sizes = dict(list_files(self.spark, folders).select("path", "length").collect()) if folders else {}
-        small = sorted(_relative(file) for file, size in sizes.items() if size < SMALL_FILE_BYTES)
-        if len(small) > 1:
-            merged = self._write_files(name, self._read_paths(name, small).hint("rebalance"))
-            self._set_paths(name, [*sorted(set(map(_relative, sizes)) - set(small)), merged])
-
-    def unused_files(self) -> list[str]:
-        """The data files that no table lists any more. They can be expired while no job uses the folder."""
-        used = {path for name in self._tables for path in self._paths(name)}
-        files = [file for (file,) in list_files(self.spark, [self.root]).select("path").collect()]
-        return sorted(f for f in files if used.isdisjoint([_relative(f), _relative(f).rpartition("/")[0]]))
+        """Fold the newest parts of a table into one. An older part joins in if it is at most twice their size."""
+        parts, newer_bytes = self._entry(name)["parts"], 0
+        first = len(parts)
+        for rows, keys in reversed(parts):
+            size = estimated_bytes(self._read_paths(name, [rows or keys]))
+            if first < len(parts) and size > 2 * newer_bytes:
+                break
+            first, newer_bytes = first - 1, newer_bytes + size
+        if len(parts) - first > 1:
+            key, superseded = self._entry(name).get("key"), [keys for _, keys in parts[first:] if keys and first]
+            rows = self._write_files(name, self._read_parts(name, parts[first:]).hint("rebalance"))
+            keys = superseded and self._write_files(name, self._read_paths(name, superseded).select(*key).distinct())
+            parts[first:] = [(rows, keys or None)]
+
+    def unused_files(self) -> DataFrame:
+        """The ``path`` of each data file that no table lists any more. Expire them while no job uses the folder."""
+        used = [path for table in self._tables.values() for part in table["parts"] for path in part if path]
+        folder = F.substring_index(F.substring_index("path", "/", -3), "/", 2)
+        return list_files(self.spark, [self.root]).select("path").where(~folder.isin(used))
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes so far in one step, along with ``notes`` for the next run."""
         with self._lock:
             manifest = {"tables": self._tables, "notes": self.notes | notes}
-            self._manifest(self._version + 1).write_new_text(json.dumps(manifest))
-            self._version += 1
+            self._manifest(self.version + 1).write_new_text(json.dumps(manifest))
+            self.version += 1
             self.notes = manifest["notes"]
 
     def _manifest(self, version: int) -> SharedPath:
@@ -156,19 +163,32 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.root}")
         return self._tables[name]
 
-    def _paths(self, name: str) -> list[str]:
-        return self._entry(name)["paths"]
-
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
-    def _record(self, tables: Mapping[str, tuple[StructType, list[str]]]) -> None:
+    def _record(self, tables: Mapping[str, tuple[StructType, list[Part]]]) -> None:
         with self._lock:
-            for name, (schema, paths) in tables.items():
-                self._tables[name] = {"schema": schema.jsonValue(), "paths": paths}
+            for name, (schema, parts) in tables.items():
+                self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
 
-    def _set_paths(self, name: str, paths: list[str]) -> None:
-        self._record({name: (self._schema(name), paths)})
+    def _add(self, name: str, part: Part, key: Sequence[str] = ()) -> None:
+        with self._lock:
+            if key and self._entry(name).setdefault("key", list(key)) != list(key):
+                raise ValueError(f"the rows of {name} are superseded by {self._entry(name)['key']}, not by {key}")
+            self._entry(name)["parts"].append(part)
+
+    def _read_parts(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        key, runs, superseded = self._entry(name).get("key"), [[]], []
+        for rows, keys in parts:
+            if keys:
+                superseded.append(self._read_paths(name, [keys]).select(F.lit(len(runs)), F.struct(*key)))
+                runs.append([])
+            runs[-1] += [rows] if rows else []
+        if not superseded:
+            return self._read_paths(name, runs[0])
+        stored = union_all(self._read_paths(name, run).withColumn("_run", F.lit(n)) for n, run in enumerate(runs))
+        is_stale = [F.col("_run") < F.col("_since"), *[F.col(c).eqNullSafe(F.col("_key")[c]) for c in key]]
+        return stored.join(union_all(superseded).toDF("_since", "_key"), is_stale, "anti").drop("_run")
 
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -176,33 +196,19 @@ class Warehouse:
         return self.spark.read.schema(self._schema(name)).parquet(*[f"{self.root}/{path}" for path in paths])
 
     def _write_files(self, name: str, rows: DataFrame) -> str:
-        path = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}")
+        staged, path = self._staged.get(name, (None, None))
+        if rows is not staged:
+            path = f"{name}/{uuid4().hex}"
+            rows.write.parquet(f"{self.root}/{path}")
         return path
 
-    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = self._schema(name)
+    def _fitted(self, name: str, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        schema = StructType([field for field in self._schema(name) if field.name in columns or not columns])
         fitted = rows.select(*schema.names)
         if fitted.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{name} holds {schema.simpleString()}, not {fitted.schema.simpleString()}")
         return fitted
 
-    def _without_keys(self, name: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """The paths that hold none of the keys, and the remaining rows of the files that do."""
-        stored = self.read(name)
-        if not self._paths(name):
-            return [], stored
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        hits = lookup(located, keys, keys.columns, "semi", null_safe=True).select("_file").distinct()
-        # File names only: never more than the listing that Spark already holds for the scan.
-        touched = {_relative(file) for (file,) in hits.collect()}
-        survivors = lookup(self._read_paths(name, sorted(touched)), keys, keys.columns, "anti", null_safe=True)
-        # A folder that loses a file is listed file by file from now on.
-        paths = set(self._paths(name))
-        opened = paths & {file.rpartition("/")[0] for file in touched}
-        files = self._read_paths(name, sorted(opened)).inputFiles() if opened else []
-        return sorted((paths - opened).union(map(_relative, files)) - touched), survivors
-
 
 def store(frames: Mapping[str, DataFrame], output: str | None = None) -> Warehouse:
     """Write DataFrames as the tables of a new, complete warehouse."""
@@ -215,8 +221,3 @@ def store(frames: Mapping[str, DataFrame], output: str | None = None) -> Warehou
 def store_table(name: str, rows: DataFrame, output: str | None = None) -> DataFrame:
     """Write ``rows`` as the only table of a new warehouse and read them back."""
     return store({name: rows}, output).read(name)
-
-
-def _relative(file: str) -> str:
-    """Every data file lies two folders below the root."""
-    return "/".join(file.split("/")[-3:])

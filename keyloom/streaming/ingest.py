@@ -50,7 +50,7 @@ def start_deduplication(sales: DataFrame, output: str, every: str | None = None)
 def start_sales_merge(sales: DataFrame, cards: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the latest valid version of each sale, registering new product variants as they appear.
 
-    ``cards`` is a static table of the known customers. Any other buyer gets one placeholder in ``customers``.
+    ``cards`` is a static table of staged cards. With their first sale, a buyer is stored from it or as a placeholder.
     """
     warehouse = Warehouse(sales.sparkSession, output)
     merge.SALES.create_tables(warehouse)
@@ -58,7 +58,7 @@ def start_sales_merge(sales: DataFrame, cards: DataFrame, output: str, every: st
         warehouse.create_table(spec.name, spec.schema, exist_ok=True)
     if ADDRESSES.name not in warehouse.tables:
         warehouse.write({ADDRESSES.name: literal_rows(warehouse.spark, [UNKNOWN_ADDRESS], ADDRESSES.schema)})
-    store_buyers = partial(merge.add_placeholders, cards=cards)
+    store_buyers = partial(merge.add_buyers, cards=cards)
     return commit_each_batch(sales, warehouse, partial(merge.merge_sales, warehouse, store_buyers=store_buyers), every)
 
 

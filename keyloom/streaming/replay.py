@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators.joins import lookup
-from keyloom.operators.relational import total, union_all
-from keyloom.sales import merge
+from keyloom.operators.relational import except_distinct, total, union_all
+from keyloom.sales import merge, split
 from keyloom.sales.model import (
     ADDRESSES,
     CARDS_FEED,
@@ -24,6 +24,7 @@ from keyloom.sales.model import (
     CUSTOMERS,
     MONEY_TOTAL,
     PRODUCTS,
+    REJECTED_CARDS,
     SALES_EXPORT,
     SALES_FEED,
     STAGED_CARDS,
@@ -76,12 +77,17 @@ def stream_dependency_breaks(spark: SparkSession, data_dir: str, output: str | N
 
 
 def stream_normalize_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Normalize incoming sales, and read the latest version of each back through the written tables."""
+    """Normalize incoming sales, and read the latest version of each back through the written tables.
+
+    ``placeholder_buyer`` says that the buyer has no staged card at all, not even one that was refused.
+    """
     start = partial(ingest.start_sales_merge, cards=read_table(spark, data_dir, STAGED_CARDS))
     warehouse = _replay(spark, data_dir, [SALES_FEED], start, output)
     transactions = warehouse.read(TRANSACTIONS.name)
     variants = warehouse.read(PRODUCTS.name).join(warehouse.read(CROSSWALK.name), "product_id")
-    placeholders = warehouse.read(CUSTOMERS.name).select("customer_id", F.lit(True).alias("_placeholder"))
+    stand_ins = warehouse.read(CUSTOMERS.name).where(split.is_placeholder()).select("customer_id")
+    without_card = except_distinct(stand_ins, warehouse.read(REJECTED_CARDS).select("customer_id"))
+    placeholders = without_card.withColumn("_placeholder", F.lit(True))
     sales = lookup(transactions, variants, ["product_id"])
     sales = lookup(sales, placeholders, ["customer_id"], keys_from=transactions)
     return sales.select(*STAGED_SALES.columns, "product_id_old", F.isnotnull("_placeholder").alias("placeholder_buyer"))
@@ -91,8 +97,7 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str, output: str | No
     """Keep customers and addresses current from incoming card versions, and read each card back."""
     warehouse = _replay(spark, data_dir, [CARDS_FEED], ingest.start_card_merge, output)
     cards = lookup(warehouse.read(CUSTOMERS.name), warehouse.read(ADDRESSES.name), ["address_id"])
-    versions = warehouse.read(merge.CARDS.versions_table)
-    dated = cards.join(versions.groupBy("customer_id").agg(F.max("changed_at").alias("changed_at")), "customer_id")
+    dated = cards.join(warehouse.read(merge.CARDS.versions_table), "customer_id")
     return dated.select(*STAGED_CARDS.columns, "address_id", "changed_at")
 
 

@@ -99,6 +99,11 @@ def message(feed_id, record, changed=0, received=None):
     return {"feed_id": feed_id, **{name: START + timedelta(hours=hours) for name, hours in times.items()}, **record}
 
 
+def correction(correction_id, old, new, hours=0):
+    envelope = {"correction_id": correction_id, "corrected_at": START + timedelta(hours=hours)}
+    return {**envelope, **{f"old_{column}": value for column, value in old.items()}, **new}
+
+
 def export_fields(record):
     def field(value):
         text = "" if value is None else str(value)
@@ -114,6 +119,7 @@ def export_line(record):
 def write_tables(folder, **tables):
     """Write every input table as several Parquet files; a table that is not given is empty."""
     specs = [*model.STAGED, model.SALES_FEED, model.CARDS_FEED, model.DIRECTORY, model.PAIR_VERDICTS]
+    specs += [model.SALE_DELETIONS, model.CARD_DELETIONS, model.SALE_CORRECTIONS, model.CARD_CORRECTIONS]
     schemas = {spec.name: to_arrow_schema(spec.schema) for spec in [*specs, *[e.packed for e in model.EXPORTS]]}
     schemas |= {spec.name: pa.schema([(c, pa.int64()) for c in _key_columns(spec)]) for spec in ORDER_MODEL}
     assert set(tables) <= set(schemas)
@@ -184,7 +190,12 @@ def messy_tables(seed):
         ids = {"customer_id_a": hot_id(300) or 0, "customer_id_b": rng.randrange(300)}
         return {"pair_id": pair_id, **ids, "same_person": rng.choice([True, False, None])}
 
-    return {
+    def corrections(staged, make, mend):
+        named = with_copies([rng.choice(staged) if rng.random() < 0.9 else make() for _ in range(300)])
+        versions = [rng.choice([old, make(), *[mend(rng.randrange(150, 700))] * 2]) for old in named]
+        return [correction(n, old, new, rng.randrange(3)) for n, (old, new) in enumerate(zip(named, versions))]
+
+    tables = {
         "transaction_orig": with_copies([any_sale() for _ in range(400)]),
         "customer_orig": with_copies([any_card() for _ in range(300)]),
         "transaction_feed": feed(any_sale),
@@ -195,6 +206,12 @@ def messy_tables(seed):
         "customer_pair_reviews": [verdict(pair_id) for pair_id in range(-5, 400)],
         **{spec.name: [{c: hot_id(30) for c in _key_columns(spec)} for _ in range(40)] for spec in ORDER_MODEL},
     }
+    return tables | {
+        "transaction_deletions": feed(lambda: {"transaction_id": hot_id(500)}),
+        "customer_deletions": feed(lambda: {"customer_id": hot_id(400)}),
+        "transaction_corrections": corrections(tables["transaction_orig"], any_sale, sale),
+        "customer_corrections": corrections(tables["customer_orig"], any_card, card),
+    }
 
 
 def _key_columns(spec):

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,22 @@ def largest_task_share(result):
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def records_shuffled(spark):
+    """A list that receives, when the block ends, the records that each of its stages wrote to a shuffle."""
+    context, tracker, group, counts = spark.sparkContext, spark.sparkContext.statusTracker(), uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it has skipped.
+    for stage in filter(tracker.getStageInfo, stages):
+        counts.append(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from keyloom.operators import joins
 from keyloom.operators.joins import lookup, update_from_join
 from keyloom.operators.pairs import join_conflict_pairs, tiled_join
-from tests.support import bag, frame, largest_task_share, physical_plan
+from keyloom.operators.relational import with_turn
+from tests.support import bag, by_first, frame, largest_task_share, physical_plan, settings
 
 
 @pytest.fixture
@@ -36,6 +38,33 @@ def test_lookup_spreads_even_identical_hot_rows(like_a_cluster, skewed, table):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 1 / 4
 
 
+@pytest.mark.parametrize("seed, n_partitions", [(0, 2), (1, 3), (2, 8), (3, 17), (4, 32)])
+@pytest.mark.parametrize("last_column", ["0", "id"], ids=["identical rows", "constant first column"])
+def test_hot_rows_are_spread_whatever_the_probe_and_the_partitions(
+    spark, like_a_cluster, table, monkeypatch, seed, n_partitions, last_column
+):
+    monkeypatch.setattr(joins, "_PROBE_SEED", seed)
+    rows = spark.range(24_000, numPartitions=n_partitions).selectExpr("7 AS key", "0 AS first", last_column)
+    assert largest_task_share(lookup(rows, table, ["key"])) < 1 / 4
+
+
+def test_the_probe_is_repeatable_and_salts_as_many_keys_as_are_hot(spark):
+    rows = spark.range(1_800_000).select((F.col("id") % 600).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        pieces = [joins.pieces_per_key(rows, F.col("key")) for _ in range(2)]
+    assert all(1 < first == again for first, again in spark.range(600).toDF("key").select(*pieces).collect())
+
+
+def test_a_task_that_gets_its_rows_in_another_order_deals_them_alike(spark):
+    rows = [(n % 5, None if n % 3 else 1, 1 if n % 3 else None, {"n": n % 2}) for n in range(60)]
+
+    def turns(in_order):
+        dealt = with_turn(frame(spark, "a int, b int, c int, m map<string, int>", in_order).coalesce(1), "turn")
+        return by_first(dealt.select("turn", "a", "b", "c", "m"))
+
+    assert turns(rows) == turns(rows[::-1])
+
+
 def test_lookup_in_a_small_table_is_a_plain_broadcast(skewed, table):
     plan = physical_plan(lookup(skewed, table, ["key"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

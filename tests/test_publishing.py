@@ -86,6 +86,13 @@ def test_a_broken_link_is_caught_before_anything_is_written(spark, dirty_dir, ou
     assert not Path(output).exists()
 
 
+def test_the_files_that_were_checked_are_the_ones_published(spark, like_a_cluster, dirty_dir, output, monkeypatch):
+    checked = {}
+    monkeypatch.setattr(publish, "require_valid", lambda tables, _: checked.update(tables))
+    normalizing.normalize_sales(spark, dirty_dir, output)
+    assert set(checked["transactions"].inputFiles()) == set(Warehouse(spark, output).read("transactions").inputFiles())
+
+
 def test_a_lost_row_keeps_the_output_from_being_complete(spark, dirty_dir, output, monkeypatch):
     whole = split.transactions_table
     monkeypatch.setattr(split, "transactions_table", lambda *inputs: whole(*inputs).where("transaction_id > 1"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.validation import require_valid
 from keyloom.sales import merge
-from keyloom.sales.model import ADDRESS_KEY, ADDRESSES, CROSSWALK, CUSTOMERS, PRODUCT_ATTRIBUTES, PRODUCTS, SALES_FEED
+from keyloom.sales.model import ADDRESS_KEY, MODEL, PRODUCT_ATTRIBUTES, SALES_FEED, STAGED_CARDS
+from keyloom.sales.publish import read_model
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming import ingest, monitors, replay, replay_sql, runner
 from tests.datasets import card, message, sale
@@ -99,21 +100,28 @@ def test_deduplication_survives_a_batch_that_was_never_acknowledged(spark, inbox
 
 def test_the_sales_stream_never_changes_an_id_and_keeps_its_links_valid(spark, inbox, output):
     stream, deliver = inbox
-    query = ingest.start_sales_merge(stream, frame(spark, "customer_id bigint", [(1,)]), output, every="0 seconds")
+    cards = frame(spark, STAGED_CARDS.schema, [card(1), card(1), card(2, gender=None), card(3)])
+    query = ingest.start_sales_merge(stream, cards, output, every="0 seconds")
     try:
         deliver(message(1, sale(1, customer_id=7), changed=5), message(2, sale(2, order_status=None)))
         query.processAllAvailable()
         deliver(message(3, sale(3, brand="Alpha", customer_id=7)), message(4, sale(1, brand="Stale"), changed=4))
+        deliver(message(5, sale(5, customer_id=1)), message(6, sale(6, customer_id=2)))
         query.processAllAvailable()
     finally:
         query.stop()
     read = Warehouse(spark, output).read
     assert by_first(read("products").select("product_id", "brand")) == {1: "Velo", 2: "Alpha"}
-    assert by_first(read("transactions").select("transaction_id", "product_id")) == {1: 1, 3: 2}
-    assert by_first(read("customers").select("customer_id", "first_name")) == {7: "UNKNOWN"}
+    assert by_first(read("transactions").select("transaction_id", "product_id")) == {1: 1, 3: 2, 5: 1, 6: 1}
+    assert by_first(read("customers").select("customer_id", "first_name")) == {1: "Anna", 2: "UNKNOWN", 7: "UNKNOWN"}
     assert by_first(read(merge.SALES.rejected_table).select("feed_id", "reasons")) == {2: "null:order_status"}
-    parents = [CROSSWALK, PRODUCTS, ADDRESSES, CUSTOMERS]
-    require_valid({spec.name: read(spec.name) for spec in parents}, parents)
+    assert by_first(read("rejected_customers").select("customer_id", "reasons")) == {2: "null:gender"}
+    require_valid(read_model(Warehouse(spark, output)), MODEL)
+
+
+def test_the_streamed_sample_is_a_valid_model(spark, sample_dir, output):
+    replay.stream_normalize_sales(spark, sample_dir, output)
+    require_valid(read_model(Warehouse(spark, output)), MODEL)
 
 
 def test_only_news_about_a_variant_rewrite_what_the_watch_has_stored(spark, inbox, output):
@@ -122,7 +130,8 @@ def test_only_news_about_a_variant_rewrite_what_the_watch_has_stored(spark, inbo
     def catch_up(*rows):
         deliver(*rows)
         monitors.start_dependency_watch(stream, output).awaitTermination()
-        return Warehouse(spark, output).read(monitors.BROKEN_IDS).select("*", "_metadata.file_path").first()
+        ever_written = spark.read.parquet(f"{output}/{monitors.BROKEN_IDS}/*").count()
+        return Warehouse(spark, output).read(monitors.BROKEN_IDS).select("*", F.lit(ever_written)).first()
 
     first = catch_up(message(5, sale(1)), message(6, sale(2, brand=None)))
     assert catch_up(message(7, sale(3)), message(8, sale(4, brand=None))) == first

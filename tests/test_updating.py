@@ -1,14 +1,16 @@
 """Deliveries can be applied again, late, or not to the end, without harm."""
 
+from datetime import date
+
 import pytest
 
 from keyloom.operators.validation import ConstraintViolation
 from keyloom.plans import normalizing, updating
 from keyloom.sales import flat_updates, merge, split
-from keyloom.sales.model import ADDRESS_KEY
+from keyloom.sales.model import ADDRESS_KEY, CARDS_FEED, SALES_FEED
 from keyloom.sources.warehouse import Warehouse
 from tests.datasets import card, message, sale, write_tables
-from tests.support import bag, by_first, snapshot
+from tests.support import bag, by_first, frame, records_shuffled, snapshot
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,34 @@ def test_a_second_run_changes_no_table(spark, data_dir, output, job):
     assert stored_tables(spark, output) == first
 
 
+@pytest.mark.parametrize("job", [updating.extend_product_ids, updating.extend_address_ids])
+def test_a_second_run_still_knows_which_ids_are_new(spark, data_dir, output, job):
+    first = job(spark, data_dir, output).collect()
+    assert any(row.is_new for row in first) and bag(job(spark, data_dir, output)) == bag(first)
+
+
+def test_an_increment_of_one_sale_rewrites_and_shuffles_no_table(spark, larger_sample_dir, output):
+    normalizing.normalize_sales(spark, larger_sample_dir, output)
+    warehouse = Warehouse(spark, output)
+    stored = warehouse.read("transactions")
+    delivery = frame(spark, SALES_FEED.schema, [message(1, sale(stored.first().transaction_id))])
+    with records_shuffled(spark) as shuffled:
+        report = by_first(merge.apply_increment(warehouse, delivery, frame(spark, CARDS_FEED.schema, [])))
+    assert report["transactions"][1:3] == (0, 1) and 0 < sum(shuffled) < 300 < report["products"][0]
+    assert set(stored.inputFiles()) < set(warehouse.read("transactions").inputFiles())
+
+
+def test_a_sale_keeps_the_address_of_its_day_however_late_it_is_corrected(spark, data_dir_of):
+    days = {1: date(2022, 12, 8), 2: date(2025, 1, 2), 3: date(2025, 1, 3), 4: None}
+    data_dir = data_dir_of(
+        customer_orig=[card(1, address="Old Street")],
+        customer_feed=[message(1, card(1, address="New Street"), changed=48)],
+        transaction_feed=[message(n, sale(n, transaction_date=day), changed=900) for n, day in days.items()],
+    )
+    found = by_first(updating.address_at_time_of_sale(spark, data_dir).select("feed_id", "address"))
+    assert found == {1: "Old Street", 2: "Old Street", 3: "New Street", 4: None}
+
+
 def test_an_increment_keeps_ids_resolves_placeholders_and_ignores_stale_versions(spark, data_dir, data_dir_of, output):
     updating.normalize_increment(spark, data_dir, output)
     late = data_dir_of(
@@ -90,8 +120,8 @@ def test_a_failed_increment_leaves_the_previous_model(spark, data_dir, output, m
 def test_an_increment_that_loses_a_row_is_not_published(spark, data_dir, output, monkeypatch):
     store = merge.Feed.store
 
-    def lose_a_sale(feed, warehouse, winners, rows):
-        store(feed, warehouse, winners, rows.where("transaction_id <> 3") if feed is merge.SALES else rows)
+    def lose_a_sale(feed, warehouse, rows):
+        store(feed, warehouse, rows.where("transaction_id <> 3") if feed is merge.SALES else rows)
 
     monkeypatch.setattr(merge.Feed, "store", lose_a_sale)
     with pytest.raises(ConstraintViolation, match="rows of transactions do not add up"):

@@ -35,18 +35,36 @@ def test_a_failed_write_creates_none_of_its_tables(spark, warehouse):
     assert warehouse.tables == ["items"]
 
 
-def test_upsert_rewrites_only_the_files_it_must(spark, warehouse):
-    (first_file,) = warehouse.read("items").inputFiles()
+def test_updates_rewrite_no_stored_file_until_they_are_folded(spark, warehouse):
     warehouse.append("items", frame(spark, ITEMS, [(3, "c"), (4, "d")]).coalesce(1))
-    warehouse.upsert("items", frame(spark, ITEMS, [(3, None), (5, "e")]), ["id"])
-    assert by_first(warehouse.read("items")) == {1: "a", 2: "b", None: "c", 3: None, 4: "d", 5: "e"}
-    assert first_file in warehouse.read("items").inputFiles()
+    stored_files = set(warehouse.read("items").inputFiles())
+    warehouse.upsert("items", frame(spark, ITEMS, [(1, "A"), (3, None), (5, "e")]), ["id"])
+    assert by_first(warehouse.read("items")) == {1: "A", 2: "b", None: "c", 3: None, 4: "d", 5: "e"}
+    assert spark.read.parquet(*set(warehouse.read("items").inputFiles()) ^ stored_files).count() == 3
     warehouse.remove_rows("items", frame(spark, "id int", [(None,), (4,), (77,)]))
     warehouse.compact("items")
-    assert by_first(warehouse.read("items")) == {1: "a", 2: "b", 3: None, 5: "e"}
+    assert by_first(warehouse.read("items")) == {1: "A", 2: "b", 3: None, 5: "e"}
     assert len(warehouse.read("items").inputFiles()) == 1
 
 
+def test_compaction_leaves_a_large_part_alone_and_keeps_hiding_its_rows(spark, output):
+    warehouse = store({"items": spark.range(50_000).selectExpr("int(id)", "'old' AS name")}, output)
+    large_files = set(warehouse.read("items").inputFiles())
+    warehouse.upsert("items", frame(spark, ITEMS, [(1, "first"), (2, "first")]), ["id"])
+    warehouse.remove_rows("items", frame(spark, "id int", [(0,), (2,), (3,)]), frame(spark, ITEMS, [(3, "back")]))
+    warehouse.append("items", frame(spark, ITEMS, [(0, "again")]))
+    for _ in range(2):
+        assert by_first(warehouse.read("items").where("id < 5")) == {0: "again", 1: "first", 3: "back", 4: "old"}
+        warehouse.compact("items")
+    assert len(set(warehouse.read("items").inputFiles()) ^ large_files) == 2
+
+
+def test_an_earlier_version_stays_readable(spark, warehouse):
+    warehouse.upsert("items", frame(spark, ITEMS, [(1, "z")]), ["id"])
+    warehouse.commit()
+    assert [by_first(Warehouse(spark, warehouse.root, version).read("items"))[1] for version in (1, 2)] == ["a", "z"]
+
+
 def test_routed_rows_can_be_updated_like_any_others(spark, warehouse):
     warehouse.create_table("notes", frame(spark, "note string", []).schema)
     rows = frame(spark, f"{ITEMS}, note string", [(7, "g", None), (8, "h", None), (9, "i", "odd")])
@@ -57,12 +75,13 @@ def test_routed_rows_can_be_updated_like_any_others(spark, warehouse):
 
 
 def test_only_superseded_files_are_unused(spark, warehouse):
-    (superseded,) = warehouse.read("items").inputFiles()
     warehouse.write({"more": spark.range(2)})
     warehouse.append("items", frame(spark, ITEMS, [(3, "c")]))
-    assert warehouse.unused_files() == []
     warehouse.upsert("items", frame(spark, ITEMS, [(1, "z")]), ["id"])
-    assert [urlparse(file).path for file in warehouse.unused_files()] == [urlparse(superseded).path]
+    assert warehouse.unused_files().isEmpty()
+    superseded = {urlparse(file).path for file in warehouse.read("items").inputFiles()}
+    warehouse.replace("items", warehouse.read("items"))
+    assert {urlparse(file.path).path for file in warehouse.unused_files().collect()} == superseded
 
 
 def test_tables_can_be_queried_in_sql(spark, warehouse):
@@ -83,5 +102,8 @@ def test_refusals(spark, warehouse):
         warehouse.write({"items": spark.range(1)})
     with pytest.raises(ValueError, match="items holds"):
         warehouse.append("items", frame(spark, "id bigint, name string", []))
+    warehouse.upsert("items", frame(spark, ITEMS, []), ["id"])
+    with pytest.raises(ValueError, match="superseded by"):
+        warehouse.upsert("items", frame(spark, ITEMS, []), ["name"])
     with pytest.raises(LookupError):
         warehouse.read("nope")

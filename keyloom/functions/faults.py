@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructField
 
 from keyloom.functions.text import fold
 from keyloom.spec import Field, TableSpec
@@ -61,13 +61,15 @@ def is_too_long(field: Field, value: Column) -> Column:
 
 
 def does_not_fit(field: Field, held_type: DataType) -> Column:
-    """A value, now of ``held_type``, that cannot be converted to the declared type or is too long for it."""
+    """A value, now of ``held_type``, that the declared type cannot take, or only by losing its fraction or end."""
     value = F.col(field.name)
     if isinstance(held_type, IntegralType) and isinstance(field.type, IntegralType):
         # A cast that overflows throws internally, which is slow when most rows do.
         limit = 2 ** (_BITS[field.type.simpleString()] - 1)
         return value.isNotNull() & ~value.between(-limit, limit - 1)
     converted = value.try_cast(field.type)
+    if isinstance(held_type, FractionalType) and isinstance(field.type, IntegralType):
+        return value.isNotNull() & (converted.isNull() | (value % 1 != 0))
     return (value.isNotNull() & converted.isNull()) | is_too_long(field, converted)
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType
+from pyspark.sql.types import BooleanType, DateType, LongType
 
 from keyloom.functions.fields import typed_value
 from keyloom.functions.text import empty_to_null
 from keyloom.operators.relational import named
 
 _TEXT_LENGTHS = [2**power for power in range(2, 13)]
+# The digits before the point that an amount gets unless it needs more, and the most that a decimal has in all.
+_USUAL_DIGITS, _MAX_PRECISION = 14, 38
 
 
 def suggest_types(cells: DataFrame, min_percent: int) -> DataFrame:
@@ -18,23 +20,36 @@ def suggest_types(cells: DataFrame, min_percent: int) -> DataFrame:
 
     Returns ``n_values``, ``n_missing``, the length of the ``longest``, ``suggested_type``, and ``n_misfits``, the
     values that this type would refuse. Unlike Spark's inference, a few damaged values do not turn a column into
-    text, and digits with a leading zero, such as the postcode ``0042``, are not a number.
+    text. But no type is suggested that would quietly alter a value: one numeral with a leading zero, such as the
+    postcode ``0800``, rules out all number types, and a decimal has as many places as any value of the column.
     """
     text = empty_to_null(F.col("value"))
-    numeral = F.when(~text.rlike(r"\A-?0[0-9]"), text)
+    numeral = F.when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), F.ltrim(text, F.lit("-")))
     parsed = cells.select("column_name", text.alias("text"), numeral.alias("numeral")).withColumns(
-        {"length": F.length("text"), "integer": typed_value(F.col("numeral"), LongType())}
+        {
+            "length": F.length("text"),
+            "integer": typed_value(F.col("text"), LongType()),
+            "digits": F.length(F.split_part("numeral", F.lit("."), F.lit(1))),
+            "places": F.length(F.split_part("numeral", F.lit("."), F.lit(2))),
+        }
     )
+    unpadded, scale = ~F.bool_or((F.col("digits") > 1) & F.col("numeral").startswith("0")), F.max("places")
+
+    def decimal(digits: Column, n_held: Column) -> tuple[Column, Column]:
+        name = F.format_string("decimal(%d,%d)", digits + scale, scale)
+        return name, F.when(unpadded & (digits + scale <= _MAX_PRECISION), n_held)
+
     # How many values each type holds, narrowest type first.
-    holds = {
-        "boolean": F.count(typed_value(F.col("text"), BooleanType())),
-        "date": F.count(typed_value(F.col("text"), DateType())),
-        "int": F.count_if(F.col("integer").between(-(2**31), 2**31 - 1)),
-        "bigint": F.count("integer"),
-        "decimal(16,2)": F.count(typed_value(F.col("numeral"), DecimalType(16, 2))),
-        **{f"varchar({length})": F.count_if(F.col("length") <= length) for length in _TEXT_LENGTHS},
-    }
-    options = F.array(*[F.struct(*named({"name": name, "n": n})) for name, n in holds.items()])
+    holds = [
+        ("boolean", F.count(typed_value(F.col("text"), BooleanType()))),
+        ("date", F.count(typed_value(F.col("text"), DateType()))),
+        ("int", F.when(unpadded, F.count_if(F.col("integer").between(-(2**31), 2**31 - 1)))),
+        ("bigint", F.when(unpadded, F.count("integer"))),
+        decimal(F.lit(_USUAL_DIGITS), F.count_if(F.col("digits") <= _USUAL_DIGITS)),
+        decimal(F.max("digits"), F.count("numeral")),
+        *[(f"varchar({length})", F.count_if(F.col("length") <= length)) for length in _TEXT_LENGTHS],
+    ]
+    options = F.array(*[F.struct(*named({"name": name, "n": n})) for name, n in holds])
     counts = parsed.groupBy("column_name").agg(
         F.count("text").alias("n_values"),
         F.count_if(F.isnull("text")).alias("n_missing"),

@@ -61,16 +61,32 @@ LIST_REJECTED_LINES = union(
     for export in _EXPORTS
 )
 
-_NUMERAL = "-?(0|[1-9][0-9]*)"
-_FITS = {
-    "boolean": "regexp_full_match(v, '[tT][rR][uU][eE]|[fF][aA][lL][sS][eE]')",
-    "date": f"regexp_full_match(v, '{_DAY}') AND v >= '0001' AND try_cast(v AS DATE) IS NOT NULL",
-    "int": f"regexp_full_match(v, '{_NUMERAL}') AND try_cast(v AS INTEGER) IS NOT NULL",
-    "bigint": f"regexp_full_match(v, '{_NUMERAL}') AND try_cast(v AS BIGINT) IS NOT NULL",
-    "decimal(16,2)": rf"regexp_full_match(v, '{_NUMERAL}(\.[0-9]+)?') AND try_cast(v AS DECIMAL(16, 2)) IS NOT NULL",
-    **{f"varchar({4 << power})": f"length(v) <= {4 << power}" for power in range(11)},
-}
-_OPTIONS = ", ".join(f"{{'name': '{name}', 'n': count(*) FILTER ({fits})}}" for name, fits in _FITS.items())
+_IS_INTEGER, _IS_NUMERAL = (f"regexp_full_match(v, '{spelling}')" for spelling in (_INTEGER, _MONEY))
+_DIGITS = "length(ltrim(split_part(v, '.', 1), '-'))"
+_SCALE = f"max(length(split_part(v, '.', 2))) FILTER ({_IS_NUMERAL})"
+_UNPADDED = f"NOT bool_or({_IS_NUMERAL} AND regexp_matches(v, '^-?0[0-9]'))"
+
+
+def _option(name: str, fits: str, allowed: str = "true") -> str:
+    return f"{{'name': {name}, 'n': if({allowed}, count(*) FILTER ({fits}), 0)}}"
+
+
+def _decimal(digits: str, fits: str) -> str:
+    name = f"printf('decimal(%d,%d)', {digits} + {_SCALE}, {_SCALE})"
+    return _option(name, fits, f"{_UNPADDED} AND {digits} + {_SCALE} <= 38")
+
+
+_OPTIONS = ", ".join(
+    [
+        _option("'boolean'", "regexp_full_match(v, '[tT][rR][uU][eE]|[fF][aA][lL][sS][eE]')"),
+        _option("'date'", f"regexp_full_match(v, '{_DAY}') AND v >= '0001' AND try_cast(v AS DATE) IS NOT NULL"),
+        _option("'int'", f"{_IS_INTEGER} AND try_cast(v AS INTEGER) IS NOT NULL", _UNPADDED),
+        _option("'bigint'", f"{_IS_INTEGER} AND try_cast(v AS BIGINT) IS NOT NULL", _UNPADDED),
+        _decimal("14", f"{_IS_NUMERAL} AND {_DIGITS} <= 14"),
+        _decimal(f"max({_DIGITS}) FILTER ({_IS_NUMERAL})", _IS_NUMERAL),
+        *[_option(f"'varchar({4 << power})'", f"length(v) <= {4 << power}") for power in range(11)],
+    ]
+)
 SUGGEST_COLUMN_TYPES = union(
     f"""WITH cells AS (
             SELECT unnest({names(columns)}) AS column_name, unnest([nullif(text, '') FOR text IN texts]) AS v

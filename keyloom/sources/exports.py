@@ -22,26 +22,37 @@ from keyloom.sources.files import list_files
 from keyloom.sources.warehouse import Warehouse
 from keyloom.spec import Field, TableSpec
 
-_PARTS_PREFIX = "export=of-"
+_PARTS_COLUMN = "export"
+# File systems allow 255 bytes for the name of a folder.
+_MAX_LABEL_CHARS = 200
+# In a part file each line stands behind this mark, which no encoded name holds.
+_LINE_MARK = ">"
 
 
 def unpack_exports(lines: DataFrame, folder: str) -> None:
     """Lay a table of ``file_name`` and ``line`` out as text in a landing folder.
 
-    Each export becomes a subfolder that many tasks write to, so a huge one passes through no single task.
-    Its name is percent-encoded with ``~`` for ``%``, which every file system and URI carries unchanged.
+    Each export becomes a subfolder that many tasks write to, so a huge one passes through no single task. Since
+    any line may come first in a part file, where a reader would take U+FEFF for a byte order mark, every line gets
+    a mark in front. A name that is too long for a folder stands before that mark.
     """
-    encoded = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
-    column, prefix = _PARTS_PREFIX.split("=")
-    parts = lines.select(F.concat(F.lit(prefix), encoded).alias(column), "line")
+    encoded = _encoded(F.col("file_name"))
+    marked = F.concat(F.when(F.length(encoded) > _MAX_LABEL_CHARS, encoded).otherwise(""), F.lit(_LINE_MARK), "line")
+    parts = lines.select(_label(F.col("file_name")).alias(_PARTS_COLUMN), marked.alias("line"))
     # Unsorted, every task might start a part file in every subfolder.
-    sort_rows(parts, [column]).write.mode("append").partitionBy(column).text(folder)
+    sort_rows(parts, [_PARTS_COLUMN]).write.mode("append").partitionBy(_PARTS_COLUMN).text(folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], line_end: str) -> DataFrame:
     """``file_name`` and ``line`` of the exports under ``path``, from ``spark.read`` or ``spark.readStream``."""
     text = reader.options(recursiveFileLookup="true", lineSep=line_end).text(path)
-    return text.select(_export_name().alias("file_name"), F.col("value").alias("line"))
+    text = text.select("value", _folder_label().alias("label"), _own_name().alias("own_name"))
+    label, head = F.col("label"), F.substring_index("value", _LINE_MARK, 1)
+    encoded = F.when(label.startswith("of-"), F.substr(label, F.lit(4))).otherwise(head)
+    return text.select(
+        F.nvl2(label, F.url_decode(F.replace(encoded, F.lit("~"), F.lit("%"))), "own_name").alias("file_name"),
+        F.nvl2(label, F.substr("value", F.length(head) + 2), "value").alias("line"),
+    )
 
 
 def is_header(spec: TableSpec) -> Column:
@@ -116,12 +127,13 @@ class Export:
     def import_folder(self, warehouse: Warehouse, folder: str) -> None:
         """Import the exports in ``folder`` whose names are not in the log. The others are not even opened."""
         spark = warehouse.spark
-        imported = warehouse.read(self.log_table).select("file_name")
+        imported = warehouse.read(self.log_table).select(_label(F.col("file_name")).alias("label"))
         paths = [folder]
         if not imported.isEmpty():
-            files = list_files(spark, [folder]).select("path", _export_name().alias("file_name"))
+            label = F.coalesce(_folder_label(), _label(_own_name()))
+            files = list_files(spark, [folder]).select("path", label.alias("label"))
             # File names only: never more than the listing that Spark already holds for the scan.
-            new_files = lookup(files, imported, ["file_name"], "anti").collect()
+            new_files = lookup(files, imported, ["label"], "anti").collect()
             paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in new_files]
         if paths:
             self.import_lines(warehouse, read_lines(spark.read, paths, self.line_end))
@@ -158,9 +170,23 @@ def _split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return lines.where(~is_header(spec)).select("file_name", "line", split_fields(F.col("line")).alias("_texts"))
 
 
-def _export_name() -> Column:
+def _encoded(name: Column) -> Column:
+    """Percent-encoded with ``~`` for ``%``, which every file system and URI carries unchanged."""
+    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+
+
+def _label(name: Column) -> Column:
+    """What the subfolder of an export is called: after its name, or after a digest if that would be too long."""
+    by_name, by_digest = F.concat(F.lit("of-"), _encoded(name)), F.concat(F.lit("sha-"), F.sha2(name, 256))
+    return F.when(F.length(_encoded(name)) > _MAX_LABEL_CHARS, by_digest).otherwise(by_name)
+
+
+def _folder_label() -> Column:
+    """The label of the subfolder that a part file lies in; null for any other file."""
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    of_parts = F.replace(F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1)), F.lit("~"), F.lit("%"))
+    return F.when(parent.startswith(f"{_PARTS_COLUMN}="), F.substring_index(parent, "=", -1))
+
+
+def _own_name() -> Column:
     # Spark gives file names as in a URI, where a plus sign stands for itself.
-    of_file = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(parent.startswith(_PARTS_PREFIX), of_parts).otherwise(of_file))
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

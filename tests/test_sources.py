@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegerType, StringType
 
 from keyloom import Field, TableSpec
+from keyloom.operators.declarations import suggest_types
 from keyloom.plans import loading
 from keyloom.session import run_together
 from keyloom.sources import catalog
@@ -19,6 +20,7 @@ from keyloom.sources.exports import Export, parse_lines
 from keyloom.sources.scratch import materialize, scratch_scope, shared_folder
 from keyloom.sources.tables import load_typed, save_typed
 from keyloom.sources.warehouse import Warehouse
+from tests.datasets import export_line, sale
 from tests.support import bag, by_first, frame, snapshot
 
 CODES = TableSpec("codes", (Field("id", IntegerType(), required=True), Field("code", StringType(), 6)))
@@ -125,6 +127,35 @@ def test_loading_both_exports_again_changes_nothing(spark, messy_dir, output):
     assert kept == bag(loading.list_rejected_lines(spark, messy_dir).drop("source_table"))
 
 
+def test_long_names_and_lines_that_begin_like_a_byte_order_mark(spark, data_dir_of, output):
+    long_name, marked = "выгрузка продаж>" * 9, "\N{ZERO WIDTH NO-BREAK SPACE}" + export_line(sale(2))
+    lines = [(f"{long_name}1", export_line(sale(1, brand="a>b"))), (f"{long_name}2", marked), ("short", marked)]
+    data_dir = data_dir_of(transaction_file=[{"file_name": name, "line": line} for name, line in lines])
+    assert bag(loading.load_transactions(spark, data_dir)) == bag([sale(1, brand="a>b").values()])
+    assert bag(loading.list_rejected_lines(spark, data_dir).select("file_name", "line")) == bag(lines[1:])
+    for _ in range(2):
+        report = loading.load_staging(spark, data_dir, output).select("file_name", "n_loaded", "n_rejected")
+        assert by_first(report) == {f"{long_name}1": (1, 0), f"{long_name}2": (0, 1), "short": (0, 1)}
+
+
+def test_no_type_is_suggested_that_would_alter_a_value(spark):
+    columns = {
+        "postcode": ["2000"] * 999 + ["0800"],
+        "count": ["2000"] * 998 + ["0", "n/a"],
+        "share": ["0.12345"] * 9 + ["-3"],
+        "huge": ["1" * 20 + ".5"],
+        "endless": ["0." + "3" * 40],
+    }
+    cells = frame(spark, "column_name string, value string", [(c, v) for c, values in columns.items() for v in values])
+    assert by_first(suggest_types(cells, 99).select("column_name", "suggested_type", "n_misfits")) == {
+        "postcode": ("varchar(4)", 0),
+        "count": ("int", 1),
+        "share": ("decimal(19,5)", 0),
+        "huge": ("decimal(21,1)", 0),
+        "endless": ("varchar(64)", 0),
+    }
+
+
 def test_a_staging_table_is_created_only_once(spark, empty_dir, output):
     loading.load_customers(spark, empty_dir, output)
     with pytest.raises(ValueError, match="staged_customers already exists"):
@@ -135,12 +166,14 @@ def test_catalog_tables_enforce_their_declaration(spark):
     name = f"codes_{uuid4().hex}"
     catalog.create_table(spark, name, CODES)
     catalog.insert_select(name, ["code", "id"], frame(spark, "id string, code bigint", [("a", 1)]))
-    catalog.insert_select(name, ["ID"], frame(spark, "n int", [(2,)]))
+    catalog.insert_select(name, ["ID"], frame(spark, "n decimal(16,2)", [(Decimal("2.00"),)]))
     refusals = [
         (["id"], "a int, b int", [(3, 4)], "1 columns are listed"),
         (["id", "ID"], "a int, b int", [(3, 4)], "not distinct columns"),
         (["nope"], "a int", [(3,)], "not distinct columns"),
         (["id"], "a bigint", [(3,), (2**31,)], "does not fit"),
+        (["id"], "a decimal(16,2)", [(Decimal("12.75"),)], "does not fit"),
+        (["id"], "a double", [(-0.5,)], "does not fit"),
         (["id", "code"], "a int, b string", [(3, "toolong")], "does not fit"),
         (["code"], "b string", [("c",)], "is required"),
     ]

@@ -17,8 +17,6 @@ from keyloom.sources.scratch import materialize
 
 # Standard deviations by which the hit rate of a clue is discounted for its small sample.
 _CAUTION = 2.0
-# Significant digits of a median: at most 9,000 distinct values per power of ten.
-_MEDIAN_DIGITS = 4
 
 
 def predict_label(rows: DataFrame, training: DataFrame, evidence: Sequence[str], label: str, name: str) -> DataFrame:
@@ -68,12 +66,11 @@ def predict_amount(
 
     def fit(level: str) -> DataFrame:
         keys, value = levels[level]
-        median = F.when(F.sum("_n") >= min_examples, _median(value, "_n"))
+        median = F.when(F.sum("_n") >= min_examples, F.percentile(value, 0.5, F.col("_n")))
         return materialize(without_nulls(examples.groupBy(*keys).agg(median.alias(level)), [level]))
 
-    (overall_ratio,), *tables = run_together(
-        rows.sparkSession, examples.agg(_median(ratio, "_n")).first, *[partial(fit, level) for level in levels]
-    )
+    overall = examples.agg(F.percentile(ratio, 0.5, F.col("_n")))
+    (overall_ratio,), *tables = run_together(rows.sparkSession, overall.first, *[partial(fit, one) for one in levels])
     joined = rows
     for (keys, _), medians in zip(levels.values(), tables):
         joined = lookup(joined, medians, keys, null_safe=True, keys_from=rows)
@@ -82,12 +79,6 @@ def predict_amount(
     return joined.select(*rows.columns, F.when(estimate < 0, 0.0).otherwise(estimate).alias(name))
 
 
-def _median(values: Column, count: str) -> Column:
-    """The median of weighted values. They are rounded first, which bounds the table of counts that it keeps."""
-    scale = F.pow(10.0, _MEDIAN_DIGITS - 1 - F.floor(F.log10(F.abs(values))))
-    return F.percentile(F.when(values == 0, 0.0).otherwise(F.rint(values * scale) / scale), 0.5, F.col(count))
-
-
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
     spread = _CAUTION * F.sqrt(hits * (1 - hits / trials) + _CAUTION**2 / 4)
     return (hits + _CAUTION**2 / 2 - spread) / (trials + _CAUTION**2)

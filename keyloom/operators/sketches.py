@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from keyloom.functions.bits import single_bit
+from keyloom.operators.joins import lookup
 from keyloom.operators.relational import count_by, group_by_each, named, total, without_nulls
 
 _MERGE_GROUPS = 256
@@ -138,17 +139,17 @@ def build_key_filter(rows: DataFrame, column: str) -> DataFrame:
     keys = without_nulls(rows, [column])
     n_words = keys.count() // _FILTER_KEYS_PER_WORD + 1
     words = keys.groupBy(_filter_word(column, n_words).alias("word"))
-    return words.agg(F.bit_or(_filter_bits(column)).alias("bits"), F.lit(n_words).cast("bigint").alias("n_words"))
+    return words.agg(F.bit_or(_filter_bits(column)).alias("bits", metadata={"n_words": n_words}))
 
 
 def absent_from_filter(rows: DataFrame, column: str, key_filter: DataFrame) -> DataFrame:
-    """The non-null values that are certainly not in the filter, with their ``n_rows``. A few are missed."""
-    n_words = next((word.n_words for word in key_filter.take(1)), 1)
-    keys = count_by(without_nulls(rows, [column]), [column]).withColumn("word", _filter_word(column, n_words))
-    # Distinct hashed keys cannot be skewed, so this needs no salting.
-    probed = keys.join(key_filter.select("word", "bits"), "word", "left")
-    wanted = _filter_bits(column)
-    return probed.where(~F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)).select(column, "n_rows")
+    """The non-null values that are certainly not in the filter, with their ``n_rows``. A few are missed.
+
+    The bits are tested before anything is grouped, so with a filter that can be broadcast only misses are shuffled.
+    """
+    word, wanted = _filter_word(column, key_filter.schema["bits"].metadata["n_words"]), _filter_bits(column)
+    probed = lookup(without_nulls(rows, [column]).select(column, word.alias("word")), key_filter, ["word"])
+    return count_by(probed.where(~F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)), [column])
 
 
 def _estimate(sketches: str) -> Column:

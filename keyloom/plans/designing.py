@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import permutations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators import dependencies, discovery
-from keyloom.operators.decomposition import describe_split, propose_split
+from keyloom.operators.decomposition import describe_design, design_split
 from keyloom.operators.keys import row_number_keys
 from keyloom.operators.pairs import join_conflict_pairs
 from keyloom.operators.relational import distinct_rows, filter_equals, sort_rows, stack_labelled
@@ -82,10 +80,7 @@ def attribute_independence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every ordered pair of card columns for how nearly the first determines the second."""
-    columns = [column for column in STAGED_CARDS.columns if column not in STAGED_CARDS.primary_key]
-    claims = [dependencies.Dependency((left,), right) for left, right in permutations(columns, 2)]
-    weighted = dependencies.weigh_equally(read_cards(spark, data_dir).distinct(), columns)
-    return dependencies.score_dependencies(weighted, claims)
+    return dependencies.score_column_pairs(read_cards(spark, data_dir).distinct().drop(*STAGED_CARDS.primary_key))
 
 
 def verify_lossless_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +126,10 @@ def propose_third_normal_form(spark: SparkSession, data_dir: str, tolerance: flo
 
     One row per proposed table with its key, its other columns, the tables it links to, and the rows it would
     hold. Rows that contradict the proposal are not altered; they would go whole to the ``_exceptions`` table.
+    A dependency that holds but was not used has a row without a table, and the reason in ``set_aside_because``.
     """
 
     def propose(rows: DataFrame, spec: TableSpec) -> DataFrame:
-        return describe_split(rows, propose_split(rows, tolerance), spec.name)
+        return describe_design(rows, design_split(rows, tolerance), spec.name)
 
     return for_both_tables(spark, data_dir, propose).withColumnRenamed("table_name", "source_table")

@@ -1,12 +1,13 @@
 """Searching for keys and dependencies, and proposing a normal form."""
 
 import random
+from decimal import Decimal
 from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators import discovery
+from keyloom.operators import decomposition, discovery
 from keyloom.operators.decomposition import ProposedTable, apply_split, decompose, describe_split, propose_split
 from keyloom.operators.dependencies import Dependency, bound_excess, collect_scores, weigh_tuples
 from keyloom.operators.joins import lookup
@@ -43,13 +44,56 @@ def test_planted_dependencies_are_found_despite_dirty_rows(proposal):
     }
 
 
-def test_the_split_is_lossless_and_its_keys_hold(orders, proposal):
-    contents, exceptions = apply_split(orders, proposal)
+def split_without_loss(rows, proposal):
+    contents, exceptions = apply_split(rows, proposal)
     for table, content in zip(proposal, contents):
         assert content.select(*table.key).distinct().count() == content.count()
     steps = zip(proposal[1:], contents[1:])
     rejoined = reduce(lambda rows, step: lookup(rows, step[1], step[0].key, null_safe=True), steps, contents[0])
-    assert bag(rejoined.select(*orders.columns)) + bag(exceptions) == bag(orders.distinct())
+    assert bag(rejoined.select(*rows.columns)) + bag(exceptions) == bag(rows.distinct())
+    return contents, exceptions
+
+
+@pytest.mark.parametrize("determinant", ["abc", "abcd", "abcde"])
+def test_a_determinant_of_any_width_is_found(spark, determinant):
+    rng = random.Random(1)
+    draws = [[rng.randrange(3) for _ in determinant] for _ in range(900)]
+    columns = ", ".join(f"{name} int" for name in ["id", *determinant, "code"])
+    rows = frame(spark, columns, [(n, *values, sum(values) % 3 // 2) for n, values in enumerate(draws)])
+    proposal = propose_split(rows)
+    assert proposal == [ProposedTable(("id",), tuple(determinant)), ProposedTable(tuple(determinant), ("code",))]
+    assert split_without_loss(rows, proposal)[1].isEmpty()
+
+
+def test_a_key_of_three_columns(spark):
+    rows = [(a, b, c, hash((a, b, c)) % 2) for a in range(6) for b in range(7) for c in range(8)]
+    assert propose_split(frame(spark, "a int, b int, c int, d int", rows)) == [ProposedTable(("a", "b", "c"), ("d",))]
+
+
+def test_a_chain_is_split_although_its_links_have_similar_sizes(spark):
+    rows = spark.range(999).selectExpr("id", "id % 100 AS town", "id % 100 % 80 AS region", "id % 10 AS zone")
+    proposal = propose_split(rows)
+    assert proposal[1:] == [ProposedTable(("town",), ("region",)), ProposedTable(("region",), ("zone",))]
+    assert split_without_loss(rows, proposal)[1].isEmpty()
+
+
+def test_amounts_and_columns_that_seldom_repeat_can_be_determinants(spark):
+    rows = [(n, n % 700, n % 700 % 9, Decimal(n % 31), Decimal(n % 31 // 4)) for n in range(1000)]
+    proposal = propose_split(frame(spark, "id int, home int, floor int, price decimal(9), tax decimal(9)", rows))
+    assert set(proposal[1:]) == {ProposedTable(("home",), ("floor",)), ProposedTable(("price",), ("tax",))}
+
+
+def test_dependencies_that_are_not_used_are_reported_with_the_reason(spark):
+    rows = [(n, n % 90, n % 90 % 7 < 2, n == 50) for n in range(100)]
+    design = decomposition.design_split(frame(spark, "id int, home int, pet boolean, rare boolean", rows))
+    assert len(design.tables) == 1 and design.set_aside == {
+        Dependency((), "rare"): decomposition.NEARLY_CONSTANT,
+        Dependency(("home",), "pet"): decomposition.BY_CHANCE,
+    }
+
+
+def test_the_split_is_lossless_and_its_keys_hold(orders, proposal):
+    contents, exceptions = split_without_loss(orders, proposal)
     assert exceptions.count() == 9
     described = [row.n_rows for row in describe_split(orders, proposal, "orders").collect()]
     assert described == [table.count() for table in [*contents, exceptions]]

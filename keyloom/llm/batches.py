@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextvars import copy_context
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.sizing import estimated_bytes
-from keyloom.sources.scratch import materialize
+from keyloom.sources.scratch import materialize, scratch_scope
 
 # A kernel makes some dozens of bytes of working arrays per byte of text; this keeps them near the processor.
 PORTION_BYTES = 1 << 18
@@ -27,7 +29,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def for_kernels(rows: DataFrame) -> DataFrame:
-    """The rows, ready for costly work per row: a table too small to be read by every core is dealt to all.
+    """The rows, ready for costly work per row: a small table in too few files is dealt out to all cores.
 
     Unless the session has its own limit, Arrow batches are from now on held to 8 MB instead of 10,000 texts.
     """
@@ -36,7 +38,8 @@ def for_kernels(rows: DataFrame) -> DataFrame:
         spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
     n_tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+    is_lumped = size < cores * _SMALL_BYTES_PER_CORE and n_tasks > max(len(rows.inputFiles()), 1)
+    return rows.repartition(n_tasks) if is_lumped else rows
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -81,3 +84,10 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def stored_result(compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Store what ``compute`` returns, and free all that it has stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, compute(*arguments))

@@ -5,7 +5,8 @@ The groups are those that checking every pair of bucket mates would give. They a
 1. Each member of a bucket is checked against one pivot. That is linear, and unites a crowd of near copies.
 2. Only where a bucket still spans several groups, the members outside its largest group meet the others, in
    tiles that go to different tasks. A pair is looked at in the first bucket that it shares, and its texts are
-   fetched only if its sketches are close.
+   fetched only if its sketches are close. Where many members are outside, as when they merely share a passage,
+   those that provably cannot be linked are first kept from meeting.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from keyloom.llm.batches import stored
 from keyloom.operators.graph import connected_components
 from keyloom.operators.joins import lookup, pieces_per_key
 from keyloom.operators.pairs import tiled_join
+from keyloom.operators.relational import named
 
 TILE_ROWS = 256
 BLOCK_LINKS = 1_000_000
@@ -30,33 +32,47 @@ BLOCK_LINKS = 1_000_000
 
 @dataclass(frozen=True)
 class LinkRule:
-    """Two nodes are linked if they share one of their ``n_buckets`` buckets and pass both tests."""
+    """Two nodes are linked if they agree in one of their ``n_buckets`` ``buckets`` and pass both tests.
+
+    ``find_aloof`` is given the ``node``, ``group`` and ``text`` of a crowd. It returns nodes of which no two in
+    different groups are similar, and calls those ``hopeless`` that are similar to no node of another group at all.
+    """
 
     n_buckets: int
+    buckets: Column
     sketches_close: Callable[[Column, Column], Column]
     texts_similar: Callable[[Column, Column], Column]
+    find_aloof: Callable[[DataFrame], DataFrame] | None = None
 
 
 def group_similar(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame], rule: LinkRule) -> DataFrame:
     """The rows of ``nodes`` that have a link, with ``group``, the least node that each is connected to.
 
-    ``nodes`` is a stored table with a unique bigint ``node``, its array of ``buckets`` and its ``sketch``.
-    ``with_text`` turns some of its rows into ``node`` and ``text``; it is called once.
+    ``nodes`` is a stored table with a unique bigint ``node``, its ``sketch``, and what its buckets are made from.
+    ``with_text`` turns some of its rows into ``node`` and ``text``.
     """
-    members = stored(_bucket_mates(nodes))
-    candidates = stored(nodes.join(members.select("node").distinct().hint("shuffle_hash"), "node", "semi"))
-    texts = stored(with_text(candidates))
-    sketches = candidates.select("node", "sketch")
-
-    spokes = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    one_end = spokes.distinct().join(sketches.toDF("b", "sketch_b"), "b")
-    both_ends = lookup(one_end, sketches.toDF("a", "sketch_a"), ["a"], "inner", keys_from=spokes)
-    close = both_ends.where(rule.sketches_close(F.col("sketch_a"), F.col("sketch_b")))
-    groups = union_find(_confirmed(stored(close.select("a", "b")), texts, rule))
-
-    across = stored(_close_across_groups(members, groups, candidates, rule))
+    members = stored(_bucket_mates(nodes, rule.buckets))
+    candidates = stored(_among(nodes, members))
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        return with_text(stored(_among(candidates, some).drop("buckets", "sketch")))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+        one_end = lookup(pairs, texts.toDF("b", "text_b"), ["b"], "inner")
+        both_ends = lookup(one_end, texts.toDF("a", "text_a"), ["a"], "inner", keys_from=pairs, exploded=True)
+        return both_ends.where(rule.texts_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
+
+    groups = union_find(confirmed(stored(_close_to_pivot(members, candidates, rule))))
+    unsettled = stored(_in_mixed_buckets(members, groups, candidates, rule)).withColumn("aloof", F.lit(False))
+    crowd = unsettled.where("crowded").select("node", "group")
+    if rule.find_aloof and not crowd.isEmpty():
+        aloof = rule.find_aloof(texts_of(crowd).join(crowd.distinct(), "node")).withColumn("crowded", F.lit(True))
+        judged = unsettled.join(aloof, ["node", "crowded"], "left").withColumn("aloof", F.isnotnull("hopeless"))
+        unsettled = stored(judged.where("hopeless IS NOT TRUE"))
+    across = stored(_close_across_groups(unsettled, rule))
     if not across.isEmpty():
-        groups = union_find(groups.union(_confirmed(across, texts, rule)))
+        groups = union_find(groups.union(confirmed(across)))
     return stored(candidates.drop("buckets", "sketch").join(groups, "node"))
 
 
@@ -82,44 +98,55 @@ def in_pieces(rows: DataFrame, key: str, *further_keys: str) -> tuple[DataFrame,
     return salted, Window.partitionBy(key, *further_keys, "salt")
 
 
-def _bucket_mates(nodes: DataFrame) -> DataFrame:
+def _among(nodes: DataFrame, some: DataFrame) -> DataFrame:
+    return nodes.join(some.select("node").distinct().hint("shuffle_hash"), "node", "semi")
+
+
+def _bucket_mates(nodes: DataFrame, buckets: Column) -> DataFrame:
     """The nodes that are not alone in a bucket. A hot bucket is ``split`` into pieces with a ``pivot`` each."""
-    members, piece = in_pieces(nodes.select("node", F.explode("buckets").alias("bucket")), "bucket")
+    members, piece = in_pieces(nodes.select("node", F.explode(buckets).alias("bucket")), "bucket")
     placed = members.withColumns({"pivot": F.min("node").over(piece), "n": F.count("*").over(piece)})
     return placed.where("n > 1 OR split").select("node", "bucket", "pivot", "split")
 
 
-def _close_across_groups(members: DataFrame, groups: DataFrame, candidates: DataFrame, rule: LinkRule) -> DataFrame:
-    """The bucket mates ``a`` and ``b`` that are not yet connected and have close sketches, each pair once."""
+def _close_to_pivot(members: DataFrame, candidates: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each pivot ``a`` with those of its bucket mates ``b`` whose sketches are close to its own."""
+    sketches = candidates.select("node", "sketch")
+    spokes = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    one_end = spokes.distinct().join(sketches.toDF("b", "sketch_b"), "b")
+    both_ends = lookup(one_end, sketches.toDF("a", "sketch_a"), ["a"], "inner", keys_from=spokes)
+    return both_ends.where(rule.sketches_close(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
+
+
+def _in_mixed_buckets(members: DataFrame, groups: DataFrame, candidates: DataFrame, rule: LinkRule) -> DataFrame:
+    """The members of the buckets that span several groups, and whether each is ``inside`` the largest of them."""
     # The pivot of a whole bucket has met all its mates.
     unmet = members.where("node != pivot OR split")
     placed = unmet.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-    mixed = (
-        placed.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n_groups"))
-        .where("n_groups > 1")
-    )
-    member = F.struct("node", "group", (F.col("group") == F.col("largest")).alias("inside"), "buckets", "sketch")
-    unsettled = stored(
+    largest, n_outside = F.max(F.struct("count", "group"))["group"], F.sum("count") - F.max("count")
+    sizes = placed.groupBy("bucket", "group").count()
+    mixed = sizes.groupBy("bucket").agg(largest.alias("largest"), n_outside.alias("n_outside")).where("n_outside > 0")
+    flags = {"inside": F.col("group") == F.col("largest"), "crowded": F.col("n_outside") > TILE_ROWS}
+    return (
         lookup(placed, mixed, ["bucket"], "inner", keys_from=unmet)
         .join(candidates, "node")
-        .select("bucket", member.alias("a"))
+        .select("bucket", "node", "group", "sketch", rule.buckets.alias("buckets"), *named(flags))
     )
-    a, b = F.col("a"), F.col("b")
-    met = tiled_join(unsettled, unsettled.where(~a.inside).toDF("bucket", "b"), ["bucket"], TILE_ROWS)
+
+
+def _close_across_groups(unsettled: DataFrame, rule: LinkRule) -> DataFrame:
+    """The bucket mates ``a`` and ``b`` that are not yet connected and have close sketches, each pair once."""
+    member, a, b = F.struct("node", "group", "inside", "buckets", "sketch"), F.col("a"), F.col("b")
+    # Aloof outsiders have a lane of their own, in which they meet only the members that are not aloof.
+    lanes = F.sequence(F.lit(0), (F.col("crowded") & ~F.col("aloof")).cast("int"))
+    everyone = unsettled.select("bucket", F.explode(lanes).alias("lane"), member.alias("a"))
+    outsiders = unsettled.where("NOT inside").select("bucket", F.expr("int(aloof) AS lane"), member.alias("b"))
+    met = tiled_join(everyone, outsiders, ["bucket", "lane"], TILE_ROWS)
     first_shared = F.coalesce(*[F.when(a.buckets[i] == b.buckets[i], a.buckets[i]) for i in range(rule.n_buckets)])
     due = (a.inside | (a.group < b.group)) & (first_shared == F.col("bucket"))
     return met.where(due & rule.sketches_close(a.sketch, b.sketch)).select(a.node.alias("a"), b.node.alias("b"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
-    one_end = lookup(pairs, texts.toDF("b", "text_b"), ["b"], "inner")
-    both_ends = lookup(one_end, texts.toDF("a", "text_a"), ["a"], "inner", keys_from=pairs, exploded=True)
-    return both_ends.where(rule.texts_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
-
-
 def _unite_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find on arrays: every root hooks onto the least root it is linked to, then all paths are compressed."""
     parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]

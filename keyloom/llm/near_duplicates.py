@@ -15,9 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import ids_and_texts, stored, text_function
+from keyloom.llm.batches import ids_and_texts, stored, stored_result, text_function
 from keyloom.llm.linking import LinkRule, group_similar
 from keyloom.llm.ragged import Ragged, matrix_lists, mix, seeds, shingles, spaced_words
+from keyloom.llm.sieve import sieve_for
 from keyloom.operators.joins import lookup
 
 # At most 256, so that a permutation of the slots takes a byte per slot.
@@ -40,12 +41,12 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     A null or wordless text is linked with nothing. A row without an id is linked with nothing and kept. Rows that
     share an id are each placed by their own text.
     """
-    return _components(docs, shingle_words, threshold).drop("text_hash")
+    return stored_result(_components, docs, shingle_words, threshold).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns. Rows equal in id and text stay once."""
-    kept = _components(docs, shingle_words, threshold).where("kept").select("doc_id", "text_hash")
+    kept = stored_result(_components, docs, shingle_words, threshold).where("kept").select("doc_id", "text_hash")
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.join(kept.select(F.struct("*").alias("key")), "key", "semi").dropDuplicates(["key"]).select("row.*")
@@ -124,11 +125,13 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
 
     def with_text(wanted: DataFrame) -> DataFrame:
         key = ["doc_id", "text_hash"]
-        found = docs.select("doc_id", text_hash, "text").join(wanted.select("node", *key), key)
+        sifted = docs.where(sieve_for(wanted, F.xxhash64("doc_id")).condition(F.xxhash64("doc_id")))
+        found = sifted.select("doc_id", text_hash, "text").join(wanted.select("node", *key), key)
         return found.dropDuplicates(key).select("node", "text")
 
     similar = text_function(partial(_sets_similar, shingle_words=shingle_words, share=share), "boolean")
-    rule = LinkRule(SIGNATURE_SLOTS // band_rows, partial(_may_be_similar, share=share), similar)
+    close, aloof = partial(_may_be_similar, share=share), partial(_aloof, shingle_words=shingle_words, share=share)
+    rule = LinkRule(SIGNATURE_SLOTS // band_rows, F.col("buckets"), close, similar, aloof)
     groups = group_similar(nodes, with_text, rule).select("node", "group")
 
     placed = stored(
@@ -186,6 +189,21 @@ def _may_be_similar(a: Column, b: Column, share: Fraction) -> Column:
     return (smaller * whole >= larger * part) & (apart * (whole + part) <= (smaller + larger) * (whole - part))
 
 
+def _aloof(crowd: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
+    """The nodes whose shingles that no other group has are more than their half of what a link may differ in.
+
+    A node is ``hopeless`` if these shingles alone rule out a link. The work is linear in the text of the crowd.
+    """
+    as_set = text_function(lambda texts: shingle_sets(texts, shingle_words).to_lists(), "array<bigint>")
+    sets = stored(crowd.select("node", "group", as_set("text").alias("set")))
+    held = sets.select("node", "group", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("shingle"))
+    private = held.groupBy("shingle").agg((F.min("group") == F.max("group")).alias("private")).where("private")
+    counted = lookup(held, private, ["shingle"], "semi", exploded=True).groupBy("node", "size").count()
+    (part, whole), own, size = share.as_integer_ratio(), F.col("count"), F.col("size")
+    hopeless = (own * whole > size * (whole - part)).alias("hopeless")
+    return counted.where(own * (whole + part) > size * (whole - part)).select("node", hopeless)
+
+
 def _sets_similar(left: pa.Array, right: pa.Array, shingle_words: int, share: Fraction) -> pa.Array:
     texts = pa.concat_arrays([left, right]).dictionary_encode()
     sets = shingle_sets(texts.dictionary, shingle_words)

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.llm import jobs, jobs_sql, linking, near_duplicates
+from keyloom.llm import jobs, jobs_sql, linking, near_duplicates, sieve
 from keyloom.llm.batches import stored
 from keyloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rows_per_band, super_min_hash
 from keyloom.llm.ragged import Ragged, mix, seeds
+from keyloom.operators.pairs import tiled_join
 from tests.llm.corpus import ascii_words, documents, least_reachable, prose, with_word_edits
 from tests.support import assert_matches_sql, bag, by_first, frame
 
@@ -64,6 +65,32 @@ def test_crowds_chains_and_shared_passages(spark, like_a_cluster, monkeypatch, w
     assert by_first(found) == brute_force(texts, width, threshold)
 
 
+@pytest.mark.parametrize("n_own_words", [12, 40])
+def test_documents_that_merely_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch, n_own_words):
+    n_compared = []
+
+    def counting_join(*arguments):
+        n_compared.append(tiled_join(*arguments).count())
+        return tiled_join(*arguments)
+
+    monkeypatch.setattr(linking, "tiled_join", counting_join)
+    monkeypatch.setattr(linking, "TILE_ROWS", 16)
+    texts = [prose(0, 100) + "".join(f" own{n}x{k}" for k in range(n_own_words)) for n in range(1500)]
+    found = find_near_duplicates(documents(spark, [*texts, f"{texts[7]} more"]), 3, 0.85)
+    assert by_first(found.where("NOT kept").select("doc_id", "component_id")) == {1500: 7}
+    assert sum(n_compared) < len(texts)
+
+
+def test_a_sieve_passes_every_wanted_key_even_when_it_is_overfull(spark, monkeypatch):
+    def passing():
+        condition = sieve.sieve_for(spark.range(2000), F.xxhash64("id")).condition(F.xxhash64("id"))
+        return set(by_first(spark.range(22_000).where(condition)))
+
+    roomy = passing()
+    monkeypatch.setattr(sieve, "MAX_WORDS", 40)
+    assert roomy & passing() >= set(range(2000)) and len(roomy) < 2300
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def numbered(letter, n_words):
         return " ".join(f"{letter}{n}" for n in range(n_words))
@@ -76,7 +103,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 def test_rows_with_null_or_shared_ids(spark):
     rows = [(None, "a b"), (4, "a b"), (4, "a b"), (7, "a b"), (7, "c d"), (9, None)]
     docs = frame(spark, "doc_id bigint, text string", rows)
-    placed = [(None, 1, None, True), (4, 1, 4, True), (4, 1, 4, True), (7, 1, 4, False), (7, 1, 7, True), (9, 0, 9, True)]
+    placed = [(None, 1, None, True), *[(4, 1, 4, True)] * 2, (7, 1, 4, False), (7, 1, 7, True), (9, 0, 9, True)]
     assert bag(find_near_duplicates(docs)) == bag(placed)
     assert bag(drop_near_duplicates(docs)) == bag([(None, "a b"), (4, "a b"), (7, "c d"), (9, None)])
 
@@ -85,8 +112,8 @@ def test_a_hot_bucket_is_split_and_loses_no_link(spark, like_a_cluster):
     bucket = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     nodes = stored(spark.range(4500).select(F.col("id").alias("node"), F.array(bucket).alias("buckets"), F.lit(0)))
     nodes = nodes.toDF("node", "buckets", "sketch")
-    assert linking._bucket_mates(nodes).select("pivot").distinct().count() > 4
-    rule = linking.LinkRule(1, lambda a, b: a == b, lambda a, b: F.abs(a - b) == 3)
+    assert linking._bucket_mates(nodes, F.col("buckets")).select("pivot").distinct().count() > 4
+    rule = linking.LinkRule(1, F.col("buckets"), lambda a, b: a == b, lambda a, b: F.abs(a - b) == 3)
     groups = linking.group_similar(nodes, lambda some: some.select("node", F.col("node").alias("text")), rule)
     assert by_first(groups.select("node", "group")) == dict.fromkeys(range(0, 4500, 3), 0)
 

@@ -2,7 +2,7 @@
 
 Each character is embedded together with its zone: before, in or behind the string. One convolution with ReLU runs
 over all of them. Its maximum and its mean over each zone, and the length of the string, feed a hidden layer.
-Pooling lets the string be of any length, so nothing is cut off or padded.
+Pooling needs no padding. A very long string is read in stretches, to bound memory, and scores as the highest.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ _ALPHABET = 128
 _ZONES = 3
 _EMBEDDING, _WIDTH, _FILTERS, _HIDDEN = 12, 5, 32, 32
 _BATCH = 64
+_STRETCH_CHARS = 1024
 _LEARNING_RATE = 0.01
 
 
@@ -55,19 +56,22 @@ class CharCnn:
     def fit(cls, excerpts: Sequence[Excerpt], labels: np.ndarray, steps: int) -> CharCnn:
         """Minimize the log loss by Adam, over ``steps`` random batches."""
         random = np.random.default_rng(0)
-        network = cls.untrained(random)
+        network, (excerpts, origins) = cls.untrained(random), _stretches(excerpts)
         means, squares = (dict.fromkeys(network.weights, 0.0) for _ in range(2))
         for step in range(1, steps + 1):
             batch = random.integers(len(excerpts), size=_BATCH)
             rate = _LEARNING_RATE * min(1.0, 2 - 2 * step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for name, gradient in network.gradients([excerpts[i] for i in batch], labels[batch]).items():
+            for name, gradient in network.gradients([excerpts[i] for i in batch], labels[origins[batch]]).items():
                 means[name] = 0.9 * means[name] + 0.1 * gradient
                 squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
                 network.weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
         return network
 
     def logits(self, excerpts: Sequence[Excerpt]) -> np.ndarray:
-        return np.concatenate([np.zeros(0), *[self._forward(some)["logits"] for some in batched(excerpts, _BATCH)]])
+        highest = np.full(len(excerpts), -np.inf)
+        for stretches, origins in zip(*[batched(part, _BATCH) for part in _stretches(excerpts)]):
+            np.maximum.at(highest, list(origins), self._forward(stretches)["logits"])
+        return highest
 
     def gradients(self, excerpts: Sequence[Excerpt], labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss, by the name of the weights."""
@@ -123,3 +127,13 @@ class CharCnn:
             "hidden": hidden,
             "logits": logits,
         }
+
+
+def _stretches(excerpts: Sequence[Excerpt]) -> tuple[list[Excerpt], np.ndarray]:
+    """Excerpts of bounded length that together cover all, and the excerpt that each comes from."""
+    cut = [
+        (number, (before, value[start : start + _STRETCH_CHARS], after))
+        for number, (before, value, after) in enumerate(excerpts)
+        for start in range(0, max(len(value), 1), _STRETCH_CHARS)
+    ]
+    return [stretch for _, stretch in cut], np.array([number for number, _ in cut], np.int64)

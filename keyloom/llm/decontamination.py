@@ -14,16 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import for_kernels, ids_and_texts, plain, stored, text_function
-from keyloom.llm.edits import occurrences
+from keyloom.llm.batches import for_kernels, plain, stored, text_function
+from keyloom.llm.edits import occurrences, shared_runs
 from keyloom.llm.ragged import GOLDEN, Ragged, folded, split_words
+from keyloom.operators.joins import lookup
+from keyloom.operators.relational import union_all
 
 # An item is searched for with the largest of these windows that it fills, at each of its own offsets.
 WINDOW_WORDS = (1, 2, 4, 8, 16, 32)
@@ -48,12 +49,15 @@ class Search:
     are repeated until they find ``recall`` of copies with that many random edits; an unedited copy is always
     found. Items under ``min_words`` words are common phrases and are ignored. The benchmark is indexed in blocks
     of about ``block_chars`` characters, each with its own scan of the corpus, which bounds what is sent to a task.
+
+    With ``passage_words``, that many unedited words in a row from an item are a leak too, and are always found.
     """
 
-    edit_share: float = 0.15
-    recall: float = 0.98
+    edit_share: float = 0.2
+    recall: float = 0.99
     min_words: int = 5
     block_chars: int = 1_000_000
+    passage_words: int | None = None
 
     def allowed_edits(self, n_words: int) -> int:
         return int(n_words * self.edit_share + 1e-9)
@@ -134,6 +138,8 @@ class BenchmarkIndex:
             wanted = (size_class == number) & (items.lengths >= search.min_words)
             if wanted.any():
                 tables += _repeat_until_recall(items, wanted, window, search)
+        if search.passage_words:
+            tables += _repeat_until_covered(items, max(search.passage_words, search.min_words))
         return cls(item_ids, items, _bit_filter(items.values), tables, search)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -143,7 +149,10 @@ class BenchmarkIndex:
         for row, item, low, high in self._suspect_stretches(words.hashes):
             pattern, offset = self.items[item].tolist(), symbols.bounds[row]
             stretch = words.hashes.values[low:high].tolist()
-            for start, end, edits in occurrences(pattern, stretch, self.search.allowed_edits(len(pattern))):
+            matches = list(occurrences(pattern, stretch, self.search.allowed_edits(len(pattern))))
+            if self.search.passage_words and not matches:
+                matches = [(*run, 0) for run in shared_runs(pattern, stretch, self.search.passage_words)]
+            for start, end, edits in matches:
                 span = words.starts[low + start] - offset, words.ends[low + end - 1] - offset
                 found[row].append((self.item_ids[item], *span, edits))
         return pa.array(found, _LEAKS)
@@ -176,17 +185,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     in code points, and the exact number of word ``edits``. Null and empty texts are clean; null and empty items,
     like an empty benchmark, match nothing. Items with equal texts are each reported, and repeated ones once.
     """
-    scans = _scans(benchmark, search)
-    found = ids_and_texts(docs).withColumn("leaks", next(scans))
-    for scan in scans:
-        found = stored(found).withColumn("leaks", F.concat("leaks", scan))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
+    found = _with_leaks(docs.select("doc_id", "text"), benchmark, search).withColumn("leaks", F.sort_array("leaks"))
+    return found.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    tests = (F.size(scan) == 0 for scan in _scans(benchmark, search))
-    return reduce(lambda clean, test: stored(clean).where(test), tests, for_kernels(docs).where(next(tests)))
+    return _with_leaks(docs, benchmark, search).where(F.size("leaks") == 0).select("row.*")
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+    """Each ``row`` with its ``leaks``. Of any further block of the benchmark, only the hits are stored and joined."""
+    docs, scans, digest = for_kernels(docs), _scans(benchmark, search), F.sha2("text", 256).alias("digest")
+    found = docs.select(F.struct("*").alias("row"), next(scans).alias("leaks"), digest)
+    hits = [stored(docs.select(digest, F.explode(scan).alias("leak")).distinct()) for scan in scans]
+    if not hits:
+        return found
+    more = stored(union_all(hits).groupBy("digest").agg(F.collect_list("leak").alias("more")))
+    joined = lookup(found, more, ["digest"], keys_from=docs.select(digest))
+    return joined.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
 
 
 def _scans(benchmark: DataFrame, search: Search) -> Iterator[Column]:
@@ -202,6 +219,28 @@ def _scans(benchmark: DataFrame, search: Search) -> Iterator[Column]:
         yield text_function(index.leaks, result, _PORTION_BYTES)("text")
 
 
+def _random_tables(items: Ragged, wanted: np.ndarray, window: int, random: np.random.Generator) -> Iterator[Table]:
+    for _ in range(_MAX_REPETITIONS):
+        # A walk moves on at every second step. Windows start at every word, so the first sample may as well be step 0.
+        later = random.permutation(np.arange(1, 2 * window))[: _SAMPLED_STEPS - 1]
+        walk = Walk(int(random.integers(1 << 63)) * 2 + 1, (0, *sorted(later.tolist())))
+        table = Table.build(walk, items, wanted, window)
+        if len(table.keys):
+            yield table
+
+
+def _repeat_until_covered(items: Ragged, n_words: int) -> list[Table]:
+    """Add random walks until every run of ``n_words`` words in an item holds a whole window that has a key."""
+    window = max(size for size in WINDOW_WORDS if size <= max(2 * n_words / 3, 1))
+    bare = np.flatnonzero(items.places + n_words <= items.lengths[items.owners])
+    more, tables = _random_tables(items, items.lengths >= n_words, window, np.random.default_rng(0)), []
+    while len(bare):
+        tables.append(next(more))
+        keyed = np.sort(tables[-1].starts)
+        bare = bare[np.searchsorted(keyed, bare) == np.searchsorted(keyed, bare + n_words - window, "right")]
+    return tables
+
+
 def _repeat_until_recall(items: Ragged, wanted: np.ndarray, window: int, search: Search) -> list[Table]:
     """Add random walks until every wanted item has a key and enough edited copies meet their item."""
     random = np.random.default_rng(window)
@@ -209,13 +248,7 @@ def _repeat_until_recall(items: Ragged, wanted: np.ndarray, window: int, search:
     copies = Ragged.of_rows([_edited(items[item], search, random) for item in originals])
     copy_of, item_of = copies.owners, items.owners
     unmet, unkeyed, tables = np.ones(len(copies), bool), wanted.copy(), []
-    for _ in range(_MAX_REPETITIONS):
-        # A walk moves on at every second step. Windows start at every word, so the first sample may as well be step 0.
-        later = random.permutation(np.arange(1, 2 * window))[: _SAMPLED_STEPS - 1]
-        walk = Walk(int(random.integers(1 << 63)) * 2 + 1, (0, *sorted(later.tolist())))
-        table = Table.build(walk, items, wanted, window)
-        if not len(table.keys):
-            continue
+    for table in _random_tables(items, wanted, window, random):
         tables.append(table)
         unkeyed[item_of[table.starts]] = False
         ours, theirs = table.matches(copies.values, np.flatnonzero(unmet[copy_of]))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby
 from os.path import commonprefix
 
+_WORD = re.compile("[^ ]+ ?| ")
+
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one text into the other."""
     if abs(len(left) - len(right)) > limit:
         return False
-    if _cost_by_words(left.split(" "), right.split(" ")) <= limit:
+    if _greedy_cost(_WORD.findall(left), _WORD.findall(right), 2) <= limit or _greedy_cost(left, right, 8) <= limit:
         return True
     for _ in range(2):
         shared = len(commonprefix([left, right]))
@@ -34,6 +37,18 @@ def occurrences(pattern: Sequence[Hashable], text: Sequence[Hashable], limit: in
             yield end - length, end, edits
 
 
+def shared_runs(pattern: Sequence[Hashable], text: Sequence[Hashable], length: int) -> list[list[int]]:
+    """``[start, end]`` of each stretch of ``text`` that is made up of runs of ``length`` symbols of ``pattern``."""
+    known, runs = {tuple(pattern[i : i + length]) for i in range(len(pattern) - length + 1)}, []
+    for start in range(len(text) - length + 1):
+        if tuple(text[start : start + length]) in known:
+            if runs and start < runs[-1][1]:
+                runs[-1][1] = start + length
+            else:
+                runs.append([start, start + length])
+    return runs
+
+
 def _distances(pattern: Sequence[Hashable], text: Sequence[Hashable], anchored: bool) -> Iterator[int]:
     """After each symbol of ``text``, the distance of ``pattern`` to the text so far, or else to its best suffix."""
     places: dict[Hashable, int] = defaultdict(int)
@@ -52,27 +67,27 @@ def _distances(pattern: Sequence[Hashable], text: Sequence[Hashable], anchored:
         yield distance
 
 
-def _cost_by_words(left: list[str], right: list[str]) -> int:
-    """An upper bound in linear time: rewrite whatever lies between the words at which the texts agree."""
+def _greedy_cost(left: Sequence[str], right: Sequence[str], width: int) -> int:
+    """An upper bound in linear time: rewrite all that lies between the words, or characters, at which texts agree."""
     i = j = cost = 0
     while i < len(left) or j < len(right):
         if i < len(left) and j < len(right) and left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
-        next_i, next_j = _next_agreement(left, right, i, j)
-        cost += max(sum(map(len, left[i:next_i])) + next_i - i, sum(map(len, right[j:next_j])) + next_j - j)
+        next_i, next_j = _next_agreement(left, right, i, j, width)
+        cost += max(sum(map(len, left[i:next_i])), sum(map(len, right[j:next_j])))
         i, j = next_i, next_j
     return cost
 
 
-def _next_agreement(left: list[str], right: list[str], i: int, j: int) -> tuple[int, int]:
-    """The nearest places from ``i`` and ``j`` on at which the same two words follow, or else the ends."""
+def _next_agreement(left: Sequence[str], right: Sequence[str], i: int, j: int, width: int) -> tuple[int, int]:
+    """The nearest places from ``i`` and ``j`` on at which the same ``width`` parts follow, or else the ends."""
     seen_left, seen_right = {}, {}
     for step in range(max(len(left) - i, len(right) - j)):
-        ours, theirs = tuple(left[i + step : i + step + 2]), tuple(right[j + step : j + step + 2])
+        ours, theirs = tuple(left[i + step : i + step + width]), tuple(right[j + step : j + step + width])
         seen_left.setdefault(ours, i + step)
         seen_right.setdefault(theirs, j + step)
-        for words in (ours, theirs):
-            if words and words in seen_left and words in seen_right:
-                return seen_left[words], seen_right[words]
+        for run in (ours, theirs):
+            if run and run in seen_left and run in seen_right:
+                return seen_left[run], seen_right[run]
     return len(left), len(right)

@@ -169,7 +169,8 @@ def _count_keys(batches: Iterable[pa.Array], order: int) -> Iterator[tuple[np.nd
 
     for texts in batches:
         for rows in portions(texts, _PORTION_BYTES):
-            held += [np.unique(keys.values, return_counts=True) for keys in (_paths(texts[rows], order), _tokens(texts[rows]))]
+            for keys in (_paths(texts[rows], order), _tokens(texts[rows])):
+                held.append(np.unique(keys.values, return_counts=True))
             if sum(len(keys) for keys, _ in held) > _HELD_COUNTS:
                 held = [merged()]
                 if len(held[0][0]) > _HELD_COUNTS // 2:

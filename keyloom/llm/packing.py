@@ -20,6 +20,7 @@ from keyloom.llm.tokenizing import Encoder, read_vocabulary
 # The more text is encoded together, the more of its words repeat.
 _ENCODED_TOGETHER_BYTES = 32 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PLACING_ORDER = ("length", "doc_id", "piece", "ids_crc32")
 
 
 def cut_into_pieces(
@@ -45,16 +46,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 50_000, ef
     the best packing so far. Pieces of equal length are placed in the order of their documents, so the same pieces
     always give the same sequences. A piece longer than ``capacity`` fails the job.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    n_groups = max(math.ceil(pieces.count() / group_pieces), 1)
+    numbered = pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id(), F.struct("*"))
+    numbered = stored(numbered.toDF("serial", "row"))
+    n_groups = max(math.ceil(numbered.count() / group_pieces), 1)
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_groups)).cast("int")
-    dealt = pieces.select(group.alias("group"), F.struct("*").alias("row")).repartitionById(n_groups, "group")
-    schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
+    # The token ids stay in the JVM, so a group takes the same memory whatever the capacity.
+    sizes = numbered.select("serial", *[f"row.{name}" for name in _PLACING_ORDER]).withColumn("group", group)
 
     def pack(table: pa.Table) -> pa.Table:
         return _pack_group(table, capacity, effort)
 
-    return dealt.groupBy("group").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    groups = sizes.repartitionById(n_groups, "group").groupBy("group")
+    places = groups.applyInArrow(pack, "serial bigint, sequence_id bigint, offset bigint")
+    return numbered.join(places.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -105,8 +109,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_group(table: pa.Table, capacity: int, effort: float) -> pa.Table:
-    order = [(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")]
-    rows = pa.Table.from_struct_array(table["row"]).sort_by(order)
+    rows = table.sort_by([(name, "ascending") for name in _PLACING_ORDER])
     sizes = rows["length"].to_pylist()
     if not 0 < sizes[0] <= sizes[-1] <= capacity:
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
@@ -116,7 +119,7 @@ def _pack_group(table: pa.Table, capacity: int, effort: float) -> pa.Table:
     by_size = np.argsort(slots.values, kind="stable")
     return pa.table(
         {
-            "row": rows.to_struct_array(),
+            "serial": rows["serial"],
             "sequence_id": (table["group"][0].as_py() << 32) + slots.owners[by_size],
             "offset": (before - before[slots.bounds[slots.owners]])[by_size],
         }

@@ -138,7 +138,8 @@ def _scan_batch(texts: pa.Array, model: SecretModel | None) -> pa.Array:
     for row, text in matching_texts(texts, _CUE):
         for kind, start, end in candidates(text):
             spans.append((row, kind, start, end))
-            excerpts.append((text[max(start - CHARS_BEFORE, 0) : start], text[start:end], text[end : end + CHARS_AFTER]))
+            before = text[max(start - CHARS_BEFORE, 0) : start]
+            excerpts.append((before, text[start:end], text[end : end + CHARS_AFTER]))
     probabilities = model.probabilities(excerpts).tolist() if model else [None] * len(spans)
     found = [[] for _ in range(len(texts))]
     for (row, kind, start, end), probability in zip(spans, probabilities):

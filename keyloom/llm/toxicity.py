@@ -33,7 +33,7 @@ _CUE_LIFT, _CUE_ERRORS = 4.0, 2.5
 _ROW_CHARS = 100
 _EPOCHS = 3
 _LEAST_BATCHES = 16
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
+_SPAN = pa.schema([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class ToxicityModel:
         goes_on = inside & np.roll(inside, 1) & (marginals.places > 0)
         opening, closing = np.flatnonzero(inside & ~goes_on), np.flatnonzero(inside & ~np.roll(goes_on, -1))
         fields = [tokens.starts[opening], tokens.ends[closing], np.maximum.reduceat(marginals.values, opening)]
-        spans = pa.StructArray.from_arrays([pa.array(*entry) for entry in zip(fields, (f.type for f in _SPAN))], fields=_SPAN)
+        spans = pa.record_batch(fields, _SPAN).to_struct_array()
         return {
             "score": sigmoid(_evidence(marginals) @ self.calibration[:-1] + self.calibration[-1]),
             "spans": pa.ListArray.from_arrays(np.searchsorted(opening, marginals.bounds).astype(np.int32), spans),
@@ -101,11 +101,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_chars: int = 6_00
     """
     marked = isinstance(labels.schema["spans"].dataType, ArrayType) if "spans" in labels.columns else False
     spans = F.transform("spans", lambda span: F.array(span.start, span.end)) if marked else F.lit(None)
-    verdicts = (
-        labels.where("toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), F.max(spans.cast("array<array<int>>")).alias("spans"))
-    )
+    worst = F.max(F.col("toxic").cast("boolean")).alias("toxic"), F.max(spans.cast("array<array<int>>")).alias("spans")
+    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*worst)
     text_hash = F.xxhash64("text").alias("text_hash")
     size = (F.coalesce(F.length("text"), F.lit(0)) + _ROW_CHARS).alias("size")
     sized = stored(docs.select("doc_id", text_hash, size).join(verdicts, "doc_id").distinct())

@@ -32,12 +32,13 @@ def with_word_edits(rng, text, n_edits):
 
 
 def documents(spark, texts):
-    """The texts with the ids 0, 1, 2 and so on, or with the ids that a mapping gives them."""
-    return frame(spark, "doc_id bigint, text string", list(texts.items() if isinstance(texts, dict) else enumerate(texts)))
+    """The texts with the ids 0, 1, 2 and so on."""
+    return frame(spark, "doc_id bigint, text string", list(enumerate(texts)))
 
 
 def ascii_words(text):
-    return re.findall(r"[^ \t-\r]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    return re.findall(r"[^ \t-\r]+", lowered)
 
 
 def edit_distances(pattern, text, anchored=True):

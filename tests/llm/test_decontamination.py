@@ -22,10 +22,8 @@ def test_recall_and_exactness_against_brute_force(edit_share):
     rng = random.Random(0)
     items = [prose(n, rng.randint(8, 70)) for n in range(150)]
     limits = [Search(edit_share).allowed_edits(len(item.split())) for item in items]
-    texts = [
-        f"{prose(-n - 1, rng.randrange(20))} {with_word_edits(rng, items[n % 150], limits[n % 150])} {prose(n + 999, 9)}"
-        for n in range(600)
-    ]
+    copies = [with_word_edits(rng, items[n % 150], limits[n % 150]) for n in range(600)]
+    texts = [f"{prose(-n - 1, rng.randrange(20))} {copy} {prose(n + 999, 9)}" for n, copy in enumerate(copies)]
     found = index_of(items, edit_share=edit_share).leaks(pa.array(texts)).to_pylist()
     hits = 0
     for n, (text, leaks) in enumerate(zip(texts, found)):
@@ -46,15 +44,26 @@ def test_an_unedited_item_of_any_length_is_always_found():
 
 def test_too_many_edits_parts_of_items_and_other_texts_are_clean():
     words = prose(0, 40).split()
-    too_many = " ".join("other" if n % 5 == 2 else word for n, word in enumerate(words))
+    too_many = " ".join("other" if n % 4 == 2 and n < 36 else word for n, word in enumerate(words))
     texts = [too_many, " ".join(words[:20]), " ".join(words[20:]), prose(1, 5000), ""]
     assert index_of([" ".join(words)]).leaks(pa.array(texts)).to_pylist() == [[]] * 5
 
 
+def test_every_long_enough_passage_of_an_item_is_found_if_asked_for():
+    words = prose(0, 90).split()
+    index = index_of([" ".join(words)], passage_words=13)
+    for length in (12, 13, 30):
+        passages = [" ".join(words[start : start + length]) for start in range(91 - length)]
+        found = index.leaks(pa.array([f"So: {passage} etc." for passage in passages])).to_pylist()
+        spans = [[(leak["start"], leak["end"]) for leak in leaks] for leaks in found]
+        assert spans == [[(4, 4 + len(passage))] * (length >= 13) for passage in passages]
+
+
 @pytest.mark.parametrize("block_chars", [60, 1_000_000])
 def test_offsets_and_odd_items_in_one_block_or_several(spark, block_chars):
     item = "Quel été fut le plus chaud?"
-    benchmark = frame(spark, ITEMS, [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "le plus"), (None, prose(0, 9))])
+    items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "le plus"), (None, prose(0, 9))]
+    benchmark = frame(spark, ITEMS, items)
     docs = documents(spark, [f"😀 QUEL ÉTÉ, fut le\nplus chaud! {item}", "le plus", None, prose(0, 9)])
     search = Search(block_chars=block_chars)
     assert by_first(find_leaks(docs, benchmark, search)) == {

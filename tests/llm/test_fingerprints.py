@@ -39,7 +39,8 @@ def test_a_filled_bin_keeps_its_least_hash_and_an_empty_one_borrows():
 
 
 def test_equal_empty_and_unrelated_texts(spark):
-    pairs = [("x", "x"), (None, ""), (prose(0, 99), prose(0, 99)), ("", "x"), ("x", "y"), (prose(0, 99), prose(0, 99, "cc"))]
+    text = prose(0, 99)
+    pairs = [("x", "x"), (None, ""), (text, text), ("", "x"), ("x", "y"), (text, prose(0, 99, "cc"))]
     values = likenesses(spark, Fingerprinter(), pairs)
     assert values[:3] == [1, 1, 1] and all(0 <= value < 0.07 for value in values[3:])
 

@@ -44,7 +44,8 @@ def test_document_frequencies_cover_all_rows_and_not_just_the_sample(spark):
 
 def test_unseen_texts_of_common_and_rare_languages(spark, model):
     truth = [lang for lang in SYLLABLES for _ in range(60)]
-    found = by_first(identify_languages(documents(spark, [prose(5000 + n, 4, lang) for n, lang in enumerate(truth)]), model))
+    unseen = documents(spark, [prose(5000 + n, 4, lang) for n, lang in enumerate(truth)])
+    found = by_first(identify_languages(unseen, model))
     assert model.languages == tuple(SYLLABLES) and [found[n][0] for n in range(len(truth))] == truth
 
 

@@ -19,6 +19,7 @@ def luhn(text):
     return 16 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+ODD_DIGITS = ("ÜN ", "oh ", "plus ", "fünf ", "ZÉRO ")
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda text: max(map(int, text.split("."))) <= 255),
@@ -43,7 +44,7 @@ def test_undisguised_spans_are_those_of_the_plain_rules(text):
 
 
 @settings(max_examples=1500)
-@given(made_of(*"a.é ", "b.c", " at ", " AT ", " ÀT ", " dót ", " . ", "_at_", "ÜN ", "oh ", "plus ", "fünf ", "ZÉRO "))
+@given(made_of(*"a.é ", "b.c", " at ", " AT ", " ÀT ", " dót ", " . ", "_at_", *ODD_DIGITS))
 def test_the_quick_test_for_cues_skips_no_identifier(text):
     (found,) = personal_data._find_in_batch(pa.array([text])).to_pylist()
     assert [tuple(span.values()) for span in found] == find_identifiers(text)
@@ -92,4 +93,5 @@ def test_plain_and_disguised_spans_stand_together(spark):
 
 
 def test_the_job_reports_the_plain_rules(spark, larger_sample_dir):
-    assert_report_matches(jobs.audit_personal_data(spark, larger_sample_dir), larger_sample_dir, PLAIN_RULES, plain_spans)
+    report = jobs.audit_personal_data(spark, larger_sample_dir)
+    assert_report_matches(report, larger_sample_dir, PLAIN_RULES, plain_spans)

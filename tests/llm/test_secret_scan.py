@@ -18,10 +18,11 @@ from tests.llm.reports import secrets_by_rule
 from tests.support import by_first, frame
 
 FINDINGS = "before string, value string, after string, kind string, is_secret boolean"
+FRAGMENTS = [*"=: \"'é.", "ToKen", "api_key", "ſecret", "AKIA", "ABCDEFG8", "0123456789ab", "xY"]
 
 
 def finding(seed):
-    """Keys and checksums look alike and differ only in what precedes them; a few keys are even called checksums."""
+    """Keys and checksums look alike and differ only in what precedes them."""
     rng = random.Random(seed)
     noise = "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(16, 30))) + "x7"
     lead, value, kind, is_secret = rng.choice(
@@ -44,11 +45,7 @@ def flagged_share(spark, model, findings):
 
 
 @settings(max_examples=1000)
-@given(
-    st.lists(
-        st.sampled_from([*"=: \"'é.", "ToKen", "api_key", "ſecret", "AKIA", "ABCDEFG8", "0123456789ab", "xY"]), max_size=14
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_rules_find_what_the_plain_patterns_find(text):
     (spans,) = secret_scan._scan_batch(pa.array([text]), None).to_pylist()
     assert [(span["kind"], span["start"], span["end"]) for span in spans] == secrets_by_rule(text)
@@ -74,6 +71,13 @@ def test_a_score_does_not_depend_on_the_rest_of_the_batch():
     assert network.logits(excerpts) == pytest.approx([network.logits([one])[0] for one in excerpts], abs=1e-5)
 
 
+def test_a_very_long_candidate_is_read_to_its_end():
+    network, halves = CharCnn.untrained(np.random.default_rng(0)), ["a" * 1024, "Zq7/" * 256]
+    highest = network.logits([("", half, "") for half in halves]).max()
+    wholes = [("", first * 300 + last, "") for first, last in (halves, halves[::-1])]
+    assert network.logits(wholes) == pytest.approx([highest, highest], abs=1e-4)
+
+
 def test_unseen_secrets_are_told_from_look_alikes_by_shape_and_context(spark):
     odd = [(None, "abc", None, None, False), ("", None, "", "key", True), ("", "abc", "", "key", None), finding(0)]
     model = fit_secret_model(frame(spark, FINDINGS, [*map(finding, range(2000)), *odd]), steps=150)

@@ -19,7 +19,8 @@ VERDICTS = "doc_id bigint, toxic int"
 
 def tagging_chances(field, features):
     taggings = np.array(list(product((0, 1), repeat=len(features))))
-    scores = taggings @ field.weights[features].sum(axis=1) + field.transitions[taggings[:, :-1], taggings[:, 1:]].sum(1)
+    scores = taggings @ field.weights[features].sum(axis=1)
+    scores += field.transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1)
     return taggings, np.exp(scores) / np.exp(scores).sum()
 
 
@@ -44,7 +45,7 @@ def test_gradients_match_finite_differences(small_field):
     def loss(sign):
         moved = ChainCrf(field.weights + sign * steps[0], field.transitions + sign * steps[1])
         listings = {i: tagging_chances(moved, features[i]) for i in (0, 2, 3)}
-        return -sum(np.log(chances[(taggings == tags[i]).all(axis=1)][0]) for i, (taggings, chances) in listings.items())
+        return -sum(np.log(chances[(every == tags[i]).all(axis=1)][0]) for i, (every, chances) in listings.items())
 
     slope = sum((gradient * step).sum() for gradient, step in zip(field.gradients(features, tags.values), steps))
     assert (loss(1) - loss(-1)) / 2 == pytest.approx(slope, rel=1e-4)
@@ -71,7 +72,8 @@ def test_spans_are_inferred_from_verdicts_on_whole_documents(spark):
 
 
 def test_marked_spans_teach_a_phrase_whose_words_are_harmless_alone(spark):
-    texts = [f"{prose(n, 9)} {'soggy turnip' if n % 2 else f'soggy {prose(-n, 2)} turnip'} {prose(n, 3)}" for n in range(600)]
+    middles = ["soggy turnip" if n % 2 else f"soggy {prose(-n, 2)} turnip" for n in range(600)]
+    texts = [f"{prose(n, 9)} {middle} {prose(n, 3)}" for n, middle in enumerate(middles)]
     starts = [len(prose(n, 9)) + 1 for n in range(600)]
     marks = [(n, n % 2 == 1, [{"start": at, "end": at + 12}] * (n % 2)) for n, at in enumerate(starts[:500])]
     labels = frame(spark, "doc_id bigint, toxic boolean, spans array<struct<start: int, end: int>>", marks)
@@ -90,10 +92,10 @@ def test_the_sample_keeps_its_bound_and_favours_the_rare_class(spark, monkeypatc
     assert 25_000 < sum(map(len, seen)) <= 50_000 and 0.35 < np.mean(list(seen.values())) < 0.65
 
 
-@pytest.mark.parametrize("verdicts, low, high", [([], 0.5, 0.5), ([(0, 0), (1, 0)], 0, 0.4), ([(0, 1), (1, 1)], 0.6, 1)])
+@pytest.mark.parametrize("verdicts, low, high", [([], 0.5, 0.5), ([0, 0], 0, 0.4), ([1, 1], 0.6, 1)])
 def test_labels_of_one_kind_or_none_give_no_spans(spark, verdicts, low, high):
     docs = documents(spark, [post(0), None])
-    found = by_first(score_toxicity(docs, fit_toxicity_model(docs, frame(spark, VERDICTS, verdicts))))
+    found = by_first(score_toxicity(docs, fit_toxicity_model(docs, frame(spark, VERDICTS, list(enumerate(verdicts))))))
     assert all(low <= score <= high and not spans for score, spans in found.values())
 
 

@@ -90,6 +90,22 @@ def repair_chain(rows: DataFrame, chain: Sequence[str]) -> DataFrame:
     return _switch_to_new(lookup(rows, materialize(changes.select("_old.*", "_new")), chain, null_safe=True), chain)
 
 
+def repair_cycle(rows: DataFrame, detail: str, chain: Sequence[str]) -> DataFrame:
+    """``repair_chain``, where ``detail`` and the rest of the chain must together determine its first column too.
+
+    A street address, say, needs state and country to determine the postcode, which in turn determines those. Each
+    such place first picks its postcode as a link of the chain. Places that have thereby become one then vote again,
+    among postcodes that all lead to their state, so the chain stays intact.
+    """
+    columns, place = [detail, *chain], [detail, *chain[1:]]
+    whole_place = F.when(~any_of(is_missing(rows.schema[column]) for column in place), F.struct(*place))
+    repaired = rows.withColumn("_staged", F.struct(*columns))
+    for links in (chain, chain[:1]):
+        placed = repaired.withColumn("_place", whole_place)
+        repaired = materialize(repair_chain(placed, ["_place", *links]).drop("_place", "former"))
+    return repaired.withColumn("former", F.nullif("_staged", F.struct(*columns))).drop("_staged")
+
+
 def _best_offers(offers: DataFrame, tuples: DataFrame, column: str, tail: Sequence[str]) -> DataFrame:
     """Per value of ``column``, the offered tail that agrees with the most cells of its rows."""
     stored = materialize(offers)

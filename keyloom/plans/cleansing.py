@@ -87,12 +87,14 @@ def repair_product_attributes(spark: SparkSession, data_dir: str, output: str |
 
 
 def repair_address_dependencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Change few values so that address determines postcode, postcode state, and state country.
+    """Change few values so that street address, state and country determine the postcode, and it those two.
 
-    Writes all cards, and returns each with its repaired address, the staged values, and ``n_changed``.
+    The state determines the country as well. Writes all cards, and returns each with its repaired address, the
+    staged values, and ``n_changed``.
     """
     with scratch_scope():
-        cards = store_table("repaired_cards", repair.repair_chain(read_cards(spark, data_dir), ADDRESS_KEY), output)
+        repaired = repair.repair_cycle(read_cards(spark, data_dir), ADDRESS_KEY[0], ADDRESS_KEY[1:])
+        cards = store_table("repaired_cards", repaired, output)
     staged = F.coalesce("former", F.struct(*ADDRESS_KEY))
     repairable = ADDRESS_KEY[1:]
     return cards.select(

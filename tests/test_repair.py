@@ -8,7 +8,7 @@ import pytest
 from keyloom.operators.repair import repair_chain
 from keyloom.plans import cleansing
 from keyloom.sales import duplicates
-from keyloom.sales.model import ADDRESS_KEY
+from keyloom.sales.model import ADDRESS_KEY, STREET_ADDRESS
 from keyloom.sources.warehouse import Warehouse
 from tests.datasets import card, sale
 from tests.support import bag, by_first, frame, run_sql
@@ -40,16 +40,26 @@ def test_missing_values_are_filled_but_determine_nothing(spark):
 def test_all_address_dependencies_hold_afterwards(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     cards = cleansing.repair_address_dependencies(spark, data_dir).collect()
-    for determinant, dependent in pairwise(ADDRESS_KEY):
+    for *determinant, dependent in [(*STREET_ADDRESS, "postcode"), *pairwise(ADDRESS_KEY[1:])]:
         values = defaultdict(set)
         for row in cards:
-            values[row[determinant]].add(row[dependent])
-        assert all(len(found) == 1 for value, found in values.items() if value)
+            values[tuple(row[column] for column in determinant)].add(row[dependent])
+        assert all(len(found) == 1 for value, found in values.items() if all(value))
     staged = [(c.customer_id, c.address, c.staged_postcode, c.staged_state, c.staged_country) for c in cards]
     _, expected = run_sql(data_dir, "SELECT customer_id, address, postcode, state, country FROM customer_orig")
     assert bag(staged) == bag(expected)
 
 
+def test_one_street_address_may_lie_in_several_states(spark, data_dir_of):
+    north, south = {"postcode": "1", "state": "North"}, {"postcode": "2", "state": "South"}
+    places = [north, north, south, south, north | {"postcode": "2"}, {"postcode": "3", "state": "Nth"}]
+    cards = [card(n, **place) for n, place in enumerate(places)]
+    cards += [card(n, address="9 Quay", postcode="3") for n in (8, 9)]
+    repaired = cleansing.repair_address_dependencies(spark, data_dir_of(customer_orig=cards)).where("n_changed > 0")
+    changed = by_first(repaired.select("customer_id", "postcode", "state", "n_changed"))
+    assert changed == {4: ("1", "North", 1), 5: ("1", "North", 2)}
+
+
 def test_the_repair_changes_no_more_than_plain_majority_votes(spark, larger_sample_dir):
     _, rows = run_sql(larger_sample_dir, "SELECT address, postcode, state, country FROM customer_orig")
     voted = [list(row) for row in rows]

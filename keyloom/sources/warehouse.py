@@ -3,7 +3,6 @@
 Spark writes every change to a new subfolder, and a small numbered manifest says which paths make up each
 table. Writing the next manifest is the only step that readers see. So a job that stops leaves the previous
 state readable, a half-written table is simply never listed, and no file is ever overwritten or deleted.
-
 An update is appended like any other rows, along with the keys that it supersedes; reading anti-joins those.
 """
 
@@ -124,8 +123,8 @@ class Warehouse:
 
     def compact(self, name: str) -> None:
         """Fold the newest parts of a table into one. An older part joins in if it is at most twice their size."""
-        parts, newer_bytes = self._entry(name)["parts"], 0
-        first = len(parts)
+        parts = self._entry(name)["parts"]
+        first, newer_bytes = len(parts), 0
         for rows, keys in reversed(parts):
             size = estimated_bytes(self._read_paths(name, [rows or keys]))
             if first < len(parts) and size > 2 * newer_bytes:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ _LEAST_KEY_WORDS = 4
 # Recall is measured on at least so many edited copies per window size.
 _TRIALS = 1000
 _MAX_REPETITIONS = 400
+# Following one walk costs about as much as moving this many side by side.
+_DENSE_SHARE = 8
 _FILTER_BITS_PER_KEY = 32
 _PORTION_BYTES = 1 << 19
 _LEAKS = pa.list_(
@@ -65,24 +68,39 @@ class Search:
 
 @dataclass(frozen=True)
 class Walk:
-    """One repetition: the ``seed`` of its coins, and the ascending ``steps`` that are sampled for the key."""
+    """One repetition: the ascending ``steps`` that are sampled for the key, and a coin for every step before the last.
+
+    A coin is the top bit of ``factor * byte + offset`` for one byte of the hash of a word. The hashes are passed as
+    ``_byte_planes``, so that the processor tosses the coins of many words with one instruction.
+    """
 
-    seed: int
     steps: tuple[int, ...]
+    coins: list[list[int]]
 
-    def coins(self, words: np.ndarray) -> np.ndarray:
-        """Per word, a coin for each of 64 steps. The last word has only tails, so no walk leaves the array."""
-        coins = words * self.seed
-        coins ^= coins >> 32
-        coins[-1:] = 0
-        return coins.view(np.int64)
+    @classmethod
+    def draw(cls, window: int, random: np.random.Generator) -> Walk:
+        # A walk moves on at every second step. Windows start at every word, so the first sample may as well be step 0.
+        later = sorted(random.permutation(np.arange(1, 2 * window))[: _SAMPLED_STEPS - 1].tolist())
+        return cls((0, *later), (random.integers([8, 256, 256], size=(later[-1], 3)) | [0, 1, 0]).tolist())
+
+    def advance(self, stands: np.ndarray, planes: np.ndarray, since: int, until: int) -> np.ndarray:
+        """Where walks that stand on some words at one step stand at a later one."""
+        if len(stands) * _DENSE_SHARE < planes.shape[1]:
+            for plane, factor, offset in self.coins[since:until]:
+                stands = stands + (planes[plane].take(stands, mode="clip") * factor + offset > 127)
+            return stands
+        # With a walk on so many words it is quicker to work out, from the last step back, how far each word leads.
+        ahead = np.zeros(planes.shape[1] + 1, np.uint8)
+        for plane, factor, offset in reversed(self.coins[since:until]):
+            ahead[:-1] += (planes[plane] * factor + offset > 127).view(np.uint8) * (ahead[1:] - ahead[:-1] + 1)
+        return stands + ahead.take(stands, mode="clip")
 
     def trace(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the window at every word: where it stands at each sampled step, and its key up to there."""
-        coins, stands, keys = self.coins(words), [np.arange(len(words))], [words]
-        for since, until in zip(self.steps, self.steps[1:]):
-            stands.append(_advance(stands[-1], coins, since, until))
-            keys.append(keys[-1] * GOLDEN + words[stands[-1]])
+        planes, stands, keys = _byte_planes(words), [np.arange(len(words))], [words]
+        for since, until in pairwise(self.steps):
+            stands.append(self.advance(stands[-1], planes, since, until))
+            keys.append(keys[-1] * GOLDEN + words.take(stands[-1], mode="clip"))
         return np.array(stands), np.array(keys)
 
 
@@ -98,20 +116,19 @@ class Table:
 
     @classmethod
     def build(cls, walk: Walk, items: Ragged, wanted: np.ndarray, window: int) -> Table:
-        stands, keys = walk.trace(np.append(items.values, np.uint64(0)))
-        stands, keys, owners = stands[:, :-1], keys[:, :-1], items.owners
+        (stands, keys), owners = walk.trace(items.values), items.owners
         within = stands[-1] < np.minimum(items.bounds[owners + 1], stands[0] + window)
         telling = 1 + (np.diff(stands, axis=0) > 0).sum(axis=0) >= min(_LEAST_KEY_WORDS, window // 2 + 1)
         starts = np.flatnonzero(wanted[owners] & within & telling)
         starts = starts[np.argsort(keys[-1, starts])]
         return cls(walk, keys[-1, starts], starts.astype(np.int32), _bit_filter(keys[1:, starts].ravel()))
 
-    def matches(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def matches(self, words: np.ndarray, planes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows among ``starts`` that have the key of an item window, and where that window starts."""
-        coins, stands, keys = self.walk.coins(words), starts, words[starts]
-        for since, until in zip(self.walk.steps, self.walk.steps[1:]):
-            stands = _advance(stands, coins, since, until)
-            keys = keys * GOLDEN + words[stands]
+        stands, keys = starts, words[starts]
+        for since, until in pairwise(self.walk.steps):
+            stands = self.walk.advance(stands, planes, since, until)
+            keys = keys * GOLDEN + words.take(stands, mode="clip")
             hopeful = np.flatnonzero(_may_hold(self.beginnings, keys))
             starts, stands, keys = starts[hopeful], stands[hopeful], keys[hopeful]
         first, last = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
@@ -162,7 +179,8 @@ class BenchmarkIndex:
         if not self.tables:
             return []
         starts = np.flatnonzero(_may_hold(self.vocabulary, words.values))
-        ours, theirs = map(np.concatenate, zip(*[table.matches(words.values, starts) for table in self.tables]))
+        planes = _byte_planes(words.values)
+        ours, theirs = map(np.concatenate, zip(*[table.matches(words.values, planes, starts) for table in self.tables]))
         rows = np.searchsorted(words.bounds, ours, "right") - 1
         items = np.searchsorted(self.items.bounds, theirs, "right") - 1
         origins = ours - (theirs - self.items.bounds[items])
@@ -221,10 +239,7 @@ def _scans(benchmark: DataFrame, search: Search) -> Iterator[Column]:
 
 def _random_tables(items: Ragged, wanted: np.ndarray, window: int, random: np.random.Generator) -> Iterator[Table]:
     for _ in range(_MAX_REPETITIONS):
-        # A walk moves on at every second step. Windows start at every word, so the first sample may as well be step 0.
-        later = random.permutation(np.arange(1, 2 * window))[: _SAMPLED_STEPS - 1]
-        walk = Walk(int(random.integers(1 << 63)) * 2 + 1, (0, *sorted(later.tolist())))
-        table = Table.build(walk, items, wanted, window)
+        table = Table.build(Walk.draw(window, random), items, wanted, window)
         if len(table.keys):
             yield table
 
@@ -246,12 +261,12 @@ def _repeat_until_recall(items: Ragged, wanted: np.ndarray, window: int, search:
     random = np.random.default_rng(window)
     originals = np.resize(np.flatnonzero(wanted), max(_TRIALS, wanted.sum()))
     copies = Ragged.of_rows([_edited(items[item], search, random) for item in originals])
-    copy_of, item_of = copies.owners, items.owners
+    copy_of, item_of, planes = copies.owners, items.owners, _byte_planes(copies.values)
     unmet, unkeyed, tables = np.ones(len(copies), bool), wanted.copy(), []
     for table in _random_tables(items, wanted, window, random):
         tables.append(table)
         unkeyed[item_of[table.starts]] = False
-        ours, theirs = table.matches(copies.values, np.flatnonzero(unmet[copy_of]))
+        ours, theirs = table.matches(copies.values, planes, np.flatnonzero(unmet[copy_of]))
         unmet[copy_of[ours][originals[copy_of[ours]] == item_of[theirs]]] = False
         if not unkeyed.any() and 1 - unmet.mean() >= search.recall:
             return tables
@@ -267,14 +282,8 @@ def _edited(words: np.ndarray, search: Search, random: np.random.Generator) -> n
     return np.array(edited, np.uint64)
 
 
-def _advance(stands: np.ndarray, coins: np.ndarray, since: int, until: int) -> np.ndarray:
-    stands = stands.copy()
-    for step in range(since, until):
-        moves = coins[stands]
-        moves >>= step
-        moves &= 1
-        stands += moves
-    return stands
+def _byte_planes(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint8).reshape(-1, 8).T.copy()
 
 
 def _bit_filter(keys: np.ndarray) -> np.ndarray:

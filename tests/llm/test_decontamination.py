@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from keyloom.llm import jobs
-from keyloom.llm.decontamination import BenchmarkIndex, Search, drop_contaminated, find_leaks
+from keyloom.llm.decontamination import BenchmarkIndex, Search, Walk, drop_contaminated, find_leaks
 from tests.llm.corpus import documents, edit_distances, prose, with_word_edits
 from tests.support import by_first, frame, physical_plan, run_sql
 
@@ -17,6 +18,18 @@ def index_of(items, **options):
     return BenchmarkIndex.build(list(range(len(items))), pa.array(items), Search(**options))
 
 
+def test_walks_side_by_side_equal_walks_one_by_one():
+    words = np.random.default_rng(0).integers(1 << 63, size=400).astype(np.uint64)
+    walk, planes = Walk.draw(32, np.random.default_rng(1)), words.view(np.uint8).reshape(-1, 8).T
+    stands, _ = walk.trace(words)
+    for start in range(300):
+        path = [start]
+        for plane, factor, offset in walk.coins:
+            path.append(path[-1] + (int(planes[plane, path[-1]]) * factor + offset) % 256 // 128)
+        assert stands[:, start].tolist() == [path[step] for step in walk.steps]
+        assert walk.advance(np.array([start]), planes, 0, walk.steps[-1]) == path[-1]
+
+
 @pytest.mark.parametrize("edit_share", [0.15, 0.25])
 def test_recall_and_exactness_against_brute_force(edit_share):
     rng = random.Random(0)

@@ -27,6 +27,8 @@ from keyloom.operators.pairs import tiled_join
 from keyloom.operators.relational import named
 
 TILE_ROWS = 256
+# With fewer outsiders in a bucket, comparing their sketches is cheaper than reading their texts.
+CROWD_ROWS = 1024
 BLOCK_LINKS = 1_000_000
 
 
@@ -73,7 +75,7 @@ def group_similar(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame],
     across = stored(_close_across_groups(unsettled, rule))
     if not across.isEmpty():
         groups = union_find(groups.union(confirmed(across)))
-    return stored(candidates.drop("buckets", "sketch").join(groups, "node"))
+    return candidates.drop("buckets", "sketch").join(groups, "node")
 
 
 def union_find(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -126,7 +128,7 @@ def _in_mixed_buckets(members: DataFrame, groups: DataFrame, candidates: DataFra
     largest, n_outside = F.max(F.struct("count", "group"))["group"], F.sum("count") - F.max("count")
     sizes = placed.groupBy("bucket", "group").count()
     mixed = sizes.groupBy("bucket").agg(largest.alias("largest"), n_outside.alias("n_outside")).where("n_outside > 0")
-    flags = {"inside": F.col("group") == F.col("largest"), "crowded": F.col("n_outside") > TILE_ROWS}
+    flags = {"inside": F.col("group") == F.col("largest"), "crowded": F.col("n_outside") > CROWD_ROWS}
     return (
         lookup(placed, mixed, ["bucket"], "inner", keys_from=unmet)
         .join(candidates, "node")

@@ -132,13 +132,10 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
     similar = text_function(partial(_sets_similar, shingle_words=shingle_words, share=share), "boolean")
     close, aloof = partial(_may_be_similar, share=share), partial(_aloof, shingle_words=shingle_words, share=share)
     rule = LinkRule(SIGNATURE_SLOTS // band_rows, F.col("buckets"), close, similar, aloof)
-    groups = group_similar(nodes, with_text, rule).select("node", "group")
+    linked = group_similar(nodes, with_text, rule)
 
-    placed = stored(
-        nodes.join(groups, "node", "left")
-        .where("n_copies > 1 OR group IS NOT NULL")
-        .select("digest", "doc_id", F.coalesce("group", "node").alias("group"))
-    )
+    repeated = linked.unionByName(nodes.where("n_copies > 1"), allowMissingColumns=True)
+    placed = stored(repeated.groupBy("digest", "doc_id").agg(F.min(F.coalesce("group", "node")).alias("group")))
     leaders = placed.groupBy("group").agg(F.min("doc_id").alias("leader"))
     led = lookup(
         described.drop("buckets", "parities"), lookup(placed, leaders, ["group"]).select("digest", "leader"), ["digest"]

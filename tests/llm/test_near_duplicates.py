@@ -53,6 +53,7 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_minhash():
 @pytest.mark.parametrize("width, threshold", [(3, 0.85), (5, 0.8)])
 def test_crowds_chains_and_shared_passages(spark, like_a_cluster, monkeypatch, width, threshold):
     monkeypatch.setattr(linking, "TILE_ROWS", 16)
+    monkeypatch.setattr(linking, "CROWD_ROWS", 16)
     rng = random.Random(width)
     texts = [with_word_edits(rng, prose(0, 160), rng.randrange(9)) for _ in range(150)]
     texts.append(prose(1, 200))
@@ -75,6 +76,7 @@ def test_documents_that_merely_share_a_passage_are_not_compared_in_pairs(spark,
 
     monkeypatch.setattr(linking, "tiled_join", counting_join)
     monkeypatch.setattr(linking, "TILE_ROWS", 16)
+    monkeypatch.setattr(linking, "CROWD_ROWS", 16)
     texts = [prose(0, 100) + "".join(f" own{n}x{k}" for k in range(n_own_words)) for n in range(1500)]
     found = find_near_duplicates(documents(spark, [*texts, f"{texts[7]} more"]), 3, 0.85)
     assert by_first(found.where("NOT kept").select("doc_id", "component_id")) == {1500: 7}

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.relational import count_by, distinct_rows, with_turn, without_nulls
+from keyloom.operators.relational import count_by, with_turn, without_nulls
 from keyloom.operators.sizing import is_small
 from keyloom.session import shuffle_partitions
 
@@ -85,7 +85,8 @@ def pieces_per_key(rows: DataFrame, key: Column) -> Column | None:
 
 def rows_matching(stored: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the delivery. Null matches null."""
-    return lookup(stored, distinct_rows(delivery, on), on, "semi", null_safe=True)
+    keys = delivery.select(*on)
+    return lookup(stored, keys if is_small(keys) else keys.distinct(), on, "semi", null_safe=True)
 
 
 def narrowed_to(stored: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:

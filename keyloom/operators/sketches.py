@@ -147,9 +147,10 @@ def absent_from_filter(rows: DataFrame, column: str, key_filter: DataFrame) -> D
 
     The bits are tested before anything is grouped, so with a filter that can be broadcast only misses are shuffled.
     """
-    word, wanted = _filter_word(column, key_filter.schema["bits"].metadata["n_words"]), _filter_bits(column)
-    probed = lookup(without_nulls(rows, [column]).select(column, word.alias("word")), key_filter, ["word"])
-    return count_by(probed.where(~F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)), [column])
+    n_words = key_filter.schema["bits"].metadata["n_words"]
+    marks = {"word": _filter_word(column, n_words), "wanted": _filter_bits(column)}
+    probed = lookup(without_nulls(rows, [column]).select(column, *named(marks)), key_filter, ["word"])
+    return count_by(probed.where("NOT (bits & wanted <=> wanted)"), [column])
 
 
 def _estimate(sketches: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from keyloom.functions.faults import any_of, row_faults
 from keyloom.operators.joins import rows_matching
-from keyloom.operators.relational import constant, count_each, named, union_all
+from keyloom.operators.relational import constant, except_distinct, named, stack_labelled, union_all
 from keyloom.session import run_together
 from keyloom.sources.scratch import materialize
 from keyloom.spec import TableSpec
@@ -115,12 +115,14 @@ def require_valid_change(
         concerned[spec.name] = materialize(rows_matching(table, union_all(wanted[spec.name]), key))
         for link in spec.foreign_keys:
             wanted[link.parent].append(concerned[spec.name].select(*link.columns).toDF(*keys[link.parent]))
-    lost = {name: rows.select(*keys[name]).join(concerned[name], keys[name], "anti") for name, rows in written.items()}
-    spark = tables[specs[0].name].sparkSession
-    _, counts = run_together(spark, partial(require_valid, concerned, specs), count_each(lost).collect)
-    for name, n_lost in counts:
-        if n_lost:
-            raise ConstraintViolation(f"the rows of {name} do not add up: {n_lost} that were written are missing")
+
+    def labelled_keys(frames: Mapping[str, DataFrame]) -> DataFrame:
+        return stack_labelled({name: frames[name].select(F.to_json(F.struct(*keys[name]))) for name in written})
+
+    lost = except_distinct(labelled_keys(written).toDF("table_name", "key"), labelled_keys(concerned))
+    _, missing = run_together(lost.sparkSession, partial(require_valid, concerned, specs), lost.first)
+    if missing:
+        raise ConstraintViolation(f"the rows of {missing.table_name} do not add up: {missing.key} was not stored")
 
 
 def _rules(specs: Sequence[TableSpec], registers: Mapping[str, int]) -> list[_Rule]:

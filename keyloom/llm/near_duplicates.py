@@ -46,10 +46,14 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns. Rows equal in id and text stay once."""
-    kept = stored_result(_components, docs, shingle_words, threshold).where("kept").select("doc_id", "text_hash")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(kept.select(F.struct("*").alias("key")), "key", "semi").dropDuplicates(["key"]).select("row.*")
+    key = ["doc_id", "text_hash"]
+    placed = stored_result(_components, docs, shingle_words, threshold).groupBy(*key, "kept").count()
+    affected = stored(placed.where("NOT kept OR count > 1"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    staying, repeated = lookup(rows, affected, key, "anti", null_safe=True), affected.where("kept")
+    if not repeated.isEmpty():
+        staying = staying.union(lookup(rows, repeated, key, "semi", null_safe=True).dropDuplicates(key))
+    return staying.select("row.*")
 
 
 def rows_per_band(threshold: float) -> int:

@@ -66,6 +66,7 @@ def text_function(
     """A column function from a kernel that maps ``plain`` texts to an array, or to the fields of a struct."""
 
     def apply(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         texts = [plain(column) for column in columns]
         answers = (kernel(*[column[rows] for column in texts]) for rows in portions(texts[0], size))
         return pa.concat_arrays(
@@ -75,6 +76,23 @@ def text_function(
     return F.arrow_udf(apply, result)
 
 
+def map_batches(
+    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], result: str
+) -> DataFrame:
+    """``mapInArrow`` that gives freed memory back before each batch and at the end."""
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _release_memory()
+            yield batch
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(one_by_one(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, result)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``materialize`` the rows, and free the shuffle files that led to them, which may be as large as the corpus."""
     settings = rows.sparkSession.conf
@@ -91,3 +109,9 @@ def stored_result(compute: Callable[..., DataFrame], *arguments: Any) -> DataFra
     outside = copy_context()
     with scratch_scope():
         return outside.run(stored, compute(*arguments))
+
+
+def _release_memory() -> None:
+    """Workers are reused, and the allocators of Arrow and NumPy would each hold on to the most they ever had."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

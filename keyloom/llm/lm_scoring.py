@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import for_kernels, plain, portions, stored
+from keyloom.llm.batches import for_kernels, map_batches, plain, portions, stored
 from keyloom.llm.ragged import Ragged, spaced_words, utf8_bytes, windows
 from keyloom.operators.relational import total
 
@@ -62,7 +62,7 @@ def fit_language_models(docs: DataFrame, order: int = 4) -> LanguageModels:
         for keys, counts in _count_keys((plain(batch["text"]) for batch in batches), order):
             yield from pa.table({"key": keys, "n": counts}).to_batches(100_000)
 
-    partial_counts = for_kernels(docs.select("text")).mapInArrow(count, "key bigint, n bigint")
+    partial_counts = map_batches(for_kernels(docs.select("text")), count, "key bigint, n bigint")
     counts = stored(partial_counts.groupBy("key").agg(F.sum("n").alias("n")))
     words = counts.where("key < 0")
     n_tokens, n_distinct_tokens = words.agg(total("n"), F.count("*")).first()

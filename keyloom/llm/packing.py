@@ -12,13 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import ids_and_texts, plain, stored
+from keyloom.llm.batches import ids_and_texts, map_batches, plain, stored
 from keyloom.llm.bin_completion import pack_sizes
 from keyloom.llm.ragged import Ragged
 from keyloom.llm.tokenizing import Encoder, read_vocabulary
 
-# The more text is encoded together, the more of its words repeat.
-_ENCODED_TOGETHER_BYTES = 32 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACING_ORDER = ("length", "doc_id", "piece", "ids_crc32")
 
@@ -35,7 +33,7 @@ def cut_into_pieces(
     """
     cut = partial(_cut, vocabulary=read_vocabulary(vocabulary_file), capacity=capacity, end_id=end_id, ids=with_ids)
     rows = ids_and_texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    return rows.mapInArrow(cut, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)
+    return map_batches(rows, cut, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 50_000, effort: float = 2.0) -> DataFrame:
@@ -76,7 +74,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int, ids: bool
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for docs in _gathered(batches):
+    for docs in batches:
         encoder = encoder or Encoder(vocabulary)
         done = 0
         for encoded in encoder.encode(plain(docs["text"])):
@@ -96,18 +94,6 @@ def _cut(
             done += len(encoded)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= _ENCODED_TOGETHER_BYTES:
-            joined, held = pa.concat_batches(held), []
-            yield joined
-    if held:
-        joined, held = pa.concat_batches(held), []
-        yield joined
-
-
 def _pack_group(table: pa.Table, capacity: int, effort: float) -> pa.Table:
     rows = table.sort_by([(name, "ascending") for name in _PLACING_ORDER])
     sizes = rows["length"].to_pylist()

@@ -16,6 +16,7 @@ from keyloom.llm.batches import portions
 from keyloom.llm.ragged import Ragged, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 
@@ -27,8 +28,8 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, whose spellings count as ordinary text.
 
-    A plain byte-level vocabulary never merges across a word boundary. For such a one, each distinct word of a
-    batch is encoded only once, which is several times faster.
+    A plain byte-level vocabulary never merges across a word boundary. For such a one, the ids of up to
+    ``REMEMBERED_WORDS`` words are kept and only new words are encoded, which is several times faster.
     """
 
     def __init__(self, vocabulary: str):
@@ -49,6 +50,7 @@ class Encoder:
             tokens = settings["model"]["vocab"]
             self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
             self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+            self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of the texts, in runs of consecutive rows."""
@@ -60,14 +62,32 @@ class Encoder:
             return
         words, bounds = zip(*map(_split, runs))
         numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        known = self._encode_words(numbered.dictionary)
-        by_run = Ragged.of_lengths(numbered.indices.to_numpy(), [len(some) for some in words])
-        lengths = known.lengths
+        numbers = self._learn(numbered.dictionary)[numbered.indices.to_numpy()]
+        by_run = Ragged.of_lengths(numbers, [len(some) for some in words])
+        known, lengths = self._ids, self._ids.lengths
         for run, first_words in enumerate(bounds):
             counts = lengths[by_run[run]]
             ids = Ragged.of_lengths(np.repeat(known.bounds[by_run[run]], counts), counts)
             yield Ragged(known.values[ids.values + ids.places], ids.bounds[first_words])
 
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), Ragged.of_lengths(np.zeros(0, np.int32), [])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of some distinct words that are not remembered, and return the number of each of them."""
+        if len(self._words) > REMEMBERED_WORDS:
+            self._forget()
+        # Looked up in this direction, the hash table holds the words of one batch and not all that are remembered.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        old, ids = self._ids, self._encode_words(new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = Ragged.of_lengths(np.append(old.values, ids.values), np.append(old.lengths, ids.lengths))
+        return numbers
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         parts = [np.zeros(0, np.int32)]
         for start in range(0, len(words), _WORDS_PER_CALL):

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keyloom.llm import jobs
+from keyloom.llm import jobs, tokenizing
 from keyloom.llm.bin_completion import best_fit_decreasing, lower_bound, pack_sizes
 from keyloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from keyloom.llm.tokenizing import Encoder, read_vocabulary
@@ -54,6 +54,13 @@ def test_encoding_by_distinct_words_gives_the_ids_of_the_tokenizer(encoders, tex
     assert [run[i].tolist() for run in encoder.encode(pa.array(texts)) for i in range(len(run))] == [*map(plain, texts)]
 
 
+def test_an_encoder_that_has_had_to_forget_its_words_gives_the_same_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    encoder, plain = encoders
+    for text in (prose(n, 40) for n in range(6)):
+        assert next(encoder.encode(pa.array([text]))).values.tolist() == plain(text)
+
+
 def test_small_cases_are_packed_optimally():
     rng, improved = random.Random(0), 0
     for _ in range(700):

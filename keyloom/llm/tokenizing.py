@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from keyloom.llm.ragged import Ragged, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_RUN, _RUNS_PER_CALL = 64, 16
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -89,14 +90,17 @@ class Encoder:
         return numbers
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        parts = [np.zeros(0, np.int32)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        text = utf8_bytes(words)
+        first, second = (text.values.take(text.bounds[:-1] + place, mode="clip") for place in (0, 1))
+        # The pattern itself cuts before a space and a visible character, so such a word can stay joined to the last.
+        joined = (text.lengths > 1) & (first == 0x20) & _is_visible(second)
+        joined[::_WORDS_PER_RUN] = False
+        runs, parts = _cut_at(text.values, text.bounds[np.append(~joined, True)]), [np.zeros(0, np.int32)]
+        for some in batched(runs.to_pylist(), _RUNS_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)
             parts.append(np.array(encoded[0].ids, np.int32))
         ids = np.concatenate(parts)
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
-        return Ragged(ids, np.append(0, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")))
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), text.bounds, "right"))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -107,11 +111,18 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     text = utf8_bytes(texts)
     byte = text.values
-    letter, visible = (byte | 0x20) - ord("a") < 26, byte - ord("!") < 94
+    letter, visible = (byte | 0x20) - ord("a") < 26, _is_visible(byte)
     starts = np.zeros(len(byte) + 1, bool)
     starts[1:-1] = letter[:-1] & ~letter[1:] & (byte[1:] < 0x80)
     starts[1:-2] |= (byte[1:-1] == 0x20) & (visible[:-2] | visible[2:])
     starts[text.bounds] = True
-    cuts = np.flatnonzero(starts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(byte))
-    return words, np.searchsorted(cuts, text.bounds)
+    cuts = np.flatnonzero(starts)
+    return _cut_at(byte, cuts), np.searchsorted(cuts, text.bounds)
+
+
+def _is_visible(byte: np.ndarray) -> np.ndarray:
+    return (byte > 0x20) & (byte < 0x7F)
+
+
+def _cut_at(byte: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(byte))

@@ -66,7 +66,7 @@ def group_similar(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame],
         return both_ends.where(rule.texts_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
     groups = union_find(confirmed(stored(_close_to_pivot(members, candidates, rule))))
-    unsettled = stored(_in_mixed_buckets(members, groups, candidates, rule)).withColumn("aloof", F.lit(False))
+    unsettled = stored(_in_mixed_buckets(members, groups, candidates, rule).withColumn("aloof", F.lit(False)))
     crowd = unsettled.where("crowded").select("node", "group")
     if rule.find_aloof and not crowd.isEmpty():
         aloof = rule.find_aloof(texts_of(crowd).join(crowd.distinct(), "node")).withColumn("crowded", F.lit(True))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.text import words
 from keyloom.operators.joins import lookup
+from keyloom.operators.ordering import weighted_medians
 from keyloom.operators.relational import count_by, distinct_rows, most_frequent, without_nulls
-from keyloom.session import run_together
 from keyloom.sources.scratch import materialize
 
 # Standard deviations by which the hit rate of a clue is discounted for its small sample.
@@ -64,16 +64,19 @@ def predict_amount(
     ratio = amount / F.col(base)
     levels = {"_amount": (item, amount), **{f"_ratio{n}": (family, ratio) for n, family in enumerate(families)}}
 
-    def fit(level: str) -> DataFrame:
-        keys, value = levels[level]
-        median = F.when(F.sum("_n") >= min_examples, F.percentile(value, 0.5, F.col("_n")))
-        return materialize(without_nulls(examples.groupBy(*keys).agg(median.alias(level)), [level]))
+    samples = [
+        examples.select(F.lit(level).alias("_level"), *keys, value.alias("_value"), "_n")
+        for level, (keys, value) in (levels | {"_overall": ((), ratio)}).items()
+    ]
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), samples)
+    medians = materialize(weighted_medians(stacked, stacked.drop("_value", "_n").columns, "_value", "_n"))
 
-    overall = examples.agg(F.percentile(ratio, 0.5, F.col("_n")))
-    (overall_ratio,), *tables = run_together(rows.sparkSession, overall.first, *[partial(fit, one) for one in levels])
     joined = rows
-    for (keys, _), medians in zip(levels.values(), tables):
-        joined = lookup(joined, medians, keys, null_safe=True, keys_from=rows)
+    for level, (keys, _) in levels.items():
+        trusted = medians.where((F.col("_level") == level) & (F.col("_n") >= min_examples))
+        table = trusted.select(*keys, F.col("_value").alias(level))
+        joined = lookup(joined, table, keys, null_safe=True, keys_from=rows)
+    (overall_ratio,) = medians.where("_level = '_overall'").agg(F.max("_value")).first()
     best_ratio = F.coalesce(*list(levels)[1:], F.lit(overall_ratio).cast("double"))
     estimate = F.coalesce("_amount", best_ratio * F.col(base))
     return joined.select(*rows.columns, F.when(estimate < 0, 0.0).otherwise(estimate).alias(name))

@@ -1,4 +1,4 @@
-"""Row numbers and neighbours in a sort order, without a window that one task would have to hold.
+"""Row numbers, neighbours and medians in a sort order, without a window that one task would have to hold.
 
 Rows are range-partitioned into slices of similar size. Each slice does its own work, and only a row or two
 per slice is exchanged to stitch the slices together.
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.operators.relational import ascending, constant
+from keyloom.operators.relational import ascending, constant, without_nulls
 from keyloom.session import shuffle_partitions
 from keyloom.sources.scratch import materialize
 
@@ -85,3 +85,23 @@ def fill_forward(sliced: DataFrame, column: str) -> DataFrame:
     so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = one_task_per_slice(sliced).withColumn(column, last.over(so_far)).join(carried, "_slice")
     return filled.withColumn(column, F.coalesce(column, "_carried")).select(*sliced.columns)
+
+
+def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Per group the exact median as ``value``, and the sum of its positive ``weight``. Null values do not count.
+
+    If the middle falls between two values, the median is their mean. A group may span any number of slices.
+    """
+    values = without_nulls(rows, [value]).groupBy(*keys, value).agg(F.sum(weight).alias(weight))
+    sliced = sort_into_slices(values, [*keys, value]).drop("_place")
+    # In each of its slices, a group opens with a row that carries its weight in the earlier ones.
+    parts, group = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias(weight)), Window.partitionBy(*keys)
+    earlier = F.sum(weight).over(group.orderBy("_slice")) - F.col(weight)
+    openers = parts.select(*keys, "_slice", earlier.alias(weight), F.sum(weight).over(group).alias("_total"))
+    so_far = Window.partitionBy("_slice", *keys).orderBy(F.asc_nulls_first(value))
+    ranked = one_task_per_slice(sliced.unionByName(openers, allowMissingColumns=True)).withColumns(
+        {"_reached": F.sum(weight).over(so_far), "_total": F.max("_total").over(so_far)}
+    )
+    reached = F.col("_reached")
+    middle = without_nulls(ranked, [value]).where(F.col("_total").between(2 * (reached - F.col(weight)), 2 * reached))
+    return middle.groupBy(*keys).agg(F.avg(value).alias(value), F.max("_total").alias(weight))

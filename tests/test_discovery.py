@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators import decomposition, discovery
 from keyloom.operators.decomposition import ProposedTable, apply_split, decompose, describe_split, propose_split
-from keyloom.operators.dependencies import Dependency, bound_excess, collect_scores, weigh_tuples
+from keyloom.operators.dependencies import Dependency, bound_excess, collect_scores, count_agreeing, weigh_tuples
 from keyloom.operators.joins import lookup
 from keyloom.plans import designing, designing_sql
 from tests.support import assert_matches_sql, bag, frame, run_sql
@@ -162,3 +162,19 @@ def test_inclusions_among_more_columns_than_one_mask_holds(spark):
     narrow = frame(spark, "id bigint, text string", [(69, "69"), (100, ""), (101, None)])
     found = discovery.discover_inclusions({"wide": wide, "narrow": narrow}, 0.5)
     assert bag(found) == bag([("wide", "c69", "narrow", "id", 1, 3, 1)])
+
+
+@pytest.mark.parametrize("most_rows", [1023, 2**21 - 1, 2**31 - 1])
+def test_counters_that_share_an_integer_do_not_disturb_each_other(spark, most_rows):
+    hashed = spark.range(1023).select(*[F.xxhash64(F.col("id") % n).alias(f"c{n}") for n in range(1, 10)])
+    determinants = [("c1",), ("c2",), ("c2", "c3"), ("c7", "c8", "c9")]
+    apart = bound_excess(hashed, determinants, hashed.columns)
+    assert bound_excess(hashed, determinants, hashed.columns, most_rows) == apart
+
+
+def test_agreeing_rows_are_those_that_repeat_the_majority_of_their_group(spark):
+    rows = [(1, 1, 5)] * 3 + [(1, 2, 6)] * 2 + [(2, 1, 5), (2, 2, 7), (3, 1, 5), (3, 2, 5)]
+    hashed = frame(spark, "n bigint, a bigint, b bigint, c bigint", [(n, *row) for n, row in enumerate(rows)])
+    expected = {Dependency(("a",), "c"): 3, Dependency(("a", "b"), "c"): 3, Dependency(("b",), "c"): 5}
+    expected |= {Dependency(("n",), "a"): 0, Dependency(("a",), "n"): 0}
+    assert count_agreeing(hashed, list(expected)) == expected

@@ -68,10 +68,13 @@ def suggest_column_types(spark: SparkSession, data_dir: str, min_percent: int =
     return stack_labelled({name: suggest_types(cells, min_percent) for name, cells in fields.items()}, "source_table")
 
 
-def export_cards_as_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_cards_as_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_rows: int = 1_000_000
+) -> DataFrame:
     """Write the cards as CSV for another system, and load them back typed to show that nothing is lost."""
     path = output or unused_path(spark)
-    save_typed(read_cards(spark, data_dir), path, "csv")
+    # A value may hold a line end, so a reader cannot split a file and each has to suit one task.
+    save_typed(read_cards(spark, data_dir), path, "csv", maxRecordsPerFile=str(file_rows))
     any_length = replace(STAGED_CARDS, fields=tuple(replace(field, length=None) for field in STAGED_CARDS.fields))
     return load_typed(spark, path, any_length, "csv", multiLine="true")
 

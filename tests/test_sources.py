@@ -20,7 +20,7 @@ from keyloom.sources.exports import Export, parse_lines
 from keyloom.sources.scratch import materialize, scratch_scope, shared_folder
 from keyloom.sources.tables import load_typed, save_typed
 from keyloom.sources.warehouse import Warehouse
-from tests.datasets import export_line, sale
+from tests.datasets import card, export_line, sale
 from tests.support import bag, by_first, frame, snapshot
 
 CODES = TableSpec("codes", (Field("id", IntegerType(), required=True), Field("code", StringType(), 6)))
@@ -201,3 +201,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_csv_export_is_cut_into_files_of_bounded_size(spark, data_dir_of, output):
+    data_dir = data_dir_of(customer_orig=[card(n, address="1 Long\nRoad") for n in range(7)])
+    loaded = loading.export_cards_as_csv(spark, data_dir, output, file_rows=3)
+    assert by_first(loaded.select("customer_id", "address")) == dict.fromkeys(range(7), "1 Long\nRoad")
+    assert len(loaded.inputFiles()) >= 3

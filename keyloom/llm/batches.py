@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextvars import copy_context
 from itertools import pairwise
 from typing import Any
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.joins import pieces_per_key
 from keyloom.operators.sizing import estimated_bytes
 from keyloom.sources.scratch import materialize, scratch_scope
 
@@ -47,6 +48,17 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return for_kernels(docs.select("doc_id", "text"))
 
 
+def dealt_into_blocks(rows: DataFrame, n_blocks: int, ids: Sequence[str], *content: str) -> DataFrame:
+    """Add ``block``, a number below ``n_blocks`` that follows from the ``ids`` and ``content``, and partition by it.
+
+    If one id is hot, as null may be, the rows are instead numbered and stored, so that even identical ones part.
+    """
+    draw = F.xxhash64(*ids, *content)
+    if n_blocks > 1 and pieces_per_key(rows, F.xxhash64(*ids)) is not None:
+        rows, draw = stored(rows.withColumn("block", F.monotonically_increasing_id())), F.xxhash64("block")
+    return rows.withColumn("block", F.pmod(draw, F.lit(n_blocks)).cast("int")).repartitionById(n_blocks, "block")
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts with about ``size`` bytes."""
     weights = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

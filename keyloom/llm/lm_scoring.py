@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import for_kernels, map_batches, plain, portions, stored
+from keyloom.llm.batches import dealt_into_blocks, for_kernels, map_batches, plain, portions, stored
 from keyloom.llm.ragged import Ragged, spaced_words, utf8_bytes, windows
 from keyloom.operators.relational import total
 
@@ -83,8 +83,7 @@ def score_texts(docs: DataFrame, models: LanguageModels, block_bytes: int = 32 <
     n_bytes = rows.agg(total(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_bytes / block_bytes), min(cores, n_bytes // _PORTION_BYTES), 1)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = rows.withColumn("block", block).repartitionById(n_blocks, "block")
+    blocks = dealt_into_blocks(rows, n_blocks, ["doc_id"], "text")
 
     def ask(texts: pa.Table) -> pa.Table:
         keys = _needed_keys(map(plain, texts["text"].chunks), order)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import ids_and_texts, map_batches, plain, stored
+from keyloom.llm.batches import dealt_into_blocks, ids_and_texts, map_batches, plain, stored
 from keyloom.llm.bin_completion import pack_sizes
 from keyloom.llm.ragged import Ragged
 from keyloom.llm.tokenizing import Encoder, read_vocabulary
@@ -42,19 +42,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 50_000, ef
     Pieces are dealt by a hash into groups of about ``group_pieces``, so each group has the mix of lengths of the
     whole corpus. A group is packed by bin completion, which looks at ``effort`` fillings per piece and then keeps
     the best packing so far. Pieces of equal length are placed in the order of their documents, so the same pieces
-    always give the same sequences. A piece longer than ``capacity`` fails the job.
+    always give the same sequences, unless so many are identical that they have to be dealt by their position. A
+    piece longer than ``capacity`` fails the job.
     """
     numbered = pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id(), F.struct("*"))
     numbered = stored(numbered.toDF("serial", "row"))
     n_groups = max(math.ceil(numbered.count() / group_pieces), 1)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_groups)).cast("int")
     # The token ids stay in the JVM, so a group takes the same memory whatever the capacity.
-    sizes = numbered.select("serial", *[f"row.{name}" for name in _PLACING_ORDER]).withColumn("group", group)
+    sizes = numbered.select("serial", *[f"row.{name}" for name in _PLACING_ORDER])
 
     def pack(table: pa.Table) -> pa.Table:
         return _pack_group(table, capacity, effort)
 
-    groups = sizes.repartitionById(n_groups, "group").groupBy("group")
+    groups = dealt_into_blocks(sizes, n_groups, ["doc_id", "piece", "ids_crc32"]).groupBy("block")
     places = groups.applyInArrow(pack, "serial bigint, sequence_id bigint, offset bigint")
     return numbered.join(places.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
 
@@ -106,7 +106,7 @@ def _pack_group(table: pa.Table, capacity: int, effort: float) -> pa.Table:
     return pa.table(
         {
             "serial": rows["serial"],
-            "sequence_id": (table["group"][0].as_py() << 32) + slots.owners[by_size],
+            "sequence_id": (table["block"][0].as_py() << 32) + slots.owners[by_size],
             "offset": (before - before[slots.bounds[slots.owners]])[by_size],
         }
     )

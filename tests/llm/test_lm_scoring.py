@@ -8,7 +8,7 @@ import pytest
 from keyloom.llm import jobs, jobs_sql, lm_scoring
 from keyloom.llm.lm_scoring import fit_language_models, score_texts
 from tests.llm.corpus import ascii_words, documents, prose
-from tests.support import assert_matches_sql, by_first, physical_plan
+from tests.support import assert_matches_sql, bag, by_first, largest_task_share, physical_plan
 
 BORDER = 256
 
@@ -76,3 +76,11 @@ def test_an_order_whose_keys_would_overflow_is_refused(spark):
 def test_the_word_model_of_the_job_equals_its_statement(spark, larger_sample_dir):
     result = jobs.score_likelihood(spark, larger_sample_dir).drop("score", "bits_per_byte")
     assert_matches_sql(result, larger_sample_dir, jobs_sql.WORD_MODEL_SCORES)
+
+
+def test_identical_rows_without_an_id_are_shared_between_the_blocks(spark):
+    docs = spark.range(12_000).selectExpr("if(id < 6000, NULL, id) AS doc_id", "'abra' AS text")
+    scored = score_texts(docs, fit_language_models(documents(spark, ["abracadabra"]), 2), block_bytes=30_000)
+    (((score,), n_rows),) = bag(scored.select("score")).items()
+    assert (score, n_rows) == pytest.approx((textbook_score(["abracadabra"], "abra", 2), 12_000))
+    assert largest_task_share(scored) < 1 / 4

@@ -112,3 +112,10 @@ def test_the_job_is_gapless_and_near_the_lower_bound(spark, larger_sample_dir, i
         filled[piece.sequence_id] += piece.length
     assert filled.total() == sum(map(len, ids.values()))
     assert len(filled) <= 1.003 * lower_bound([piece.length for piece in pieces], 1024)
+
+
+def test_identical_pieces_without_an_id_are_shared_between_the_groups(spark):
+    pieces = spark.range(12_000).selectExpr("if(id < 6000, NULL, id) doc_id", "0 piece", "8L length", "7L ids_crc32")
+    packed = pack_pieces(pieces, 32, group_pieces=1000).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in packed}) == len(packed) == 12_000
+    assert max(Counter(piece.sequence_id >> 32 for piece in packed).values()) < 1300

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import personal_data
-from keyloom.llm.decontamination import find_leaks
+from keyloom.llm.decontamination import Search, find_leaks
 from keyloom.llm.fingerprints import fingerprint_documents
 from keyloom.llm.language_id import fit_language_model, identify_languages
 from keyloom.llm.line_dedup import dedup_lines
@@ -90,8 +90,9 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds a benchmark item, exactly or with a few edits, and where."""
-    return find_leaks(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK))
+    """Say of every document whether it holds a benchmark item, lightly edited or not, or 13 words in a row of one."""
+    docs, benchmark = read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK)
+    return find_leaks(docs, benchmark, Search(passage_words=13))
 
 
 def tag_toxic_spans(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

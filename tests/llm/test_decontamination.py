@@ -99,3 +99,10 @@ def test_the_job_flags_the_documents_that_quote_an_item(spark, larger_sample_dir
     quoting = f"SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains({bare('d')}, trim({bare('b')}))"
     expected = {doc_id for (doc_id,) in run_sql(larger_sample_dir, quoting)[1]}
     assert expected and set(by_first(result.where("contaminated"))) == expected
+
+
+def test_the_job_flags_a_document_that_quotes_part_of_an_item(spark, tmp_path):
+    item = prose(0, 59)
+    documents(spark, [" ".join(item.split()[:45]), prose(1, 45)]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, ITEMS, [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert by_first(jobs.find_benchmark_leaks(spark, str(tmp_path)).drop("leaks")) == {0: True, 1: False}

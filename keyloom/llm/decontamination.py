@@ -12,6 +12,7 @@ scanned and never shuffled. Words are runs of letters and digits, whatever their
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.batches import for_kernels, plain, stored, text_function
 from keyloom.llm.edits import occurrences, shared_runs
-from keyloom.llm.ragged import GOLDEN, Ragged, folded, split_words
+from keyloom.llm.ragged import GOLDEN, Ragged, folded, mix, split_words, squeezed, windows
 from keyloom.operators.joins import lookup
 from keyloom.operators.relational import union_all
 
@@ -39,6 +40,8 @@ _MAX_REPETITIONS = 400
 _DENSE_SHARE = 8
 _FILTER_BITS_PER_KEY = 32
 _PORTION_BYTES = 1 << 19
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, kana and ideographs.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 _LEAKS = pa.list_(
     pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])
 )
@@ -50,8 +53,12 @@ class Search:
 
     A leak is a stretch of a document that is at most ``edit_share`` of an item's words away from that item. Walks
     are repeated until they find ``recall`` of copies with that many random edits; an unedited copy is always
-    found. Items under ``min_words`` words are common phrases and are ignored. The benchmark is indexed in blocks
-    of about ``block_chars`` characters, each with its own scan of the corpus, which bounds what is sent to a task.
+    found. The benchmark is indexed in blocks of about ``block_chars`` characters, each with its own scan of the
+    corpus, which bounds what is sent to a task.
+
+    Items under ``min_words`` words are searched for unedited. Only those that also have under ``min_chars``
+    characters, with one space between words, are common phrases and are ignored. In a script without spaces an
+    unedited copy may begin and end amid other letters.
 
     With ``passage_words``, that many unedited words in a row from an item are a leak too, and are always found.
     """
@@ -61,6 +68,7 @@ class Search:
     min_words: int = 5
     block_chars: int = 1_000_000
     passage_words: int | None = None
+    min_chars: int = 8
 
     def allowed_edits(self, n_words: int) -> int:
         return int(n_words * self.edit_share + 1e-9)
@@ -136,6 +144,43 @@ class Table:
         return starts[found.owners], self.starts[found.values + found.places]
 
 
+@dataclass(frozen=True)
+class Phrases:
+    """The items that are searched for symbol by symbol, under a hash of their first ``width`` symbols."""
+
+    width: int
+    items: dict[int, list[tuple[int, np.ndarray]]]
+    beginnings: np.ndarray
+
+    @classmethod
+    def build(cls, symbols: Ragged, n_words: np.ndarray, search: Search) -> Phrases:
+        normal, width, items = squeezed(symbols), max(search.min_chars, 1), {}
+        keys = windows(normal, width, GOLDEN)
+        long_enough = np.flatnonzero(normal.lengths > width)
+        for item, key in zip(long_enough.tolist(), mix(keys.values[keys.bounds[long_enough]]).tolist()):
+            phrase = normal[item][:-1]
+            if n_words[item] < search.min_words or _may_part(phrase[0], phrase[-1]):
+                items.setdefault(key, []).append((item, phrase))
+        return cls(width, items, _bit_filter(np.array(list(items), np.uint64)))
+
+    def copies(self, symbols: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """``(row, item, start, end)`` of each copy in ``folded`` texts."""
+        if not self.items:
+            return
+        normal, in_word = squeezed(symbols), symbols.values != 0
+        places, keys = symbols.places[in_word | np.roll(in_word, 1)], windows(normal, self.width, GOLDEN)
+        hashes, text = mix(keys.values), normal.values
+        hits = np.flatnonzero(_may_hold(self.beginnings, hashes))
+        rows = np.searchsorted(keys.bounds, hits, "right") - 1
+        starts = hits - keys.bounds[rows] + normal.bounds[rows]
+        for row, start, key in zip(rows.tolist(), starts.tolist(), hashes[hits].tolist()):
+            for item, phrase in self.items.get(key, ()):
+                end = start + len(phrase)
+                equal = end < normal.bounds[row + 1] and (text[start:end] == phrase).all()
+                if equal and _may_part(text[start - 1], text[start]) and _may_part(text[end - 1], text[end]):
+                    yield row, item, places[start], places[end - 1] + 1
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The words of a block of items, and a table per repetition."""
@@ -144,11 +189,13 @@ class BenchmarkIndex:
     items: Ragged
     vocabulary: np.ndarray
     tables: list[Table]
+    phrases: Phrases
     search: Search
 
     @classmethod
     def build(cls, item_ids: list[int | None], texts: pa.Array, search: Search) -> BenchmarkIndex:
-        items = split_words(folded(texts)).hashes
+        symbols = folded(texts)
+        items = split_words(symbols).hashes
         size_class = np.searchsorted(WINDOW_WORDS, items.lengths, "right") - 1
         tables = []
         for number, window in enumerate(WINDOW_WORDS):
@@ -157,7 +204,8 @@ class BenchmarkIndex:
                 tables += _repeat_until_recall(items, wanted, window, search)
         if search.passage_words:
             tables += _repeat_until_covered(items, max(search.passage_words, search.min_words))
-        return cls(item_ids, items, _bit_filter(items.values), tables, search)
+        phrases = Phrases.build(symbols, items.lengths, search)
+        return cls(item_ids, items, _bit_filter(items.values), tables, phrases, search)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         symbols = folded(texts)
@@ -172,6 +220,11 @@ class BenchmarkIndex:
             for start, end, edits in matches:
                 span = words.starts[low + start] - offset, words.ends[low + end - 1] - offset
                 found[row].append((self.item_ids[item], *span, edits))
+        walked = [leaks.copy() for leaks in found]
+        for row, item, start, end in self.phrases.copies(symbols):
+            item_id = self.item_ids[item]
+            if not any(known == item_id and low < end and start < high for known, low, high, _ in walked[row]):
+                found[row].append((item_id, start, end, 0))
         return pa.array(found, _LEAKS)
 
     def _suspect_stretches(self, words: Ragged) -> list[list[int]]:
@@ -282,6 +335,11 @@ def _edited(words: np.ndarray, search: Search, random: np.random.Generator) -> n
     return np.array(edited, np.uint64)
 
 
+def _may_part(*symbols: int) -> bool:
+    """Whether a word may end at one of these ``folded`` symbols."""
+    return any(not symbol or _UNSPACED.match(chr(symbol)) for symbol in symbols)
+
+
 def _byte_planes(words: np.ndarray) -> np.ndarray:
     return words.view(np.uint8).reshape(-1, 8).T.copy()
 

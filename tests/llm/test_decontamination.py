@@ -72,6 +72,16 @@ def test_every_long_enough_passage_of_an_item_is_found_if_asked_for():
         assert spans == [[(4, 4 + len(passage))] * (length >= 13) for passage in passages]
 
 
+def test_short_items_and_those_without_spaces_are_found_unedited():
+    # The questions are made up for the test.
+    index = index_of(["Who wrote Hamlet?", "中国最长的河流是哪一条？", "of the", "一二，三四，五六，七八，九十"])
+    texts = ["So: WHO  wrote, Hamlet!", "他问中国最长的河流是哪一条呢", "数一二，三四，五六，七八，九十吧"]
+    found = index.leaks(pa.array([*texts, "who wrote hamlets", "who wrote", "hamlet of the", ""])).to_pylist()
+    leaks = [[tuple(leak.values()) for leak in row] for row in found]
+    assert leaks == [[(0, 4, 22, 0)], [(1, 2, 13, 0)], [(3, 1, 15, 0)], [], [], [], []]
+    assert index.leaks(pa.array([""])).to_pylist() == [[]]
+
+
 @pytest.mark.parametrize("block_chars", [60, 1_000_000])
 def test_offsets_and_odd_items_in_one_block_or_several(spark, block_chars):
     item = "Quel été fut le plus chaud?"

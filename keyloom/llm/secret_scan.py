@@ -1,13 +1,16 @@
 """Credentials in text: three fixed rules, and a character network for everything that merely looks like a key.
 
-A candidate is a match of a rule, or a run of at least ten key characters in which letters meet digits or a small
-letter meets a capital. The network sees every candidate whole, with the text around it.
+A candidate is a match of a rule, any value behind a lead such as ``pwd:`` or in the user part of a URL, or a run of
+at least ten key characters in which letters meet digits or a small letter meets a capital. The network sees every
+candidate whole, with the text around it.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -32,8 +35,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _KEY_RUN = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_.-]{8,}[A-Za-z0-9+/_-]={0,2}")
 _MIXED = re.compile(r"[0-9][+/_.-]*[A-Za-z]|[A-Za-z][+/_.-]*[0-9]|[a-z][A-Z]")
+_LEAD_NAMES = "pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credentials?|auth(?:orization)?"
+_LEAD = rf"""(?:{_LEAD_NAMES})(?:["']?[ \t]*(?:=>|[:=]+)|[ \t]+is:?[ \t])|(?:bearer|password|passphrase)[ \t]"""
+_LED_VALUE = re.compile(
+    rf"""(?:(?:{_LEAD})[ \t]*+)+(?:basic +)?(?:"([^"\n]++)"|'([^'\n]++)'|["']?([^\s"]*[^\s"'.,;]))""",
+    re.IGNORECASE | re.ASCII,
+)
+_URL_USER = re.compile(r"://([^\s/:@]++)?(?::([^\s/]+)?)?@")
 # A text without any of this has no candidate.
-_CUE = rf"(?i:{_NAMES})|AKIA|[0-9a-f]{{24}}|{_MIXED.pattern}"
+_CUE = rf"(?i:{_NAMES}|{_LEAD})|://|AKIA|[0-9a-f]{{24}}|{_MIXED.pattern}"
 
 _CALIBRATION_SHARE = 0.25
 # Logits are counted in steps of 1/16 up to this size, so the counts stay few however many findings there are.
@@ -65,6 +75,9 @@ def fit_secret_model(
     All that were kept back calibrate it by Platt scaling and set the threshold: one half, lowered as far as it
     takes to flag ``recall`` of the secrets of every kind. Repeated findings count once, and those without a value
     or a label not at all. The result is None unless both parts hold a secret and a harmless finding.
+
+    A secret counts as flagged only through one of the ``candidates`` that covers it. If too many of a kind have
+    none, the threshold flags all the others, and a warning gives the recall that is left.
     """
     excerpt = {
         "before": F.right(F.coalesce("before", F.lit("")), F.lit(CHARS_BEFORE)),
@@ -83,17 +96,25 @@ def fit_secret_model(
     sample = drawn.orderBy("priority", "is_secret").limit(max_examples).toArrow()
     network = CharCnn.fit(_excerpts(*sample.select(parts).columns), sample["is_secret"].to_numpy(), steps)
 
-    logit = text_function(lambda *columns: pa.array(network.logits(_excerpts(*columns))), "double")(*parts)
-    step = F.floor(F.greatest(F.least(logit, F.lit(_LOGIT_RANGE)), F.lit(-_LOGIT_RANGE)) * _LOGIT_STEPS)
-    scored = for_kernels(labelled.where("kept_back")).select("kind", "is_secret", (step / _LOGIT_STEPS).alias("logit"))
-    counts = scored.groupBy("kind", "is_secret", "logit").count().toArrow().to_pandas()
-    counts = counts.sort_values(["logit", "is_secret", "kind"], ascending=False)
+    def stepped(kernel: Callable[[CharCnn, list[Excerpt]], np.ndarray]) -> Column:
+        logit = text_function(lambda *columns: pa.array(kernel(network, _excerpts(*columns))), "double")(*parts)
+        step = F.floor(F.greatest(F.least(logit, F.lit(_LOGIT_RANGE)), F.lit(-_LOGIT_RANGE)) * _LOGIT_STEPS)
+        return F.when(~F.isnan(logit), step / _LOGIT_STEPS)
+
+    logits = {"logit": stepped(CharCnn.logits), "scanned": stepped(_scanned_logits)}
+    scored = for_kernels(labelled.where("kept_back")).withColumns(logits)
+    counts = scored.groupBy("kind", "is_secret", *logits).count().toArrow().to_pandas()
+    counts = counts.sort_values(["scanned", "logit", "is_secret", "kind"], ascending=False)
     outcomes = [(counts["count"] * (counts.is_secret == label)).to_numpy() for label in (True, False)]
     slope, intercept = fit_logistic(counts[["logit"]].to_numpy() + 0.5 / _LOGIT_STEPS, *outcomes)
-    lowest = min(
-        kind.logit[kind["count"].cumsum() >= recall * kind["count"].sum()].iloc[0]
-        for _, kind in counts[counts.is_secret].groupby("kind", dropna=False)
-    )
+    lowest = _LOGIT_RANGE
+    for name, kind in counts[counts.is_secret].groupby("kind", dropna=False):
+        seen = kind.dropna(subset="scanned")
+        n_seen, n_secrets = seen["count"].sum(), kind["count"].sum()
+        if n_seen < recall * n_secrets:
+            warnings.warn(f"only {n_seen} of {n_secrets} secrets of kind {name} can be recalled", stacklevel=2)
+        if n_seen:
+            lowest = min(lowest, seen.scanned[seen["count"].cumsum() >= min(recall * n_secrets, n_seen)].iloc[0])
     return SecretModel(network, slope, intercept, min(float(sigmoid(slope * lowest + intercept)), 0.5))
 
 
@@ -123,12 +144,33 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *match.span()) for match in _HEX.finditer(text)]
     found.sort(key=lambda span: span[1])
     starts, covered_until = [span[1] for span in found], list(accumulate((span[2] for span in found), max, initial=0))
-    for run in _KEY_RUN.finditer(text):
-        if _MIXED.search(run[0]) and covered_until[bisect_left(starts, run.start() + 1)] < run.end():
-            found.append((LEARNED_KIND, *run.span()))
+    others = {run.span() for run in _KEY_RUN.finditer(text) if _MIXED.search(run[0])}
+    for match in (*_LED_VALUE.finditer(text), *_URL_USER.finditer(text)):
+        others.update(match.span(number) for number, value in enumerate(match.groups(), 1) if value)
+    for start, end in sorted(others):
+        if covered_until[bisect_left(starts, start + 1)] < end:
+            found.append((LEARNED_KIND, start, end))
     return sorted(found, key=lambda span: span[1])
 
 
+def _scanned_logits(network: CharCnn, findings: list[Excerpt]) -> np.ndarray:
+    """Per finding, the highest logit of the candidates that cover its value, or NaN if a scan would pass it by."""
+    rows, excerpts, highest = [], [], np.full(len(findings), np.nan)
+    for row, (before, value, after) in enumerate(findings):
+        text = before + value + after
+        for _, start, end in candidates(text):
+            if start <= len(before) and end >= len(before) + len(value):
+                rows.append(row)
+                excerpts.append(_excerpt(text, start, end))
+    if rows:
+        np.fmax.at(highest, rows, network.logits(excerpts))
+    return highest
+
+
+def _excerpt(text: str, start: int, end: int) -> Excerpt:
+    return text[max(start - CHARS_BEFORE, 0) : start], text[start:end], text[end : end + CHARS_AFTER]
+
+
 def _excerpts(before: pa.Array, value: pa.Array, after: pa.Array) -> list[Excerpt]:
     return list(zip(before.to_pylist(), value.to_pylist(), after.to_pylist()))
 
@@ -138,8 +180,7 @@ def _scan_batch(texts: pa.Array, model: SecretModel | None) -> pa.Array:
     for row, text in matching_texts(texts, _CUE):
         for kind, start, end in candidates(text):
             spans.append((row, kind, start, end))
-            before = text[max(start - CHARS_BEFORE, 0) : start]
-            excerpts.append((before, text[start:end], text[end : end + CHARS_AFTER]))
+            excerpts.append(_excerpt(text, start, end))
     probabilities = model.probabilities(excerpts).tolist() if model else [None] * len(spans)
     found = [[] for _ in range(len(texts))]
     for (row, kind, start, end), probability in zip(spans, probabilities):

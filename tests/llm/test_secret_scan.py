@@ -51,6 +51,28 @@ def test_the_rules_find_what_the_plain_patterns_find(text):
     assert [(span["kind"], span["start"], span["end"]) for span in spans] == secrets_by_rule(text)
 
 
+@pytest.mark.parametrize(
+    "before, value, after",
+    [
+        ("pwd: ", "Tr0ub4dor&3", ", then"),
+        ("db://admin:", "hunter22", "@host/x"),
+        ("Authorization: Bearer ", "a1!", "\n"),
+        ('{"password": "', "two words", '"}'),
+        ("my key is ", "x#9", "."),
+    ],
+)
+def test_short_and_broken_values_behind_a_lead_are_scored(before, value, after):
+    flags_all = secret_scan.SecretModel(CharCnn.untrained(np.random.default_rng(0)), 1, 0, 0)
+    (spans,) = secret_scan._scan_batch(pa.array([before + value + after]), flags_all).to_pylist()
+    assert (len(before), len(before + value)) in [(span["start"], span["end"]) for span in spans]
+
+
+def test_secrets_that_are_no_candidates_count_as_missed(spark):
+    unseen = [("it was ", str(n), " then", "pin", True) for n in range(1000, 1060)]
+    with pytest.warns(UserWarning, match=r"only 0 of \d+ secrets of kind pin"):
+        fit_secret_model(frame(spark, FINDINGS, [*map(finding, range(200)), *unseen]), steps=10)
+
+
 def test_gradients_match_finite_differences():
     random_numbers = np.random.default_rng(0)
     start = CharCnn.untrained(random_numbers).weights

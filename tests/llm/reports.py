@@ -13,9 +13,9 @@ SECRET_RULES = {
 }
 
 
-def secrets_by_rule(text):
+def secrets_by_rule(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in SECRET_RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

@@ -51,6 +51,13 @@ def test_the_rules_find_what_the_plain_patterns_find(text):
     assert [(span["kind"], span["start"], span["end"]) for span in spans] == secrets_by_rule(text)
 
 
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "secret = ", "0123456789abcdef" * 2]), max_size=14).map("".join))
+def test_with_names_the_spans_are_the_whole_matches(text):
+    (spans,) = secret_scan._scan_batch(pa.array([text]), None, with_names=True).to_pylist()
+    assert [(span["kind"], span["start"], span["end"]) for span in spans] == secrets_by_rule(text, whole_matches=True)
+
+
 @pytest.mark.parametrize(
     "before, value, after",
     [

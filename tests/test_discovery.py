@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from keyloom.operators import decomposition, discovery
 from keyloom.operators.decomposition import ProposedTable, apply_split, decompose, describe_split, propose_split
 from keyloom.operators.dependencies import Dependency, bound_excess, collect_scores, count_agreeing, weigh_tuples
+from keyloom.operators.grouping import SortedCopies
 from keyloom.operators.joins import lookup
 from keyloom.plans import designing, designing_sql
-from tests.support import assert_matches_sql, bag, frame, run_sql
+from tests.support import assert_matches_sql, bag, frame, records_shuffled, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -178,3 +179,27 @@ def test_agreeing_rows_are_those_that_repeat_the_majority_of_their_group(spark):
     expected = {Dependency(("a",), "c"): 3, Dependency(("a", "b"), "c"): 3, Dependency(("b",), "c"): 5}
     expected |= {Dependency(("n",), "a"): 0, Dependency(("a",), "n"): 0}
     assert count_agreeing(hashed, list(expected)) == expected
+
+
+@pytest.mark.parametrize("block_rows", [170, 10_000])
+def test_groups_that_span_blocks_are_counted_whole(spark, block_rows):
+    values = ["IF(id % 3 = 0, 0, id % 400) AS hot", "id % 150 AS many", "id % 4 AS few", "id % 7 AS other"]
+    rows = spark.range(1500).selectExpr(*values)
+    hashed = rows.select(*[F.xxhash64(column).alias(column) for column in rows.columns])
+    copies = SortedCopies(hashed, 1500, {"hot": 400, "many": 150, "few": 4, "other": 7}, block_rows)
+    determinants = [("hot",), ("hot", "few"), ("hot", "many"), ("many", "other"), ("few", "other")]
+    claims = [Dependency(left, right) for left in determinants for right in rows.columns if right not in left]
+    agreeing, expected = count_agreeing(hashed, claims), bound_excess(hashed, determinants, rows.columns)
+    found = copies.bound_excess(determinants, rows.columns)
+    assert copies.count_agreeing(claims) == agreeing
+    for left, right in claims:
+        assert found[left][:2] == expected[left][:2]
+        assert 0 <= found[left].least_excess[right] <= 1500 - expected[left].n_groups - agreeing[left, right]
+
+
+def test_the_search_does_not_shuffle_each_row_once_per_column_set(spark):
+    flags = [F.pmod(F.xxhash64("id", F.lit(n)), F.lit(2)).alias(f"flag{n}") for n in range(6)]
+    rows = spark.range(6000).select("id", (F.col("id") % 600).alias("account"), *flags)
+    with records_shuffled(spark) as shuffled:
+        assert propose_split(rows) == [ProposedTable(("id",), tuple(rows.columns[1:]))]
+    assert sum(shuffled) < 10 * 6000

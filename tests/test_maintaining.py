@@ -152,3 +152,18 @@ def test_a_branch_is_renumbered_and_its_overruled_rows_are_kept(spark, data_dir_
     assert by_first(read(branches.ADDRESS_TRANSLATION)) == {1: (2, False), -1: (-1, True)}
     assert by_first(read(branches.OVERRULED_SALES).select("transaction_id", "product_id")) == {1: 1}
     assert by_first(read(branches.OVERRULED_CARDS).select("customer_id", "address_id")) == {1: 2}
+
+
+def test_two_states_are_compared_without_the_rows_that_they_share(spark, output):
+    warehouse = Warehouse(spark, output)
+    warehouse.write({"t": spark.range(50).selectExpr("id", "'old' AS v")})
+    warehouse.commit()
+    earlier = Warehouse(spark, output)
+    assert [rows.count() for rows in warehouse.read_since(earlier, "t")] == [0, 0]
+    warehouse.append("t", spark.range(50, 52).selectExpr("id", "'added' AS v"))
+    warehouse.upsert("t", spark.range(2).selectExpr("id", "'new' AS v"), ["id"])
+    warehouse.remove_rows("t", spark.range(1, 52, 25))
+    before, after = map(by_first, warehouse.read_since(earlier, "t"))
+    assert (before, after) == ({0: "old", 1: "old", 26: "old"}, {0: "new", 50: "added"})
+    warehouse.replace("t", warehouse.read("t"))
+    assert [rows.count() for rows in warehouse.read_since(earlier, "t")] == [50, 49]

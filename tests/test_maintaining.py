@@ -12,7 +12,7 @@ from keyloom.sales.model import MODEL
 from keyloom.sales.publish import read_model
 from keyloom.sources.warehouse import Warehouse
 from tests.datasets import card, correction, export_line, message, sale, write_tables
-from tests.support import bag, by_first, snapshot
+from tests.support import bag, by_first, physical_plan, snapshot
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +167,11 @@ def test_two_states_are_compared_without_the_rows_that_they_share(spark, output)
     assert (before, after) == ({0: "old", 1: "old", 26: "old"}, {0: "new", 50: "added"})
     warehouse.replace("t", warehouse.read("t"))
     assert [rows.count() for rows in warehouse.read_since(earlier, "t")] == [50, 49]
+
+
+def test_plain_customers_meet_their_addresses_once(spark, data_dir, output):
+    rows = maintaining.publish_plain_tables(spark, data_dir, output, prefix="once_")
+    assert physical_plan(rows).count(".once_addresses[") == 1
+    assert bag(rows.select("transaction_id", "customer_id", "address")) == bag(
+        [(1, 1, "9 Quay"), (2, 2, "1 Mill Lane"), (None, 3, "1 Mill Lane"), (3, 4, "1 Mill Lane")]
+    )

@@ -12,7 +12,7 @@ from keyloom.sales.model import MODEL
 from keyloom.sales.publish import read_model
 from keyloom.sources.warehouse import Warehouse
 from tests.datasets import card, correction, export_line, message, sale, write_tables
-from tests.support import bag, by_first, physical_plan, snapshot
+from tests.support import bag, by_first, physical_plan, records_shuffled, settings, snapshot
 
 
 @pytest.fixture(scope="module")
@@ -175,3 +175,12 @@ def test_plain_customers_meet_their_addresses_once(spark, data_dir, output):
     assert bag(rows.select("transaction_id", "customer_id", "address")) == bag(
         [(1, 1, "9 Quay"), (2, 2, "1 Mill Lane"), (None, 3, "1 Mill Lane"), (3, 4, "1 Mill Lane")]
     )
+
+
+def test_a_few_rows_are_read_without_shuffling_a_much_updated_table(spark, output):
+    warehouse = Warehouse(spark, output)
+    warehouse.write({"t": spark.range(20_000).selectExpr("id", "id % 1000 AS buyer")})
+    warehouse.upsert("t", spark.range(2000).selectExpr("id", "-id AS buyer"), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}), records_shuffled(spark) as shuffled:
+        found = by_first(warehouse.read_matching("t", spark.range(7, 8).toDF("buyer"), ["buyer"]))
+    assert found == dict.fromkeys(range(2007, 20_000, 1000), 7) and sum(shuffled) < 10_000

@@ -9,7 +9,7 @@ from keyloom.operators import keys
 from keyloom.operators.hierarchy import Hierarchy
 from keyloom.operators.ordering import number_rows, sort_into_slices
 from keyloom.operators.validation import ConstraintViolation, require_valid
-from tests.support import LIKE_A_CLUSTER, bag, by_first, frame, settings
+from tests.support import LIKE_A_CLUSTER, bag, by_first, frame, records_shuffled, settings
 
 TEXTS = st.none() | st.text("aB é🚲￮", max_size=2)
 
@@ -63,3 +63,11 @@ def test_hierarchy_tables_hold_one_value_and_the_link_upwards(spark):
     require_valid(tables, hierarchy.specs)
     with pytest.raises(ConstraintViolation, match=r"foreign_key of states\(country_id\): 1 rows"):
         require_valid({**tables, "countries": tables["countries"].where("country_id < 3")}, hierarchy.specs)
+
+
+def test_a_large_delivery_meets_the_known_ids_in_one_shuffle(spark, like_a_cluster):
+    known, delivery = spark.range(2000).selectExpr("id AS code", "id + 1 AS n"), spark.range(500, 2002).toDF("code")
+    with records_shuffled(spark) as shuffled:
+        ids = keys.extend_ids(known, delivery, ["code"], "n")
+    assert by_first(ids.delivered) == {code: code + 1 for code in range(500, 2002)}
+    assert by_first(ids.added) == {2000: 2001, 2001: 2002} and sum(shuffled) < 6000

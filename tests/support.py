@@ -70,7 +70,7 @@ def largest_task_share(result):
 
 
 @contextmanager
-def records_shuffled(spark):
+def records_shuffled(spark, in_bytes=False):
     """A list that receives, when the block ends, the records that each of its stages wrote to a shuffle."""
     context, tracker, group, counts = spark.sparkContext, spark.sparkContext.statusTracker(), uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -82,7 +82,8 @@ def records_shuffled(spark):
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it has skipped.
     for stage in filter(tracker.getStageInfo, stages):
-        counts.append(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counts.append(attempt.shuffleWriteBytes() if in_bytes else attempt.shuffleWriteRecords())
 
 
 def run_sql(data_dir, sql):

@@ -6,8 +6,8 @@ from pyspark.sql.types import IntegerType, StringType
 from keyloom import Field, ForeignKey, TableSpec
 from keyloom.operators import constraints, profiling
 from keyloom.operators.screening import screen_records
-from keyloom.operators.validation import ConstraintViolation, require_valid, validate_model
-from tests.support import bag, by_first, frame
+from keyloom.operators.validation import ConstraintViolation, require_valid, require_valid_change, validate_model
+from tests.support import bag, by_first, frame, records_shuffled
 
 PEOPLE = TableSpec(
     "people", (Field("id", IntegerType(), required=True), Field("name", StringType(), 3, required=True)), ("id",)
@@ -104,3 +104,17 @@ def test_profile_orders_values_in_their_own_type(spark):
 def test_reconciliation_shows_a_wrong_count(people):
     report = profiling.reconcile_counts({"right": people, "wrong": people}, {"right": 8, "wrong": 7})
     assert by_first(report) == {"right": (8, 8, True), "wrong": (8, 7, False)}
+
+
+def test_checking_a_large_change_shuffles_keys_and_still_sees_faulty_values(spark, like_a_cluster):
+    spec = TableSpec("notes", (Field("id", IntegerType()), Field("text", StringType(), 1024)), ("id",))
+    text = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)), '') AS text"
+    notes = spark.range(2000).selectExpr("int(id) AS id", text)
+    with records_shuffled(spark, in_bytes=True) as shuffled:
+        require_valid_change({"notes": notes}, [spec], {"notes": notes.where("id < 500")})
+    assert sum(shuffled) < 2000 * 200
+
+    faulty = frame(spark, spec.schema, [(-1, "x" * 1025)])
+    require_valid_change({"notes": notes.union(faulty)}, [spec], {"notes": notes})
+    with pytest.raises(ConstraintViolation, match=r"length of notes\(text\): 1 rows"):
+        require_valid_change({"notes": notes.union(faulty)}, [spec], {"notes": faulty})
